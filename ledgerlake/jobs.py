@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, lookup
+from ledgerlake.operators import analytics, ledger, lookup
 from ledgerlake.tables import Tables
 
 
@@ -184,3 +184,161 @@ def to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON history document per registered operator."""
     t = _t(spark, tables_dir)
     return lookup.to_documents(t.claim_expenses, t.plan_operators)
+
+
+# Statement files and consolidation -------------------------------------------------------
+
+
+def _consolidation(spark: SparkSession, tables_dir: str):
+    from ledgerlake.plans.consolidate import consolidate
+
+    t = _t(spark, tables_dir)
+    return consolidate(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def select_period_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive chosen per storage root and period, 2019 to 2024, and periods without one."""
+    from ledgerlake.sources.archives import select_period_archives as run
+
+    return run(_t(spark, tables_dir).statement_archives)
+
+
+def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of every stored ZIP archive, corrupt and empty archives reported."""
+    from ledgerlake.sources.archives import expand_archives as run
+
+    t = _t(spark, tables_dir)
+    return run(t.statement_archives, t.statement_files)
+
+
+def derive_period_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period each statement file's name declares."""
+    from ledgerlake.sources.archives import derive_period_from_file as run
+
+    t = _t(spark, tables_dir)
+    return run(t.statement_archives, t.statement_files)
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical spelling of every header name."""
+    return ledger.normalize_headers(_t(spark, tables_dir).statement_files)
+
+
+def select_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns bound to roles by keyword, per file."""
+    return ledger.select_by_keyword(_t(spark, tables_dir).statement_files)
+
+
+def scan_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CSV ledger line aligned to its header."""
+    t = _t(spark, tables_dir)
+    return ledger.scan_ledgers(t.statement_files, t.ledger_lines)
+
+
+def tag_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger line tagged with its file name and archive."""
+    t = _t(spark, tables_dir)
+    return ledger.tag_source_file(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def filter_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that record insured events or claims."""
+    t = _t(spark, tables_dir)
+    return ledger.filter_claims(t.statement_files, t.ledger_lines)
+
+
+def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration text of ledger lines as integer ids."""
+    t = _t(spark, tables_dir)
+    return ledger.coerce_numeric(t.statement_files, t.ledger_lines)
+
+
+def parse_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount fields of ledger lines parsed from Brazilian notation."""
+    t = _t(spark, tables_dir)
+    return ledger.parse_br_amounts(t.statement_files, t.ledger_lines)
+
+
+def validate_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every ledger line against its header and the number rules."""
+    t = _t(spark, tables_dir)
+    return ledger.validate_ledger_lines(t.statement_files, t.ledger_lines)
+
+
+def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines delivered more than once for the same period."""
+    t = _t(spark, tables_dir)
+    return ledger.duplicate_lines_report(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after each quarter its statement files landed."""
+    t = _t(spark, tables_dir)
+    return ledger.arrival_lag(t.statement_archives, t.statement_files)
+
+
+def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated ledger of claim lines with parsed amounts."""
+    return _consolidation(spark, tables_dir).ledger
+
+
+def distinct_operator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct operator ids of the consolidated ledger."""
+    from ledgerlake.plans import warehouse
+
+    return warehouse.distinct_operator_ids(_consolidation(spark, tables_dir).ledger)
+
+
+def placeholder_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A deterministic stand-in registry for every id of the consolidated ledger."""
+    from ledgerlake.plans import warehouse
+
+    return warehouse.placeholder_registry(_consolidation(spark, tables_dir).ledger)
+
+
+def reconcile_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report totals against load totals per registration."""
+    from ledgerlake.plans import warehouse
+
+    return warehouse.reconcile_report_totals(_consolidation(spark, tables_dir).ledger)
+
+
+def conform_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated claim lines as expense fact rows."""
+    from ledgerlake.plans import warehouse
+
+    return warehouse.conform_expenses(_consolidation(spark, tables_dir))
+
+
+def conform_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry export as operator dimension rows."""
+    from ledgerlake.plans import warehouse
+
+    ops = warehouse.conform_operators(_t(spark, tables_dir).registry_rows)
+    if ops is None:
+        raise ValueError("the registry export has no key or name column")
+    return ops
+
+
+def enrich_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated claim lines with registry name and state."""
+    from ledgerlake.plans import report
+
+    t = _t(spark, tables_dir)
+    return report.enrich_expenses(_consolidation(spark, tables_dir).ledger, t.registry_rows)
+
+
+def aggregate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranked per-operator report of positive claim expenses."""
+    from ledgerlake.plans import report
+
+    t = _t(spark, tables_dir)
+    return report.aggregate_report(_consolidation(spark, tables_dir).ledger, t.registry_rows)
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each ingest and load stage."""
+    from ledgerlake.plans import warehouse
+
+    t = _t(spark, tables_dir)
+    return warehouse.stage_counts(_consolidation(spark, tables_dir), t.registry_rows)
