@@ -342,3 +342,10 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     return warehouse.stage_counts(_consolidation(spark, tables_dir), t.registry_rows)
+
+
+def union_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim lines of all layouts stacked by column name."""
+    from ledgerlake.plans.consolidate import union_ledgers as run
+
+    return run(_consolidation(spark, tables_dir))

@@ -59,6 +59,7 @@ class Consolidation:
     skipped: DataFrame
     corrupt_archives: DataFrame
     file_count: int
+    raw_lines: DataFrame
 
     @property
     def ledger(self) -> DataFrame:
@@ -183,4 +184,29 @@ def consolidate(
         skipped=skipped,
         corrupt_archives=corrupt,
         file_count=n_files,
+        raw_lines=lines,
     )
+
+
+def union_ledgers(consolidation: Consolidation) -> DataFrame:
+    """Claim lines of files with different layouts stacked by column name.
+
+    Every row carries the union column list and its values aligned to it: the line's field
+    under that name (a file repeating a name gives its leftmost occurrence), NULL where its
+    file lacks the name, and the base file name under the source column. Each file maps the
+    union names to its own positions once; lines only look fields up.
+    """
+    cols = consolidation.union_columns
+    positions = F.array(
+        *[F.lit(-1) if c == SOURCE_COLUMN else position_of(c) for c in cols]
+    ) if cols else F.array().cast("array<int>")
+    per_file = consolidation.files.select("file_id", "n_names", "desc_pos", "source_file", positions.alias("_upos"))
+    aligned = file_lines(per_file, consolidation.raw_lines, per_file.columns)
+    claims = aligned.where(is_claim(field_at("desc_pos")))
+    values = F.transform(
+        "_upos",
+        lambda p: F.when(p == -1, F.col("source_file")).when(p.isNotNull(), F.get(F.col("fields"), p - 1)),
+    )
+    names = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast("array<string>")
+    return claims.select("file_id", "line_no", names.alias("columns"), values.alias("values"))
+

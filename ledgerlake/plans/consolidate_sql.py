@@ -289,3 +289,53 @@ FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id JOIN p ON p.file_id = l.fi
 WHERE p.year IS NOT NULL
 GROUP BY p.year, p.quarter, l.fields HAVING COUNT(*) > 1
 """
+
+UNION_LEDGERS_SQL = f"""
+WITH sel AS ({SELECTED_FILES_SQL}),
+hn AS (SELECT sort_key, file_id, unnest(names) AS name, generate_subscripts(names, 1) AS pos FROM sel),
+firsts AS (SELECT name, min({{'sort_key': sort_key, 'file_id': file_id, 'pos': pos}}) AS f
+           FROM hn WHERE name <> 'ARQUIVO_ORIGEM' GROUP BY name),
+head AS (SELECT min(f) AS h FROM firsts),
+u AS (SELECT list(name ORDER BY f) AS ordered,
+             count(*) FILTER (WHERE f.sort_key = (SELECT h.sort_key FROM head) AND f.file_id = (SELECT h.file_id FROM head)) AS k
+      FROM firsts),
+cols AS (SELECT list_concat(list_slice(ordered, 1, k), ['ARQUIVO_ORIGEM'], list_slice(ordered, k + 1, len(ordered))) AS columns FROM u)
+SELECT l.file_id, l.line_no, c.columns,
+       list_transform(c.columns, lambda n: CASE WHEN n = 'ARQUIVO_ORIGEM' THEN {SQL_BASE_NAME.format(x='s.member_path')}
+                                            ELSE l.fields[list_position(s.names, n)] END) AS "values"
+FROM ledger_lines l JOIN sel s ON l.file_id = s.file_id CROSS JOIN cols c
+WHERE len(l.fields) <= len(s.names) AND {sql_is_claim('l.fields[s.desc_pos]')}
+"""
+
+CONFORM_OPERATORS_SQL = f"""
+SELECT {sql_coerce_id('registro_ans')} AS operator_id, cnpj AS tax_id, razao_social AS legal_name,
+       uf AS state, modalidade AS modality
+FROM registry_rows
+"""
+
+STAGE_COUNTS_SQL = f"""
+SELECT 'consolidated' AS stage, COUNT(*) AS rows FROM ({CONSOLIDATE_SQL})
+UNION ALL SELECT 'distinct_keys', COUNT(*) FROM ({DISTINCT_OPERATOR_IDS_SQL})
+UNION ALL SELECT 'operators_loaded', COUNT(*) FROM registry_rows
+UNION ALL SELECT 'expenses_loaded', COUNT(*) FROM ({CONSOLIDATE_SQL})
+"""
+
+
+def _sql_amount_bad(x: str) -> str:
+    s = f"trim(replace(replace({x}, '.', ''), ',', '.'))"
+    return f"(trim({x}) <> '' AND NOT regexp_matches({s}, '^[+-]?[0-9]+(\\.[0-9]+)?$'))"
+
+
+VALIDATE_LEDGER_LINES_SQL = f"""
+WITH lf AS (
+  SELECT *, {sql_first_position('names', ('REG', 'CD_OPS'))} AS reg_pos,
+         list_filter(range(1, len(names) + 1), lambda i: contains(names[i], 'SALDO') OR contains(names[i], 'VALOR')) AS amount_positions
+  FROM ({LEDGER_FILES_SQL}))
+SELECT l.file_id, l.line_no,
+       CASE WHEN len(l.fields) > len(lf.names) THEN 'too_many_fields'
+            WHEN len(l.fields) < len(lf.names) THEN 'too_few_fields'
+            WHEN lf.reg_pos IS NULL OR {sql_coerce_id('l.fields[lf.reg_pos]')} IS NULL THEN 'bad_registration'
+            WHEN coalesce(list_bool_or(list_transform(lf.amount_positions, lambda p: {_sql_amount_bad('l.fields[p]')})), false) THEN 'bad_amount'
+            ELSE 'ok' END AS status
+FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
+"""

@@ -29,6 +29,10 @@ CASES = {
     "conform_expenses": (jobs.conform_expenses, q.CONFORM_EXPENSES_SQL),
     "enrich_expenses": (jobs.enrich_expenses, q.ENRICH_EXPENSES_SQL),
     "aggregate_report": (jobs.aggregate_report, q.AGGREGATE_REPORT_SQL),
+    "union_ledgers": (jobs.union_ledgers, q.UNION_LEDGERS_SQL),
+    "conform_operators": (jobs.conform_operators, q.CONFORM_OPERATORS_SQL),
+    "stage_counts": (jobs.stage_counts, q.STAGE_COUNTS_SQL),
+    "validate_ledger_lines": (jobs.validate_ledger_lines, q.VALIDATE_LEDGER_LINES_SQL),
 }
 
 
