@@ -349,3 +349,85 @@ def union_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.plans.consolidate import union_ledgers as run
 
     return run(_consolidation(spark, tables_dir))
+
+
+# Registry, sketches, forecasts and restatements --------------------------------------------
+
+
+def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and malformed values per registry column."""
+    from ledgerlake.operators import registry
+
+    return registry.registry_quality_report(_t(spark, tables_dir).registry_rows)
+
+
+def merge_operator_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert classification of every operator id of the export and the dimension."""
+    from ledgerlake.operators import registry
+    from ledgerlake.plans import warehouse
+
+    t = _t(spark, tables_dir)
+    conformed = warehouse.conform_operators(t.registry_rows)
+    if conformed is None:
+        raise ValueError("the registry export has no key or name column")
+    return registry.merge_operator_registry(conformed, t.plan_operators).select("operator_id", "action", "legal_name")
+
+
+def operator_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration numbers grouped into companies by shared tax numbers."""
+    from ledgerlake.operators import registry
+
+    return registry.operator_identity_groups(_t(spark, tables_dir).registry_rows)
+
+
+def approx_distinct_operators_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct operators per year and quarter."""
+    from ledgerlake.operators import sketches
+
+    return sketches.approx_distinct_operators_by_period(_t(spark, tables_dir).claim_expenses)
+
+
+def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount quantiles per state of registered operators."""
+    from ledgerlake.operators import sketches
+
+    t = _t(spark, tables_dir)
+    return sketches.approx_amount_quantiles_by_state(t.claim_expenses, t.plan_operators)
+
+
+def approx_top_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operators holding the most expense rows."""
+    from ledgerlake.operators import sketches
+
+    return sketches.approx_top_operators(_t(spark, tables_dir).claim_expenses)
+
+
+def forecast_operator_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-quarter expense forecast per operator."""
+    from ledgerlake.operators import forecast
+
+    return forecast.forecast_operator_expense(_t(spark, tables_dir).claim_expenses)
+
+
+def upsert_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current claim total per operator and quarter after restatements."""
+    from ledgerlake.plans import restatements
+
+    t = _t(spark, tables_dir)
+    current = restatements.restatement_totals(t.statement_archives, t.statement_files, t.ledger_lines)
+    return current.drop("landed_at")
+
+
+def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense rows with a strictly positive amount."""
+    from ledgerlake.operators.analytics import filter_positive as run
+
+    return run(_t(spark, tables_dir).claim_expenses)
+
+
+def format_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense amounts rendered as Brazilian currency text."""
+    from ledgerlake.functions.amounts import format_br_amount
+
+    e = _t(spark, tables_dir).claim_expenses
+    return e.select("amount", format_br_amount("amount").alias("amount_text"))

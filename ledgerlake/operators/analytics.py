@@ -554,3 +554,11 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC NULLS LAST, legal_name ASC NU
        legal_name, state, total, mean, stddev
 FROM ({OPERATOR_STATS_SQL})
 """
+
+
+def filter_positive(expenses: DataFrame) -> DataFrame:
+    """Expense rows with an amount strictly above zero, as the report path keeps them."""
+    return expenses.where(F.col("amount") > 0)
+
+
+FILTER_POSITIVE_SQL = "SELECT * FROM claim_expenses WHERE amount > 0"

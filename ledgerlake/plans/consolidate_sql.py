@@ -339,3 +339,42 @@ SELECT l.file_id, l.line_no,
             ELSE 'ok' END AS status
 FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
 """
+
+# Claim lines of every ledger file, each file's roles bound to its own header.
+INCREMENTAL_LINES_SQL = f"""
+WITH lf AS (
+  SELECT *, {sql_first_position('names', ('DESC',))} AS desc_pos,
+         {sql_first_position('names', ('REG', 'CD_OPS'))} AS reg_pos,
+         {sql_first_position('names', ('SALDO', 'VALOR'))} AS amount_pos
+  FROM ({LEDGER_FILES_SQL}))
+SELECT l.file_id, l.line_no, {SQL_BASE_NAME.format(x='lf.member_path')} AS source_file,
+       l.fields[lf.reg_pos] AS registration, {sql_parse_amount('l.fields[lf.amount_pos]')} AS amount, lf.landed_at
+FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
+WHERE lf.desc_pos IS NOT NULL AND len(l.fields) <= len(lf.names) AND {sql_is_claim('l.fields[lf.desc_pos]')}
+"""
+
+CONSOLIDATE_INCREMENTAL_SQL = INCREMENTAL_LINES_SQL
+
+CLAIMS_BY_PERIOD_STREAM_SQL = f"""
+WITH c AS ({INCREMENTAL_LINES_SQL}), p AS ({DERIVE_PERIOD_FROM_FILE_SQL})
+SELECT p.year, p.quarter, COUNT(DISTINCT c.file_id) AS files, COUNT(*) AS lines,
+       CAST(SUM(c.amount) AS DECIMAL(38,2)) AS total, MAX(c.landed_at) AS last_landed_at
+FROM c JOIN p ON c.file_id = p.file_id
+WHERE p.year IS NOT NULL
+GROUP BY p.year, p.quarter
+"""
+
+UPSERT_RESTATEMENTS_SQL = f"""
+WITH c AS ({INCREMENTAL_LINES_SQL}), p AS ({DERIVE_PERIOD_FROM_FILE_SQL}),
+k AS (
+  SELECT {sql_coerce_id('c.registration')} AS operator_id, p.year, p.quarter, c.file_id, c.landed_at,
+         COUNT(*) AS lines, SUM(c.amount) AS total
+  FROM c JOIN p ON c.file_id = p.file_id
+  WHERE p.year IS NOT NULL AND {sql_coerce_id('c.registration')} IS NOT NULL
+  GROUP BY ALL)
+SELECT operator_id, year, quarter, w.file_id, w.lines, CAST(w.total AS DECIMAL(38,2)) AS total, restated
+FROM (SELECT operator_id, year, quarter,
+             arg_max({{'file_id': file_id, 'lines': lines, 'total': total}}, (landed_at, file_id)) AS w,
+             COUNT(*) > 1 AS restated
+      FROM k GROUP BY operator_id, year, quarter)
+"""
