@@ -431,3 +431,35 @@ def format_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     e = _t(spark, tables_dir).claim_expenses
     return e.select("amount", format_br_amount("amount").alias("amount_text"))
+
+
+# Publishing, loading and the whole refresh -------------------------------------------------
+
+
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the loaded dimension and fact as replaceable tables; rows per partition."""
+    from ledgerlake.plans import warehouse
+    from ledgerlake.session import fresh_dir
+
+    t = _t(spark, tables_dir)
+    written = warehouse.publish_tables(spark, t.plan_operators, t.claim_expenses, fresh_dir(spark, "warehouse"))
+    return warehouse.partition_counts(spark, written)
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the consolidated ledger and the registry into the star schema; the published facts."""
+    from ledgerlake.plans import warehouse
+    from ledgerlake.session import fresh_dir
+
+    t = _t(spark, tables_dir)
+    loaded = warehouse.load_warehouse(spark, _consolidation(spark, tables_dir), t.registry_rows, fresh_dir(spark, "warehouse"))
+    return loaded["expenses"]
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidate, report and load in order, resumable; the stage counts."""
+    from ledgerlake.plans.refresh import refresh_all as run
+    from ledgerlake.session import fresh_dir
+
+    t = _t(spark, tables_dir)
+    return run(spark, t.statement_archives, t.statement_files, t.ledger_lines, t.registry_rows, fresh_dir(spark, "refresh"))

@@ -378,3 +378,18 @@ FROM (SELECT operator_id, year, quarter,
              COUNT(*) > 1 AS restated
       FROM k GROUP BY operator_id, year, quarter)
 """
+
+LOAD_WAREHOUSE_SQL = CONFORM_EXPENSES_SQL
+
+REFRESH_ALL_SQL = f"""
+SELECT 'consolidated' AS stage, COUNT(*) AS rows FROM ({CONSOLIDATE_SQL})
+UNION ALL SELECT 'report', COUNT(*) FROM ({AGGREGATE_REPORT_SQL})
+UNION ALL SELECT 'operators_loaded', COUNT(*) FROM registry_rows
+UNION ALL SELECT 'expenses_loaded', COUNT(*) FROM ({CONSOLIDATE_SQL})
+"""
+
+PUBLISH_TABLES_SQL = """
+SELECT 'operators' AS "table", CAST(NULL AS INTEGER) AS year, CAST(NULL AS VARCHAR) AS quarter, COUNT(*) AS rows FROM plan_operators
+UNION ALL
+SELECT 'expenses', year, quarter, COUNT(*) FROM claim_expenses GROUP BY year, quarter
+"""
