@@ -463,3 +463,24 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     return run(spark, t.statement_archives, t.statement_files, t.ledger_lines, t.registry_rows, fresh_dir(spark, "refresh"))
+
+
+# Consolidation audits --------------------------------------------------------------------
+
+
+def skipped_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement files that add no lines to the consolidation, and why."""
+    return _consolidation(spark, tables_dir).skipped
+
+
+def overlong_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dropped per ledger file for having more fields than the header."""
+    from ledgerlake.sources.statements import dropped_line_counts
+
+    t = _t(spark, tables_dir)
+    return dropped_line_counts(t.statement_files, t.ledger_lines)
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per ledger file and validation status."""
+    return ledger.validation_summary(validate_ledger_lines(spark, tables_dir))

@@ -24,7 +24,7 @@ from ledgerlake.functions.text import (
     normalize_name,
 )
 from ledgerlake.sources.archives import derive_period_from_file
-from ledgerlake.sources.statements import field_at, file_lines, ledger_files, role_flags, with_names
+from ledgerlake.sources.statements import field_at, file_lines, ledger_files, per_file_side, role_flags, with_names
 
 # Roles a statement column can play, with the header keywords that bind it.
 ROLES = (
@@ -150,7 +150,7 @@ def duplicate_lines_report(archives: DataFrame, files: DataFrame, lines: DataFra
     and fields), so a file repeating one line many times stays a single partial row.
     """
     lf = files_with_period(archives, files)
-    j = lines.select("file_id", "fields").join(lf.select("file_id", "year", "quarter"), "file_id")
+    j = lines.select("file_id", "fields").join(per_file_side(lf.select("file_id", "year", "quarter")), "file_id")
     per_file = j.groupBy("year", "quarter", "fields", "file_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_file.groupBy("year", "quarter", "fields")
@@ -186,3 +186,17 @@ def arrival_lag(archives: DataFrame, files: DataFrame, late_days: int = 90) -> D
         F.floor(lag_us / F.lit(86_400_000_000)).cast("int").alias("max_lag_days"),
         "late_files",
     )
+
+
+def validation_summary(statuses: DataFrame) -> DataFrame:
+    """Lines per file and status, as the quarantine step counts them."""
+    return statuses.groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def write_validation(statuses: DataFrame, lines: DataFrame, accepted: str, quarantined: str, summary: str) -> None:
+    """Write accepted lines, quarantined lines with their status, and the per-file counts,
+    each replacing its previous version."""
+    tagged = lines.join(statuses, ["file_id", "line_no"])
+    tagged.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(accepted)
+    tagged.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantined)
+    validation_summary(statuses).write.mode("overwrite").parquet(summary)

@@ -393,3 +393,32 @@ SELECT 'operators' AS "table", CAST(NULL AS INTEGER) AS year, CAST(NULL AS VARCH
 UNION ALL
 SELECT 'expenses', year, quarter, COUNT(*) FROM claim_expenses GROUP BY year, quarter
 """
+
+SKIPPED_STATEMENT_FILES_SQL = f"""
+WITH f AS (SELECT file_id, archive_id, member_path, header,
+                  list_transform(header, lambda h: {sql_normalize('h')}) AS names FROM statement_files),
+sel AS ({SELECTED_FILES_SQL})
+SELECT file_id, archive_id, member_path,
+       CASE WHEN header IS NULL THEN 'unreadable'
+            WHEN lower(member_path) NOT LIKE '%.csv' THEN 'not_csv'
+            WHEN {sql_first_position('names', ('DESC',))} IS NULL THEN 'no_description' END AS reason
+FROM f
+WHERE header IS NULL OR lower(member_path) NOT LIKE '%.csv' OR {sql_first_position('names', ('DESC',))} IS NULL
+UNION ALL
+SELECT file_id, archive_id, member_path, 'archive_not_selected'
+FROM f WHERE header IS NOT NULL AND lower(member_path) LIKE '%.csv'
+  AND {sql_first_position('names', ('DESC',))} IS NOT NULL
+  AND file_id NOT IN (SELECT file_id FROM sel)
+"""
+
+OVERLONG_LINE_COUNTS_SQL = f"""
+WITH lf AS ({LEDGER_FILES_SQL})
+SELECT l.file_id, COUNT(*) AS dropped_lines
+FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
+WHERE len(l.fields) > len(lf.names)
+GROUP BY l.file_id
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT file_id, status, COUNT(*) AS lines FROM ({VALIDATE_LEDGER_LINES_SQL}) GROUP BY file_id, status
+"""

@@ -66,6 +66,22 @@ def position_of(name: str | None) -> Column:
     return F.when(pos > 0, pos)
 
 
+# Largest per-file table that is broadcast to every task; beyond it lines and files are
+# shuffled on file_id, with adaptive execution splitting files that hold many lines.
+MAX_BROADCAST_FILES = 250_000
+
+
+def per_file_side(files: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """The per-file table marked for broadcast when its row count is within ``max_rows``.
+
+    The count is one small job over file metadata; it keeps the line table, which may be
+    small in a test but is the large side in production, from ever being the broadcast one.
+    """
+    if files.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(files)
+    return files
+
+
 def file_lines(files: DataFrame, lines: DataFrame, file_columns: Sequence[str], keep_overlong: bool = False) -> DataFrame:
     """Lines of the given ledger files with the listed per-file columns attached.
 
@@ -76,7 +92,7 @@ def file_lines(files: DataFrame, lines: DataFrame, file_columns: Sequence[str],
     """
     wanted = ["file_id", "n_names", *file_columns]
     cols = list(dict.fromkeys(wanted))
-    joined = lines.join(files.select(*cols), "file_id")
+    joined = lines.join(per_file_side(files.select(*cols)), "file_id")
     if keep_overlong:
         return joined
     return joined.where(F.size("fields") <= F.col("n_names"))

@@ -33,6 +33,9 @@ CASES = {
     "conform_operators": (jobs.conform_operators, q.CONFORM_OPERATORS_SQL),
     "stage_counts": (jobs.stage_counts, q.STAGE_COUNTS_SQL),
     "validate_ledger_lines": (jobs.validate_ledger_lines, q.VALIDATE_LEDGER_LINES_SQL),
+    "skipped_statement_files": (jobs.skipped_statement_files, q.SKIPPED_STATEMENT_FILES_SQL),
+    "overlong_line_counts": (jobs.overlong_line_counts, q.OVERLONG_LINE_COUNTS_SQL),
+    "validation_summary": (jobs.validation_summary, q.VALIDATION_SUMMARY_SQL),
 }
 
 
