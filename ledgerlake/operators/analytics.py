@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import period_index
-from ledgerlake.operators.common import row_mean, total
+from ledgerlake.operators.common import broadcast_if_small, row_mean, total
 from ledgerlake.operators.numbering import rank_bounded, top_k
 from ledgerlake.tables import TOTAL_TYPE
 
@@ -148,7 +148,7 @@ def flag_above_market(expenses: DataFrame) -> DataFrame:
     rows into as many partitions as there are labels.
     """
     sums = expenses.groupBy("quarter").agg(F.sum("amount").alias("_s"), F.count("amount").alias("_n"))
-    rows = expenses.where(F.col("quarter").isNotNull()).join(sums, "quarter")
+    rows = expenses.where(F.col("quarter").isNotNull()).join(broadcast_if_small(sums), "quarter")
     above = F.col("amount").isNotNull() & (F.col("_n") > 0) & (F.col("amount") * F.col("_n") > F.col("_s"))
     return rows.select(
         "operator_id",
@@ -491,7 +491,7 @@ def flag_outlier_expenses(expenses: DataFrame, threshold: float = 3.0, min_rows:
         (F.sum("amount").cast("double") / F.count("amount")).alias("mean"),
         F.stddev_samp("amount").alias("stddev"),
     )
-    j = e.join(stats.where((F.col("_n") >= min_rows) & (F.col("stddev") > 0)), "operator_id")
+    j = e.join(broadcast_if_small(stats.where((F.col("_n") >= min_rows) & (F.col("stddev") > 0))), "operator_id")
     z = (F.col("amount").cast("double") - F.col("mean")) / F.col("stddev")
     return j.select("operator_id", "year", "quarter", "amount", "mean", "stddev", z.alias("z")).where(
         F.col("z") > threshold

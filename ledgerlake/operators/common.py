@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.tables import TOTAL_TYPE
@@ -31,3 +31,22 @@ def history_order() -> list[Column]:
         F.col("amount").asc_nulls_first(),
         F.col("description").asc_nulls_first(),
     ]
+
+
+# Largest aggregate of facts (one row per label or per operator) broadcast back to the facts.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """An aggregate joined back to the rows it came from, broadcast when it has at most
+    ``max_rows`` rows and left to a shuffle join (with adaptive skew splitting) otherwise.
+
+    Spark sizes an aggregate like its input before it runs, so without this a few per-label
+    rows could be planned as a sort-merge join that sends every row of one label to one
+    task. The aggregate is persisted, counted once and reused by the join; a lost executor
+    recomputes its blocks from the lineage.
+    """
+    kept = small.persist()
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept

@@ -150,7 +150,7 @@ def consolidate(
         position_of(year_name).alias("_yr"),
         position_of(quarter_name).alias("_qt"),
     )
-    aligned = file_lines(per_file, lines, per_file.columns)
+    aligned = file_lines(per_file, lines, per_file.columns, file_rows=n_files)
     desc = field_at("desc_pos")
     claims = aligned.where(is_claim(desc))
     amount_text = field_at("_amt")
@@ -201,7 +201,7 @@ def union_ledgers(consolidation: Consolidation) -> DataFrame:
         *[F.lit(-1) if c == SOURCE_COLUMN else position_of(c) for c in cols]
     ) if cols else F.array().cast("array<int>")
     per_file = consolidation.files.select("file_id", "n_names", "desc_pos", "source_file", positions.alias("_upos"))
-    aligned = file_lines(per_file, consolidation.raw_lines, per_file.columns)
+    aligned = file_lines(per_file, consolidation.raw_lines, per_file.columns, file_rows=consolidation.file_count)
     claims = aligned.where(is_claim(field_at("desc_pos")))
     values = F.transform(
         "_upos",

@@ -21,12 +21,13 @@ INCREMENTAL_COLUMNS = ["file_id", "line_no", "source_file", "registration", "amo
 KEY = ["operator_id", "year", "quarter"]
 
 
-def claim_lines_per_file(files: DataFrame, lines: DataFrame) -> DataFrame:
+def claim_lines_per_file(files: DataFrame, lines: DataFrame, file_rows: int | None = None) -> DataFrame:
     """Claim lines of the given statement files, each file's roles bound to its own header:
     amount is its leftmost ``SALDO``/``VALOR`` column, registration its leftmost
-    ``REG``/``CD_OPS`` column (NULL when absent)."""
+    ``REG``/``CD_OPS`` column (NULL when absent). ``file_rows`` bounds the number of files
+    when the caller knows it."""
     lf = ledger_files(files).where(F.col("desc_pos").isNotNull())
-    j = file_lines(lf, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at"])
+    j = file_lines(lf, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at"], file_rows=file_rows)
     claims = j.where(is_claim(field_at("desc_pos")))
     return claims.select(
         "file_id",

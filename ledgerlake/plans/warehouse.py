@@ -18,6 +18,10 @@ from ledgerlake.plans.consolidate import Consolidation, first_with
 from ledgerlake.plans.report import bind_columns
 from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA
 
+# Rows per published fact file at most; with the rebalance before the write, each partition
+# of the fact is spread over evenly sized files even when one quarter holds most rows.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 DEFAULT_YEAR = 2023
 DEFAULT_QUARTER = "1T"
 FACT_DESCRIPTION = "DESPESA ASSISTENCIAL"
@@ -128,24 +132,53 @@ def reconcile_report_totals(consolidated: DataFrame) -> DataFrame:
 
 
 def stage_counts(consolidation: Consolidation, registry: DataFrame) -> DataFrame:
-    """Audit rows: consolidated lines, distinct keys, operators and expenses loaded.
+    """Audit rows: consolidated lines, distinct keys (NULL counted once), operators and
+    expenses loaded.
 
-    Each count is one aggregation; the four one-row results are stacked, so no data row
-    reaches the driver.
+    Lines and keys come from one pass over the consolidated lines (a partial count per key,
+    then a count of keys); the fact has one row per line, so its count is the line count.
     """
-    ledger = consolidation.ledger
+    spark = consolidation.lines.sparkSession
+    per_key = consolidation.ledger.groupBy(coerce_id("registration").alias("k")).agg(F.count(F.lit(1)).alias("_n"))
+    ledger = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"), F.count(F.lit(1)).alias("keys"))
+    pairs = ledger.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("consolidated").alias("stage"), F.col("lines").alias("rows")),
+                F.struct(F.lit("distinct_keys").alias("stage"), F.col("keys").alias("rows")),
+                F.struct(F.lit("expenses_loaded").alias("stage"), F.col("lines").alias("rows")),
+            )
+        ).alias("s")
+    ).select("s.*")
     ops = conform_operators(registry)
-    parts = [
-        ledger.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("consolidated").alias("stage"), "rows"),
-        distinct_operator_ids(ledger).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("distinct_keys").alias("stage"), "rows"),
-    ]
     if ops is not None:
-        parts.append(ops.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("operators_loaded").alias("stage"), "rows"))
+        loaded = ops.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("operators_loaded").alias("stage"), "rows")
     else:
-        parts.append(ledger.sparkSession.createDataFrame([("operators_loaded", 0)], "stage string, rows bigint"))
-    parts.append(
-        conform_expenses(consolidation).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("expenses_loaded").alias("stage"), "rows")
-    )
+        loaded = spark.createDataFrame([("operators_loaded", 0)], "stage string, rows bigint")
+    return pairs.unionByName(loaded)
+
+
+def published_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """Stage counts of a load, read from the published tables themselves."""
+    parts = []
+    if "expenses" in written:
+        exp = read_published(spark, written["expenses"], "expenses")
+        per_key = exp.groupBy("operator_id").agg(F.count(F.lit(1)).alias("_n"))
+        agg = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"), F.count(F.lit(1)).alias("keys"))
+        parts.append(
+            agg.select(
+                F.explode(
+                    F.array(
+                        F.struct(F.lit("consolidated").alias("stage"), F.col("lines").alias("rows")),
+                        F.struct(F.lit("distinct_keys").alias("stage"), F.col("keys").alias("rows")),
+                        F.struct(F.lit("expenses_loaded").alias("stage"), F.col("lines").alias("rows")),
+                    )
+                ).alias("s")
+            ).select("s.*")
+        )
+    if "operators" in written:
+        ops = read_published(spark, written["operators"], "operators")
+        parts.append(ops.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("operators_loaded").alias("stage"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -159,6 +192,10 @@ def publish_tables(
     replacing its previous version in full, the fact partitioned by year and quarter, and
     register both as temporary views ``operators`` and ``expenses``.
 
+    The fact is rebalanced on its partition columns before the write: adaptive execution
+    coalesces small partitions and splits large ones, so every (year, quarter) folder gets a
+    few well-sized files instead of one file per task and partition.
+
     One table failing does not stop the other; the paths of the tables written are returned.
     """
     written: dict[str, str] = {}
@@ -173,7 +210,14 @@ def publish_tables(
     if expenses is not None:
         path = os.path.join(warehouse, "expenses")
         try:
-            expenses.select(*EXPENSES_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("year", "quarter").parquet(path)
+            (
+                expenses.select(*EXPENSES_SCHEMA.fieldNames())
+                .hint("rebalance", "year", "quarter")
+                .write.mode("overwrite")
+                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                .partitionBy("year", "quarter")
+                .parquet(path)
+            )
             written["expenses"] = path
         except Exception as exc:
             errors["expenses"] = exc
@@ -228,7 +272,7 @@ def load_warehouse(
     ops = conform_operators(registry)
     facts = conform_expenses(consolidation)
     written = publish_tables(spark, ops, facts, warehouse)
-    counts = stage_counts(consolidation, registry)
+    counts = published_counts(spark, written)
     counts.write.mode("overwrite").parquet(os.path.join(warehouse, "stage_counts"))
     out = {"stage_counts": spark.read.parquet(os.path.join(warehouse, "stage_counts"))}
     if "expenses" in written:

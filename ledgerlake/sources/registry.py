@@ -50,7 +50,8 @@ def scan_registry(spark: SparkSession, path: str, strict: bool = False, multilin
     raw = _reader(spark, sep, multiline).schema(schema).option("mode", "PERMISSIVE").csv(path)
     over = F.col(_OVERFLOW).isNotNull()
     if strict:
-        raw = raw.withColumn(_OVERFLOW, F.when(over, F.raise_error(F.lit(f"registry line with too many fields in {path}"))))
+        keep = F.when(over, F.raise_error(F.lit(f"registry line with too many fields in {path}"))).otherwise(F.lit(True))
+        raw = raw.where(keep.cast("boolean"))
     else:
         raw = raw.where(~over)
     return raw.select(*[F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")).alias(n) for n in names])

@@ -71,18 +71,26 @@ def position_of(name: str | None) -> Column:
 MAX_BROADCAST_FILES = 250_000
 
 
-def per_file_side(files: DataFrame, max_rows: int = MAX_BROADCAST_FILES) -> DataFrame:
+def per_file_side(files: DataFrame, max_rows: int = MAX_BROADCAST_FILES, rows: int | None = None) -> DataFrame:
     """The per-file table marked for broadcast when its row count is within ``max_rows``.
 
-    The count is one small job over file metadata; it keeps the line table, which may be
-    small in a test but is the large side in production, from ever being the broadcast one.
+    The count (``rows`` when the caller already knows it) is one small job over file
+    metadata; it keeps the line table, which may be small in a test but is the large side in
+    production, from ever being the broadcast one.
     """
-    if files.limit(max_rows + 1).count() <= max_rows:
+    n = rows if rows is not None else files.limit(max_rows + 1).count()
+    if n <= max_rows:
         return F.broadcast(files)
     return files
 
 
-def file_lines(files: DataFrame, lines: DataFrame, file_columns: Sequence[str], keep_overlong: bool = False) -> DataFrame:
+def file_lines(
+    files: DataFrame,
+    lines: DataFrame,
+    file_columns: Sequence[str],
+    keep_overlong: bool = False,
+    file_rows: int | None = None,
+) -> DataFrame:
     """Lines of the given ledger files with the listed per-file columns attached.
 
     Lines with more fields than their header are dropped unless ``keep_overlong``; shorter
@@ -92,7 +100,7 @@ def file_lines(files: DataFrame, lines: DataFrame, file_columns: Sequence[str],
     """
     wanted = ["file_id", "n_names", *file_columns]
     cols = list(dict.fromkeys(wanted))
-    joined = lines.join(per_file_side(files.select(*cols)), "file_id")
+    joined = lines.join(per_file_side(files.select(*cols), rows=file_rows), "file_id")
     if keep_overlong:
         return joined
     return joined.where(F.size("fields") <= F.col("n_names"))

@@ -61,19 +61,20 @@ class IncrementalConsolidation:
         base = os.path.join(self.output, name)
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
-    def _lines_of(self, files: DataFrame) -> DataFrame:
+    def _lines_of(self, files: DataFrame) -> tuple[DataFrame, int | None]:
+        """The batch's lines and, when the batch is small, its number of files."""
         ids = files.select("file_id").where(F.col("file_id").isNotNull())
-        n = ids.count()
-        if n <= MAX_PUSHED_IDS:
-            values = [r.file_id for r in ids.collect()]
-            return self.lines.where(F.col("file_id").isin(values))
-        return self.lines.join(ids.distinct(), "file_id", "left_semi")
+        values = [r.file_id for r in ids.limit(MAX_PUSHED_IDS + 1).collect()]
+        if len(values) <= MAX_PUSHED_IDS:
+            return self.lines.where(F.col("file_id").isin(values)), len(values)
+        return self.lines.join(ids.distinct(), "file_id", "left_semi"), None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's claim lines, skipped files and period totals."""
         files = batch.persist()
         try:
-            claims = claim_lines_per_file(files, self._lines_of(files))
+            lines, n_files = self._lines_of(files)
+            claims = claim_lines_per_file(files, lines, file_rows=n_files)
             claims.write.mode("overwrite").parquet(self._path("lines", batch_id))
             files_skipped_on_arrival(files).write.mode("overwrite").parquet(self._path("skipped", batch_id))
             written = self.spark.read.parquet(self._path("lines", batch_id))

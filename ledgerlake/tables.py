@@ -60,6 +60,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread round-robin over all cores when the scan gives fewer splits than cores.
+
+    A Parquet file is split by row groups, so a table written as one large row group scans
+    in a single task however many cores there are. Large tables stored as many files or row
+    groups already scan in parallel and are returned unchanged, without a shuffle. Filters
+    and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry heavy per-row work (text fields, arrays), spread over all cores.
+SPREAD_TABLES = {LEDGER_LINES}
+
+
 class Tables:
     """Lazy access to the tables of one folder."""
 
@@ -70,4 +88,5 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        df = read_table(self.spark, self.folder, name)
+        return spread(df) if name in SPREAD_TABLES else df
