@@ -260,9 +260,13 @@ def parse_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every ledger line against its header and the number rules."""
+    """Status of every ledger line against its header and the number rules; accepted and
+    quarantined lines and per-file counts are written under the shared folder."""
+    from ledgerlake.session import fresh_dir
+
     t = _t(spark, tables_dir)
-    return ledger.validate_ledger_lines(t.statement_files, t.ledger_lines)
+    written = ledger.write_validation(ledger.validated_lines(t.statement_files, t.ledger_lines), fresh_dir(spark, "validation"))
+    return spark.read.parquet(written["lines"]).select("file_id", "line_no", "status")
 
 
 def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,8 +282,14 @@ def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consolidated ledger of claim lines with parsed amounts."""
-    return _consolidation(spark, tables_dir).ledger
+    """The consolidated ledger of claim lines with parsed amounts; the ledger text and the
+    period, skipped-file and corrupt-archive reports are written under the shared folder."""
+    from ledgerlake.plans.consolidate import write_consolidation
+    from ledgerlake.session import fresh_dir
+
+    c = _consolidation(spark, tables_dir)
+    write_consolidation(c, fresh_dir(spark, "consolidation"))
+    return c.ledger
 
 
 def distinct_operator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,8 +302,12 @@ def distinct_operator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def placeholder_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A deterministic stand-in registry for every id of the consolidated ledger."""
     from ledgerlake.plans import warehouse
+    from ledgerlake.session import fresh_dir
+    from ledgerlake.sources.registry import write_registry
 
-    return warehouse.placeholder_registry(_consolidation(spark, tables_dir).ledger)
+    stand_in = warehouse.placeholder_registry(_consolidation(spark, tables_dir).ledger).persist()
+    write_registry(stand_in, fresh_dir(spark, "placeholder-registry"), columns=stand_in.columns)
+    return stand_in
 
 
 def reconcile_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,8 +346,13 @@ def aggregate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked per-operator report of positive claim expenses."""
     from ledgerlake.plans import report
 
+    from ledgerlake.session import fresh_dir
+    from ledgerlake.sources.delimited import write_report
+
     t = _t(spark, tables_dir)
-    return report.aggregate_report(_consolidation(spark, tables_dir).ledger, t.registry_rows)
+    ranked = report.aggregate_report(_consolidation(spark, tables_dir).ledger, t.registry_rows).persist()
+    write_report(ranked, fresh_dir(spark, "report"))
+    return ranked
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +389,12 @@ def merge_operator_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     conformed = warehouse.conform_operators(t.registry_rows)
     if conformed is None:
         raise ValueError("the registry export has no key or name column")
-    return registry.merge_operator_registry(conformed, t.plan_operators).select("operator_id", "action", "legal_name")
+    from ledgerlake.session import fresh_dir
+
+    merge = registry.merge_operator_registry(conformed, t.plan_operators).persist()
+    out = fresh_dir(spark, "operator-merge")
+    registry.write_merge(merge, conformed, t.plan_operators, f"{out}/dimension", f"{out}/quarantine")
+    return merge.select("operator_id", "action", "legal_name")
 
 
 def operator_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,8 +437,11 @@ def upsert_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current claim total per operator and quarter after restatements."""
     from ledgerlake.plans import restatements
 
+    from ledgerlake.session import fresh_dir
+
     t = _t(spark, tables_dir)
-    current = restatements.restatement_totals(t.statement_archives, t.statement_files, t.ledger_lines)
+    updates = restatements.restatement_totals(t.statement_archives, t.statement_files, t.ledger_lines)
+    current = restatements.upsert_current_table(spark, fresh_dir(spark, "current-totals"), updates)
     return current.drop("landed_at")
 
 

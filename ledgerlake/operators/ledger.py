@@ -110,7 +110,12 @@ def parse_br_amounts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def validate_ledger_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The first failing check of every ledger line, or ``ok``.
+    """The first failing check of every ledger line, or ``ok`` (file_id, line_no, status)."""
+    return validated_lines(files, lines).select("file_id", "line_no", "status")
+
+
+def validated_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every ledger line with its fields and the first failing check, or ``ok``.
 
     Checks in order: ``too_many_fields`` and ``too_few_fields`` against the header,
     ``bad_registration`` (no registration column or its text is not a whole number),
@@ -133,7 +138,7 @@ def validate_ledger_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.coalesce(bad_amount, F.lit(False)), F.lit("bad_amount"))
         .otherwise(F.lit("ok"))
     )
-    return j.select("file_id", "line_no", status.alias("status"))
+    return j.select("file_id", "line_no", "fields", status.alias("status"))
 
 
 def files_with_period(archives: DataFrame, files: DataFrame) -> DataFrame:
@@ -193,10 +198,16 @@ def validation_summary(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def write_validation(statuses: DataFrame, lines: DataFrame, accepted: str, quarantined: str, summary: str) -> None:
-    """Write accepted lines, quarantined lines with their status, and the per-file counts,
-    each replacing its previous version."""
-    tagged = lines.join(statuses, ["file_id", "line_no"])
-    tagged.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(accepted)
-    tagged.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantined)
-    validation_summary(statuses).write.mode("overwrite").parquet(summary)
+def write_validation(validated: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write validated lines under ``out_dir`` in one pass, split into ``outcome=accepted``
+    and ``outcome=quarantined`` (the latter keeping its status), then the per-file counts
+    by status, read from what was written."""
+    import os
+
+    lines_path = os.path.join(out_dir, "lines")
+    outcome = F.when(F.col("status") == "ok", F.lit("accepted")).otherwise(F.lit("quarantined"))
+    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(lines_path)
+    written = validated.sparkSession.read.parquet(lines_path)
+    summary_path = os.path.join(out_dir, "summary")
+    validation_summary(written).write.mode("overwrite").parquet(summary_path)
+    return {"lines": lines_path, "summary": summary_path}

@@ -210,3 +210,25 @@ def union_ledgers(consolidation: Consolidation) -> DataFrame:
     names = F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast("array<string>")
     return claims.select("file_id", "line_no", names.alias("columns"), values.alias("values"))
 
+
+
+def write_consolidation(consolidation: Consolidation, out_dir: str) -> dict[str, str]:
+    """Write a consolidation run's outputs under ``out_dir``: the consolidated ledger as
+    ``;``-separated UTF-8 text with decimal commas (nothing when no file qualified), and the
+    period choice, the skipped files and the corrupt archives as Parquet reports."""
+    import os
+
+    from ledgerlake.sources.delimited import write_decimal_comma
+
+    paths = {
+        "periods": os.path.join(out_dir, "periods"),
+        "skipped_files": os.path.join(out_dir, "skipped_files"),
+        "corrupt_archives": os.path.join(out_dir, "corrupt_archives"),
+    }
+    if consolidation.file_count > 0:
+        paths["ledger"] = os.path.join(out_dir, "ledger")
+        write_decimal_comma(consolidation.ledger, paths["ledger"])
+    consolidation.periods.write.mode("overwrite").parquet(paths["periods"])
+    consolidation.skipped.write.mode("overwrite").parquet(paths["skipped_files"])
+    consolidation.corrupt_archives.write.mode("overwrite").parquet(paths["corrupt_archives"])
+    return paths

@@ -104,3 +104,28 @@ def upsert_restatements(current: DataFrame | None, updates: DataFrame) -> DataFr
 def restatement_totals(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """The current per-key totals over every statement file with a period."""
     return current_totals(restatement_candidates(archives, files, lines))
+
+
+def upsert_current_table(spark, table_dir: str, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the current-totals table kept under ``table_dir`` and return
+    the new current version.
+
+    Each merge writes a new ``version=N`` folder next to the previous ones and never
+    rewrites a version it reads, so a failed merge leaves the current version intact and a
+    rerun with the same updates writes an identical next version.
+    """
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    try:
+        versions = spark.read.parquet(table_dir)
+        latest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        versions, latest = None, None
+    current = None if latest is None else versions.where(F.col("version") == latest).drop("version")
+    merged = upsert_restatements(current, updates)
+    nxt = 0 if latest is None else latest + 1
+    target = os.path.join(table_dir, f"version={nxt}")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

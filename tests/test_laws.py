@@ -107,3 +107,29 @@ def test_strict_registry_scan_fails_on_overlong_lines(spark):
     assert [r.registro_ans for r in scan_registry(spark, path).collect()] == ["1"]
     with pytest.raises(Exception):
         scan_registry(spark, path, strict=True).collect()
+
+
+def test_current_totals_rerun_writes_the_same_version(spark, sf0001):
+    t = Tables(spark, sf0001)
+    updates = restatements.restatement_totals(t.statement_archives, t.statement_files, t.ledger_lines)
+    table = fresh_dir(spark, "current-totals-test")
+    first = sorted(restatements.upsert_current_table(spark, table, updates).collect())
+    second = sorted(restatements.upsert_current_table(spark, table, updates).collect())
+    assert first == second
+    assert sorted(r.version for r in spark.read.parquet(table).select("version").distinct().collect()) == [0, 1]
+
+
+def test_merging_the_same_export_again_changes_nothing(spark, sf0001):
+    from ledgerlake.operators import registry
+    from ledgerlake.plans import warehouse
+
+    t = Tables(spark, sf0001)
+    conformed = warehouse.conform_operators(t.registry_rows)
+    merge = registry.merge_operator_registry(conformed, t.plan_operators)
+    dimension = registry.merged_dimension(merge)
+    again = registry.merge_operator_registry(conformed, dimension)
+    actions = {r.action for r in again.collect()}
+    assert actions <= {"unchanged", "kept", "conflict"}
+    conflicts_before = {r.operator_id for r in merge.where("action = 'conflict'").collect()}
+    conflicts_after = {r.operator_id for r in again.where("action = 'conflict'").collect()}
+    assert conflicts_after <= conflicts_before
