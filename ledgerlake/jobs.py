@@ -288,7 +288,9 @@ def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlake.session import fresh_dir
 
     c = _consolidation(spark, tables_dir)
-    write_consolidation(c, fresh_dir(spark, "consolidation"))
+    written = write_consolidation(c, fresh_dir(spark, "consolidation"))
+    if "ledger_parquet" in written:
+        return spark.read.parquet(written["ledger_parquet"])
     return c.ledger
 
 

@@ -213,21 +213,28 @@ def union_ledgers(consolidation: Consolidation) -> DataFrame:
 
 
 def write_consolidation(consolidation: Consolidation, out_dir: str) -> dict[str, str]:
-    """Write a consolidation run's outputs under ``out_dir``: the consolidated ledger as
-    ``;``-separated UTF-8 text with decimal commas (nothing when no file qualified), and the
-    period choice, the skipped files and the corrupt archives as Parquet reports."""
+    """Write a consolidation run's outputs under ``out_dir``.
+
+    The claim lines are computed once and stored as Parquet (``ledger_parquet``); the
+    consolidated ledger text (``;``-separated UTF-8 with decimal commas, ``ledger``) is
+    derived from that copy, and nothing is written when no file qualified. The period
+    choice, the skipped files and the corrupt archives are written as Parquet reports.
+    """
     import os
 
     from ledgerlake.sources.delimited import write_decimal_comma
 
+    spark = consolidation.lines.sparkSession
     paths = {
         "periods": os.path.join(out_dir, "periods"),
         "skipped_files": os.path.join(out_dir, "skipped_files"),
         "corrupt_archives": os.path.join(out_dir, "corrupt_archives"),
     }
     if consolidation.file_count > 0:
+        paths["ledger_parquet"] = os.path.join(out_dir, "ledger_parquet")
         paths["ledger"] = os.path.join(out_dir, "ledger")
-        write_decimal_comma(consolidation.ledger, paths["ledger"])
+        consolidation.ledger.write.mode("overwrite").parquet(paths["ledger_parquet"])
+        write_decimal_comma(spark.read.parquet(paths["ledger_parquet"]), paths["ledger"])
     consolidation.periods.write.mode("overwrite").parquet(paths["periods"])
     consolidation.skipped.write.mode("overwrite").parquet(paths["skipped_files"])
     consolidation.corrupt_archives.write.mode("overwrite").parquet(paths["corrupt_archives"])

@@ -69,13 +69,20 @@ def conform_operators(registry: DataFrame) -> DataFrame | None:
     )
 
 
-def conform_expenses(consolidation: Consolidation) -> DataFrame:
+def conform_expenses(
+    consolidation: Consolidation, file_periods: DataFrame | None = None, keep_keys: bool = False
+) -> DataFrame:
     """Consolidated claim lines mapped onto the expense fact.
 
     The year is the first union column containing ``ANO`` read as a whole number (2023 when
     none does), the quarter the first containing ``TRIMESTRE`` or ``TRI`` as text ('1T' when
     none does); substring matches misfire on purpose (``TIPO_PLANO`` is a year column).
     Every description becomes ``DESPESA ASSISTENCIAL``.
+
+    With ``file_periods`` (``derive_period_from_file`` output: file_id, year, quarter) a line
+    takes the period its file's name declares instead, and the rule above only where the
+    name declares none, so facts stop defaulting to the 2023 first quarter. ``keep_keys``
+    keeps each fact's line key (file_id, line_no) in front, for audits.
     """
     cols = consolidation.union_columns
     has_year = first_with(cols, ("ANO",)) is not None
@@ -83,7 +90,17 @@ def conform_expenses(consolidation: Consolidation) -> DataFrame:
     c = consolidation.lines
     year = whole_number_text("year_text") if has_year else F.lit(DEFAULT_YEAR)
     quarter = F.col("quarter_text") if has_quarter else F.lit(DEFAULT_QUARTER)
+    if file_periods is not None:
+        declared = file_periods.select(
+            "file_id", F.col("year").alias("_file_year"), F.col("quarter").alias("_file_quarter")
+        )
+        c = c.join(declared, "file_id", "left")
+        named = F.col("_file_year").isNotNull()
+        year = F.when(named, F.col("_file_year")).otherwise(year)
+        quarter = F.when(named, F.col("_file_quarter")).otherwise(quarter)
+    keys = ["file_id", "line_no"] if keep_keys else []
     return c.select(
+        *keys,
         coerce_id("registration").alias("operator_id"),
         year.cast("int").alias("year"),
         quarter.cast("string").alias("quarter"),

@@ -133,3 +133,23 @@ def test_merging_the_same_export_again_changes_nothing(spark, sf0001):
     conflicts_before = {r.operator_id for r in merge.where("action = 'conflict'").collect()}
     conflicts_after = {r.operator_id for r in again.where("action = 'conflict'").collect()}
     assert conflicts_after <= conflicts_before
+
+
+def test_facts_can_take_the_period_their_file_declares(spark, sf0001):
+    from ledgerlake.plans.consolidate import consolidate
+    from ledgerlake.plans.warehouse import conform_expenses
+    from ledgerlake.sources.archives import derive_period_from_file
+
+    t = Tables(spark, sf0001)
+    c = consolidate(t.statement_archives, t.statement_files, t.ledger_lines)
+    periods = derive_period_from_file(t.statement_archives, t.statement_files)
+    declared = {r.file_id: (r.year, r.quarter) for r in periods.where("year IS NOT NULL").collect()}
+    plain = {(r.file_id, r.line_no): r for r in conform_expenses(c, keep_keys=True).collect()}
+    dated = conform_expenses(c, periods, keep_keys=True).collect()
+    assert len(dated) == len(plain)
+    assert declared
+    for r in dated:
+        base = plain[(r.file_id, r.line_no)]
+        want = declared.get(r.file_id, (base.year, base.quarter))
+        assert (r.year, r.quarter) == want
+        assert (r.operator_id, r.amount, r.source_file) == (base.operator_id, base.amount, base.source_file)
