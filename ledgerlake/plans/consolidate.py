@@ -132,6 +132,8 @@ def consolidate(
     each file's own leftmost description column. Repeated lines stay.
     """
     sel, periods = selected_files(archives, files, years, quarters)
+    # one row per selected file: kept for the union-column read, the line join and the reports
+    sel = sel.persist()
     cols, n_files = union_columns(sel)
     reg_name = first_with(cols, REGISTRATION_KEYWORDS)
     amount_name = first_with(cols, LEDGER_AMOUNT_KEYWORDS)
