@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.plans.restatements import claim_lines_per_file, files_skipped_on_arrival
+from ledgerlake.plans.restatements import INCREMENTAL_COLUMNS, claim_lines_per_file, files_skipped_on_arrival
 from ledgerlake.sources.archives import derive_period_from_file
 
 FILES_SCHEMA = T.StructType(
@@ -47,7 +47,7 @@ class IncrementalConsolidation:
     to name each file's period. Output under ``output``: ``lines`` (claim lines with the
     file's arrival time), ``skipped`` (arriving files that add nothing, with the reason),
     ``file_totals`` (per file with a period: claim lines, total, arrival) and ``periods``
-    (per period totals after each batch).
+    (the per-period state after each batch, the previous state plus the batch's files).
     """
 
     def __init__(self, spark: SparkSession, archives: DataFrame, lines: DataFrame, output: str, checkpoint: str):
@@ -85,10 +85,24 @@ class IncrementalConsolidation:
                 F.max("landed_at").alias("landed_at"),
             )
             totals.write.mode("overwrite").parquet(self._path("file_totals", batch_id))
-            period_totals(self.file_totals(up_to=batch_id)).write.mode("overwrite").parquet(self._path("periods", batch_id))
+            batch_totals = period_totals(self.spark.read.parquet(self._path("file_totals", batch_id)))
+            previous = self._periods_before(batch_id)
+            state = batch_totals if previous is None else merge_period_totals(previous, batch_totals)
+            state.write.mode("overwrite").parquet(self._path("periods", batch_id))
         finally:
             files.unpersist()
 
+    def _periods_before(self, batch_id: int) -> DataFrame | None:
+        """The period state written by the latest batch before ``batch_id``, if any."""
+        periods = self._read("periods")
+        if periods is None:
+            return None
+        earlier = periods.where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return None
+        return earlier.where(F.col("batch_id") == last).drop("batch_id")
+
     def start(self, landing: str, files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream over ``landing``; with ``available_now`` it stops once every file
         present at start has been processed."""
@@ -115,7 +129,7 @@ class IncrementalConsolidation:
         df = self._read("lines")
         if df is None:
             return self.spark.createDataFrame([], "file_id bigint, line_no int, source_file string, registration string, amount decimal(18,2), landed_at timestamp")
-        return df.select("file_id", "line_no", "source_file", "registration", "amount", "landed_at")
+        return df.select(*INCREMENTAL_COLUMNS)
 
     def skipped(self) -> DataFrame | None:
         return self._read("skipped")
@@ -128,7 +142,24 @@ class IncrementalConsolidation:
 
     def current_periods(self) -> DataFrame:
         """Claim counts and totals per period after the latest processed batch."""
-        return period_totals(self.file_totals())
+        periods = self._read("periods")
+        if periods is None:
+            return period_totals(self.file_totals())
+        last = periods.agg(F.max("batch_id")).first()[0]
+        return periods.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def merge_period_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold one batch's per-period totals into the state after the previous batch. Every
+    figure is additive (counts and sums add, the latest arrival is a maximum) and each file
+    arrives in exactly one batch, so the state never needs the files of earlier batches."""
+    both = previous.select(*batch.columns).unionByName(batch)
+    return both.groupBy("year", "quarter").agg(
+        F.sum("files").cast("bigint").alias("files"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("total").cast("decimal(38,2)").alias("total"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
 
 
 def period_totals(file_totals: DataFrame) -> DataFrame:
