@@ -180,6 +180,12 @@ def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.order_history(_t(spark, tables_dir).claim_expenses)
 
 
+def to_document_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History documents per registered operator in pages of at most 10,000 entries."""
+    t = _t(spark, tables_dir)
+    return lookup.to_document_pages(t.claim_expenses, t.plan_operators)
+
+
 def to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON history document per registered operator."""
     t = _t(spark, tables_dir)

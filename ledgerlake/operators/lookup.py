@@ -196,3 +196,42 @@ def to_documents(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     empty = F.array().cast(lists.schema["despesas"].dataType)
     doc = F.struct(F.col("legal_name").alias("operadora"), F.coalesce("despesas", empty).alias("despesas"))
     return j.select("operator_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
+
+
+def to_document_pages(expenses: DataFrame, operators: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """History documents split into pages of at most ``page_size`` entries: one row per
+    registered operator and page (operator_id, page, document), pages numbered from 1 in
+    history order; an operator without expenses has one page with an empty list.
+
+    Entries are numbered with the range-partitioned ``number_rows`` and grouped by (operator,
+    page), so no document, and no task building one, holds more than ``page_size`` entries,
+    however many rows one operator has.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    e = expenses.where(F.col("operator_id").isNotNull()).select("operator_id", *_HISTORY_COLUMNS)
+    numbered = number_rows(e, history_order(), by=["operator_id"])
+    entry = F.struct(
+        F.col("position"),
+        F.struct(
+            F.col("year").alias("ano"),
+            F.col("quarter").alias("trimestre"),
+            F.col("amount").alias("valor_despesa"),
+            F.col("description").alias("descricao"),
+        ).alias("e"),
+    )
+    pages = (
+        numbered.withColumn("page", ((F.col("position") - 1) / page_size).cast("int") + 1)
+        .groupBy("operator_id", "page")
+        .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+        .select("operator_id", "page", F.transform("_entries", lambda x: x["e"]).alias("despesas"))
+    )
+    reps = representative_operators(operators).select("operator_id", "legal_name")
+    with_pages = reps.join(pages, "operator_id", "left")
+    empty = F.array().cast(pages.schema["despesas"].dataType)
+    doc = F.struct(F.col("legal_name").alias("operadora"), F.coalesce("despesas", empty).alias("despesas"))
+    return with_pages.select(
+        "operator_id",
+        F.coalesce("page", F.lit(1)).alias("page"),
+        F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"),
+    )

@@ -54,6 +54,7 @@ def test_format_rounds_third_decimal_half_away_from_zero(spark):
 
 
 def test_claims_fold_ascii_case_only(spark):
+    # made-up account descriptions for the test
     values = ["Eventos conhecidos", "SINISTROS a liquidar", "eventuais", "SINÍSTROS", "sinistro", None, "Receita",
               "evento médico"]
     assert _one(spark, values, is_claim) == [True, True, False, False, True, False, False, True]
@@ -80,6 +81,7 @@ def test_normalize_name_is_idempotent(spark):
     ],
 )
 def test_like_contains(spark, term, expected):
+    # made-up operator names for the test
     names = ["ALFA SAÚDE", "BETA_MED", "ALFA SAÚDE", "gama 100%", "DELTA", None]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
     got = [r.n for r in df.where(like_contains("n", term)).orderBy("i").collect()]

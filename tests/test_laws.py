@@ -153,3 +153,50 @@ def test_facts_can_take_the_period_their_file_declares(spark, sf0001):
         want = declared.get(r.file_id, (base.year, base.quarter))
         assert (r.year, r.quarter) == want
         assert (r.operator_id, r.amount, r.source_file) == (base.operator_id, base.amount, base.source_file)
+
+
+def test_document_pages_concatenate_to_the_whole_document(spark, sf0001):
+    from ledgerlake.operators.lookup import to_document_pages
+
+    t = Tables(spark, sf0001)
+    whole = {r.operator_id: json.loads(r.document) for r in jobs.to_documents(spark, sf0001).collect()}
+    pages: dict = {}
+    for r in to_document_pages(t.claim_expenses, t.plan_operators, page_size=3).collect():
+        pages.setdefault(r.operator_id, []).append((r.page, json.loads(r.document)))
+    assert pages.keys() == whole.keys()
+    for op, parts in pages.items():
+        parts.sort(key=lambda p: p[0])
+        assert [p for p, _ in parts] == list(range(1, len(parts) + 1))
+        assert all(len(d["despesas"]) <= 3 for _, d in parts)
+        joined = [e for _, d in parts for e in d["despesas"]]
+        assert joined == whole[op]["despesas"]
+        assert {d["operadora"] for _, d in parts} == {whole[op]["operadora"]}
+
+
+def test_no_ledger_file_when_no_file_qualifies(spark, sf0001):
+    import os
+
+    from ledgerlake.plans.consolidate import consolidate, write_consolidation
+
+    t = Tables(spark, sf0001)
+    none = t.statement_files.where("file_id < 0")
+    c = consolidate(t.statement_archives, none, t.ledger_lines)
+    out = fresh_dir(spark, "consolidation-empty")
+    written = write_consolidation(c, out)
+    assert c.file_count == 0 and "ledger" not in written
+    assert not os.path.exists(os.path.join(out, "ledger"))
+    assert spark.read.parquet(written["periods"]).count() > 0
+
+
+def test_validation_splits_accepted_and_quarantined_lines(spark, sf0001):
+    from ledgerlake.operators import ledger
+
+    t = Tables(spark, sf0001)
+    validated = ledger.validated_lines(t.statement_files, t.ledger_lines)
+    written = ledger.write_validation(validated, fresh_dir(spark, "validation-test"))
+    lines = spark.read.parquet(written["lines"])
+    assert lines.where("outcome = 'accepted' AND status <> 'ok'").count() == 0
+    assert lines.where("outcome = 'quarantined' AND status = 'ok'").count() == 0
+    assert lines.count() == validated.count()
+    summary = spark.read.parquet(written["summary"])
+    assert summary.agg(F.sum("lines")).first()[0] == lines.count()
