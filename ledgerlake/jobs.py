@@ -519,3 +519,15 @@ def overlong_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per ledger file and validation status."""
     return ledger.validation_summary(validate_ledger_lines(spark, tables_dir))
+
+
+def line_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger line's period from its DATA field next to its file's declared period."""
+    t = _t(spark, tables_dir)
+    return ledger.line_periods(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def restated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dated in the quarter before their file's, per operator and file period."""
+    t = _t(spark, tables_dir)
+    return ledger.restated_lines_report(t.statement_archives, t.statement_files, t.ledger_lines)

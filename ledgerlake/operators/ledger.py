@@ -211,3 +211,65 @@ def write_validation(validated: DataFrame, out_dir: str) -> dict[str, str]:
     summary_path = os.path.join(out_dir, "summary")
     validation_summary(written).write.mode("overwrite").parquet(summary_path)
     return {"lines": lines_path, "summary": summary_path}
+
+
+DATE_COLUMN = "DATA"
+
+
+def _quarter_of(date: F.Column) -> F.Column:
+    return F.concat(F.quarter(date).cast("string"), F.lit("T"))
+
+
+def line_periods(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ledger line's period read from its ``DATA`` field (``2023-01-01`` or
+    ``01/01/2023``), next to the period its file's name declares.
+
+    Lines of ledger files with a column named ``DATA`` (overlong lines dropped). ``relation``
+    is ``same`` when both periods agree, ``previous`` when the date falls in the quarter
+    before the file's (a restated line), ``other`` for any other quarter, ``no_date`` when
+    the field is not a real date and ``no_file_period`` when the file's name declares none.
+    """
+    from ledgerlake.functions.periods import period_index
+
+    periods = derive_period_from_file(archives, files).select(
+        "file_id", F.col("year").alias("file_year"), F.col("quarter").alias("file_quarter")
+    )
+    lf = ledger_files(files).withColumn("_date_pos", F.array_position("names", F.lit(DATE_COLUMN)).cast("int"))
+    lf = lf.where(F.col("_date_pos") > 0).join(periods, "file_id", "left")
+    j = file_lines(lf, lines, ["_date_pos", "reg_pos", "amount_pos", "file_year", "file_quarter"])
+    text = field_at("_date_pos")
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    br = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
+    date = F.coalesce(iso, br)
+    dy, dq = F.year(date), _quarter_of(date)
+    gap = period_index(F.col("file_year"), F.col("file_quarter")) - period_index(dy, dq)
+    relation = (
+        F.when(F.col("file_year").isNull(), F.lit("no_file_period"))
+        .when(date.isNull(), F.lit("no_date"))
+        .when(gap == 0, F.lit("same"))
+        .when(gap == 1, F.lit("previous"))
+        .otherwise(F.lit("other"))
+    )
+    return j.select(
+        "file_id",
+        "line_no",
+        text.alias("date_text"),
+        dy.alias("data_year"),
+        F.when(date.isNotNull(), dq).alias("data_quarter"),
+        "file_year",
+        "file_quarter",
+        relation.alias("relation"),
+        field_at("reg_pos").alias("registration"),
+        parse_br_amount(field_at("amount_pos")).alias("amount"),
+    )
+
+
+def restated_lines_report(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per operator (coerced registration) and file period, the lines whose date names the
+    quarter before the file's, and their amount total: the restatements a load would book in
+    the wrong quarter."""
+    lp = line_periods(archives, files, lines).where(F.col("relation") == "previous")
+    return lp.groupBy(coerce_id("registration").alias("operator_id"), "file_year", "file_quarter").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").cast("decimal(38,2)").alias("total"),
+    )

@@ -422,3 +422,41 @@ GROUP BY l.file_id
 VALIDATION_SUMMARY_SQL = f"""
 SELECT file_id, status, COUNT(*) AS lines FROM ({VALIDATE_LEDGER_LINES_SQL}) GROUP BY file_id, status
 """
+
+LINE_PERIODS_SQL = f"""
+WITH p AS ({DERIVE_PERIOD_FROM_FILE_SQL}),
+lf AS (
+  SELECT lf.*, list_position(lf.names, 'DATA') AS date_pos,
+         {sql_first_position('lf.names', ('REG', 'CD_OPS'))} AS reg_pos,
+         {sql_first_position('lf.names', ('SALDO', 'VALOR'))} AS amount_pos,
+         p.year AS file_year, p.quarter AS file_quarter
+  FROM ({LEDGER_FILES_SQL}) lf LEFT JOIN p ON p.file_id = lf.file_id),
+d AS (
+  SELECT l.file_id, l.line_no, l.fields[lf.date_pos] AS date_text, lf.file_year, lf.file_quarter,
+         l.fields[lf.reg_pos] AS registration, {sql_parse_amount('l.fields[lf.amount_pos]')} AS amount,
+         COALESCE(
+           CASE WHEN regexp_matches(l.fields[lf.date_pos], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                THEN CAST(try_strptime(l.fields[lf.date_pos], '%Y-%m-%d') AS DATE) END,
+           CASE WHEN regexp_matches(l.fields[lf.date_pos], '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
+                THEN CAST(try_strptime(l.fields[lf.date_pos], '%d/%m/%Y') AS DATE) END) AS dt
+  FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
+  WHERE lf.date_pos IS NOT NULL AND len(l.fields) <= len(lf.names)),
+g AS (
+  SELECT *, CAST(year(dt) AS INTEGER) AS data_year,
+         CASE WHEN dt IS NOT NULL THEN CAST(quarter(dt) AS VARCHAR) || 'T' END AS data_quarter,
+         (file_year * 4 + CAST(substr(file_quarter, 1, 1) AS INTEGER) - 1)
+           - (year(dt) * 4 + quarter(dt) - 1) AS gap
+  FROM d)
+SELECT file_id, line_no, date_text, data_year, data_quarter, file_year, file_quarter,
+       CASE WHEN file_year IS NULL THEN 'no_file_period' WHEN dt IS NULL THEN 'no_date'
+            WHEN gap = 0 THEN 'same' WHEN gap = 1 THEN 'previous' ELSE 'other' END AS relation,
+       registration, amount
+FROM g
+"""
+
+RESTATED_LINES_REPORT_SQL = f"""
+SELECT {sql_coerce_id('registration')} AS operator_id, file_year, file_quarter, COUNT(*) AS lines,
+       CAST(SUM(amount) AS DECIMAL(38,2)) AS total
+FROM ({LINE_PERIODS_SQL}) WHERE relation = 'previous'
+GROUP BY ALL
+"""

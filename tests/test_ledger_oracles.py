@@ -36,6 +36,8 @@ CASES = {
     "skipped_statement_files": (jobs.skipped_statement_files, q.SKIPPED_STATEMENT_FILES_SQL),
     "overlong_line_counts": (jobs.overlong_line_counts, q.OVERLONG_LINE_COUNTS_SQL),
     "validation_summary": (jobs.validation_summary, q.VALIDATION_SUMMARY_SQL),
+    "line_periods": (jobs.line_periods, q.LINE_PERIODS_SQL),
+    "restated_lines_report": (jobs.restated_lines_report, q.RESTATED_LINES_REPORT_SQL),
 }
 
 
