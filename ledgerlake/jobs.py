@@ -531,3 +531,9 @@ def restated_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dated in the quarter before their file's, per operator and file period."""
     t = _t(spark, tables_dir)
     return ledger.restated_lines_report(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def claims_by_account_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim lines and totals per account code and file period."""
+    t = _t(spark, tables_dir)
+    return ledger.claims_by_account_code(t.statement_archives, t.statement_files, t.ledger_lines)

@@ -273,3 +273,22 @@ def restated_lines_report(archives: DataFrame, files: DataFrame, lines: DataFram
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").cast("decimal(38,2)").alias("total"),
     )
+
+
+ACCOUNT_KEYWORDS = ("CD_CONTA",)
+
+
+def claims_by_account_code(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Claim lines and totals per account code and file period, over ledger files that carry
+    an account code column (leftmost header containing ``CD_CONTA``) and whose names declare
+    a period. Amounts come from each file's leftmost ``SALDO``/``VALOR`` column."""
+    lf = files_with_period(archives, files)
+    lf = lf.withColumn("_acct_pos", first_position("names", ACCOUNT_KEYWORDS)).where(
+        F.col("_acct_pos").isNotNull() & F.col("desc_pos").isNotNull()
+    )
+    j = file_lines(lf, lines, ["_acct_pos", "desc_pos", "amount_pos", "year", "quarter"])
+    claims = j.where(is_claim(field_at("desc_pos")))
+    return claims.groupBy(field_at("_acct_pos").alias("account_code"), "year", "quarter").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(parse_br_amount(field_at("amount_pos"))).cast("decimal(38,2)").alias("total"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import coerce_id
+from ledgerlake.plans.consolidate_sql import CONFORM_OPERATORS_SQL, sql_coerce_id
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.tables import REGISTRY_COLUMNS
 
@@ -134,7 +135,7 @@ def write_merge(merge: DataFrame, conformed_registry: DataFrame, dimension: Data
     conflicting_rows(merge, conformed_registry, dimension).write.mode("overwrite").parquet(quarantine)
 
 
-def operator_identity_groups(registry: DataFrame, max_rounds: int = 64) -> DataFrame:
+def operator_identity_groups(registry: DataFrame) -> DataFrame:
     """Registration numbers grouped into companies: two ids are linked when rows carrying
     them share a tax number (digits of the CNPJ), and groups are the connected components.
 
@@ -142,8 +143,9 @@ def operator_identity_groups(registry: DataFrame, max_rounds: int = 64) -> DataF
     (each id also takes its label's label), which halves path lengths every round. Each
     round is a few joins and partial aggregations over the links, bounded by the registry;
     its result is checkpointed to the shared folder so lineage stays short and a lost
-    executor does not recompute earlier rounds. A tax number shared by many ids is a single
-    partial-aggregation key, not a list of pairs.
+    executor does not recompute earlier rounds. Labels only decrease, so the rounds stop when
+    no label moves. A tax number shared by many ids is a single partial-aggregation key, not
+    a list of pairs.
     """
     ensure_checkpoint_dir(registry.sparkSession)
     rows = registry.select(
@@ -152,7 +154,8 @@ def operator_identity_groups(registry: DataFrame, max_rounds: int = 64) -> DataF
     ids = rows.select("id").distinct()
     links = rows.where(F.col("tax").isNotNull() & (F.col("tax") != "")).select("id", "tax").distinct().checkpoint()
     labels = ids.select("id", F.col("id").alias("g")).checkpoint()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         per_tax = links.join(labels, "id").groupBy("tax").agg(F.min("g").alias("tg"))
         offered = links.join(per_tax, "tax").groupBy("id").agg(F.min("tg").alias("og"))
         step = labels.join(offered, "id", "left").select("id", F.least("g", F.coalesce("og", "g")).alias("g"))
@@ -160,20 +163,12 @@ def operator_identity_groups(registry: DataFrame, max_rounds: int = 64) -> DataF
         jumped = step.join(parent, "g", "left").select("id", F.least("g", F.coalesce("pg", "g")).alias("g")).checkpoint()
         moved = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.g") != F.col("o.g")).limit(1).count()
         labels = jumped
-        if moved == 0:
-            break
     sizes = labels.groupBy("g").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "g").select(
         F.col("id").alias("operator_id"), F.col("g").alias("group_id"), "group_size"
     )
 
 
-def sql_coerce(x: str) -> str:
-    from ledgerlake.plans.consolidate_sql import sql_coerce_id
-
-    return sql_coerce_id(x)
-
-
 REGISTRY_QUALITY_REPORT_SQL = (
     "WITH r AS (SELECT * FROM registry_rows)\n"
     + "\nUNION ALL\n".join(
@@ -198,19 +193,13 @@ REGISTRY_QUALITY_REPORT_SQL = (
         ]
     )
     + "\nUNION ALL\nSELECT '_key_', 0, 0, COUNT(*) FROM (SELECT id FROM (SELECT "
-    + sql_coerce("registro_ans")
+    + sql_coerce_id("registro_ans")
     + " AS id FROM registry_rows) WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)\n"
 )
 
 
-def _conformed_sql() -> str:
-    from ledgerlake.plans.consolidate_sql import CONFORM_OPERATORS_SQL
-
-    return CONFORM_OPERATORS_SQL
-
-
 MERGE_OPERATOR_REGISTRY_SQL = f"""
-WITH r AS ({_conformed_sql()}),
+WITH r AS ({CONFORM_OPERATORS_SQL}),
 rs AS (SELECT operator_id, COUNT(*) AS n, min({{'tax_id': tax_id, 'legal_name': legal_name, 'state': state, 'modality': modality}}) AS t
        FROM (SELECT DISTINCT operator_id, tax_id, legal_name, state, modality FROM r WHERE operator_id IS NOT NULL)
        GROUP BY operator_id),
@@ -234,7 +223,7 @@ FROM a
 """
 
 OPERATOR_IDENTITY_GROUPS_SQL = f"""
-WITH RECURSIVE r AS (SELECT {sql_coerce('registro_ans')} AS id, regexp_replace(cnpj, '[^0-9]', '', 'g') AS tax FROM registry_rows),
+WITH RECURSIVE r AS (SELECT {sql_coerce_id('registro_ans')} AS id, regexp_replace(cnpj, '[^0-9]', '', 'g') AS tax FROM registry_rows),
 ids AS (SELECT DISTINCT id FROM r WHERE id IS NOT NULL),
 e AS (SELECT DISTINCT id, tax FROM r WHERE id IS NOT NULL AND tax IS NOT NULL AND tax <> ''),
 links AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM e a JOIN e b ON a.tax = b.tax),

@@ -460,3 +460,20 @@ SELECT {sql_coerce_id('registration')} AS operator_id, file_year, file_quarter,
 FROM ({LINE_PERIODS_SQL}) WHERE relation = 'previous'
 GROUP BY ALL
 """
+
+CLAIMS_BY_ACCOUNT_CODE_SQL = f"""
+WITH p AS ({DERIVE_PERIOD_FROM_FILE_SQL}),
+lf AS (
+  SELECT lf.*, p.year, p.quarter,
+         {sql_first_position('lf.names', ('CD_CONTA',))} AS acct_pos,
+         {sql_first_position('lf.names', ('DESC',))} AS desc_pos,
+         {sql_first_position('lf.names', ('SALDO', 'VALOR'))} AS amount_pos
+  FROM ({LEDGER_FILES_SQL}) lf JOIN p ON p.file_id = lf.file_id
+  WHERE p.year IS NOT NULL)
+SELECT l.fields[lf.acct_pos] AS account_code, lf.year, lf.quarter, COUNT(*) AS lines,
+       CAST(SUM({sql_parse_amount('l.fields[lf.amount_pos]')}) AS DECIMAL(38,2)) AS total
+FROM ledger_lines l JOIN lf ON l.file_id = lf.file_id
+WHERE lf.acct_pos IS NOT NULL AND lf.desc_pos IS NOT NULL AND len(l.fields) <= len(lf.names)
+  AND {sql_is_claim('l.fields[lf.desc_pos]')}
+GROUP BY ALL
+"""

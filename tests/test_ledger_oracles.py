@@ -38,6 +38,7 @@ CASES = {
     "validation_summary": (jobs.validation_summary, q.VALIDATION_SUMMARY_SQL),
     "line_periods": (jobs.line_periods, q.LINE_PERIODS_SQL),
     "restated_lines_report": (jobs.restated_lines_report, q.RESTATED_LINES_REPORT_SQL),
+    "claims_by_account_code": (jobs.claims_by_account_code, q.CLAIMS_BY_ACCOUNT_CODE_SQL),
 }
 
 
