@@ -200,3 +200,43 @@ def test_validation_splits_accepted_and_quarantined_lines(spark, sf0001):
     assert lines.count() == validated.count()
     summary = spark.read.parquet(written["summary"])
     assert summary.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_identity_groups_match_union_find_on_long_chains(spark):
+    from ledgerlake.operators.registry import operator_identity_groups
+
+    # made-up registry rows for the test: a chain of 60 ids linked pair by pair, 150 ids
+    # sharing one tax number, ids with blank or missing tax numbers and a repeated row
+    rows = [(str(1000 + i), f"{i:014d}") for i in range(60)] + [(str(1000 + i + 1), f"{i:014d}") for i in range(59)]
+    rows += [(f" {5000 + i} ", "11.111.111/0001-11") for i in range(150)]
+    rows += [("9001", ""), ("9002", None), ("9002", None), ("abc", "22222222000122"), ("9003.0", "22222222000122")]
+    schema = "registro_ans string, cnpj string"
+    got = {r.operator_id: (r.group_id, r.group_size) for r in operator_identity_groups(spark.createDataFrame(rows, schema)).collect()}
+
+    parent: dict = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    by_tax: dict = {}
+    for reg, cnpj in rows:
+        text = reg.strip()
+        if not text.replace(".0", "").isdigit():
+            continue
+        i = int(float(text))
+        find(i)
+        digits = "".join(ch for ch in (cnpj or "") if ch.isdigit())
+        if digits:
+            by_tax.setdefault(digits, []).append(i)
+    for ids in by_tax.values():
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups: dict = {}
+    for i in parent:
+        groups.setdefault(find(i), set()).add(i)
+    want = {i: (min(groups[find(i)]), len(groups[find(i)])) for i in parent}
+    assert got == want
