@@ -240,3 +240,34 @@ def test_identity_groups_match_union_find_on_long_chains(spark):
         groups.setdefault(find(i), set()).add(i)
     want = {i: (min(groups[find(i)]), len(groups[find(i)])) for i in parent}
     assert got == want
+
+
+def test_enrichment_keeps_row_count_with_unique_registry_keys(spark, sf0001):
+    from ledgerlake.functions.keys import coerce_id
+    from ledgerlake.plans.consolidate import consolidate
+    from ledgerlake.plans.report import enrich_expenses
+
+    t = Tables(spark, sf0001)
+    ledger = consolidate(t.statement_archives, t.statement_files, t.ledger_lines).ledger
+    unique = (
+        t.registry_rows.withColumn("_k", coerce_id("registro_ans"))
+        .dropDuplicates(["_k"])
+        .drop("_k")
+    )
+    assert enrich_expenses(ledger, unique).count() == ledger.count()
+
+
+@pytest.mark.parametrize(
+    "name", ["operator_stats", "period_totals", "above_market_quarters", "consolidate", "aggregate_report", "order_history"]
+)
+def test_repartitioning_the_inputs_changes_no_result(spark, sf0001, name, monkeypatch):
+    from tests.compare import spark_rows
+
+    plain = spark_rows(getattr(jobs, name)(spark, sf0001))
+    original = Tables.__getattr__
+
+    def shuffled(self, table):
+        return original(self, table).repartition(7)
+
+    monkeypatch.setattr(Tables, "__getattr__", shuffled)
+    assert spark_rows(getattr(jobs, name)(spark, sf0001)) == plain

@@ -20,7 +20,7 @@ def plan(df) -> str:
 
 JOBS = [
     "quarter_totals", "top_growth", "state_distribution", "flag_above_market", "above_market_quarters",
-    "period_totals", "operator_stats", "consolidate", "aggregate_report", "union_ledgers",
+    "period_totals", "operator_stats", "enrich_expenses", "union_ledgers", "conform_expenses",
     "validate_ledger_lines", "parse_br_amounts", "duplicate_lines_report", "upsert_restatements",
     "order_history", "to_documents", "registry_quality_report", "approx_distinct_operators_by_period",
 ]
@@ -51,8 +51,19 @@ def test_top_k_has_no_global_sort(spark, sf0001):
 def test_lines_are_never_the_broadcast_side(spark, sf0001):
     import re
 
-    for name in ("consolidate", "filter_claims", "validate_ledger_lines", "duplicate_lines_report"):
-        text = plan(getattr(jobs, name)(spark, sf0001))
+    from ledgerlake.operators import ledger
+    from ledgerlake.plans.consolidate import consolidate
+    from ledgerlake.tables import Tables
+
+    t = Tables(spark, sf0001)
+    frames = {
+        "consolidate": consolidate(t.statement_archives, t.statement_files, t.ledger_lines).ledger,
+        "filter_claims": jobs.filter_claims(spark, sf0001),
+        "validated_lines": ledger.validated_lines(t.statement_files, t.ledger_lines),
+        "duplicate_lines_report": jobs.duplicate_lines_report(spark, sf0001),
+    }
+    for name, df in frames.items():
+        text = plan(df)
         inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[([^\]]*)\]", text)
         assert inputs, name
         for cols in inputs:
