@@ -56,6 +56,8 @@ class IncrementalConsolidation:
         self.lines = lines
         self.output = output
         self.checkpoint = checkpoint
+        # batch id of the period state this process wrote last; None until a batch runs
+        self._last_state: int | None = None
 
     def _path(self, name: str, batch_id: int | None = None) -> str:
         base = os.path.join(self.output, name)
@@ -89,11 +91,15 @@ class IncrementalConsolidation:
             previous = self._periods_before(batch_id)
             state = batch_totals if previous is None else merge_period_totals(previous, batch_totals)
             state.write.mode("overwrite").parquet(self._path("periods", batch_id))
+            self._last_state = batch_id
         finally:
             files.unpersist()
 
     def _periods_before(self, batch_id: int) -> DataFrame | None:
-        """The period state written by the latest batch before ``batch_id``, if any."""
+        """The period state written by the latest batch before ``batch_id``, if any: the one
+        this process wrote last, or after a restart the latest found in the output."""
+        if self._last_state is not None and self._last_state < batch_id:
+            return self.spark.read.parquet(self._path("periods", self._last_state))
         periods = self._read("periods")
         if periods is None:
             return None
