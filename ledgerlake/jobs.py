@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import analytics, ledger, lookup
+from ledgerlake.functions import amounts
+from ledgerlake.operators import analytics, forecast, ledger, lookup, registry, sketches
+from ledgerlake.plans import consolidate as consolidation_plan
+from ledgerlake.plans import refresh, report, restatements, warehouse
+from ledgerlake.session import fresh_dir
+from ledgerlake.sources import archives, delimited, statements
+from ledgerlake.sources import registry as registry_io
 from ledgerlake.tables import Tables
 
 
@@ -196,33 +202,25 @@ def to_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _consolidation(spark: SparkSession, tables_dir: str):
-    from ledgerlake.plans.consolidate import consolidate
-
     t = _t(spark, tables_dir)
-    return consolidate(t.statement_archives, t.statement_files, t.ledger_lines)
+    return consolidation_plan.consolidate(t.statement_archives, t.statement_files, t.ledger_lines)
 
 
 def select_period_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive chosen per storage root and period, 2019 to 2024, and periods without one."""
-    from ledgerlake.sources.archives import select_period_archives as run
-
-    return run(_t(spark, tables_dir).statement_archives)
+    return archives.select_period_archives(_t(spark, tables_dir).statement_archives)
 
 
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member of every stored ZIP archive, corrupt and empty archives reported."""
-    from ledgerlake.sources.archives import expand_archives as run
-
     t = _t(spark, tables_dir)
-    return run(t.statement_archives, t.statement_files)
+    return archives.expand_archives(t.statement_archives, t.statement_files)
 
 
 def derive_period_from_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The period each statement file's name declares."""
-    from ledgerlake.sources.archives import derive_period_from_file as run
-
     t = _t(spark, tables_dir)
-    return run(t.statement_archives, t.statement_files)
+    return archives.derive_period_from_file(t.statement_archives, t.statement_files)
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +266,6 @@ def parse_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every ledger line against its header and the number rules; accepted and
     quarantined lines and per-file counts are written under the shared folder."""
-    from ledgerlake.session import fresh_dir
-
     t = _t(spark, tables_dir)
     written = ledger.write_validation(ledger.validated_lines(t.statement_files, t.ledger_lines), fresh_dir(spark, "validation"))
     return spark.read.parquet(written["lines"]).select("file_id", "line_no", "status")
@@ -290,11 +286,8 @@ def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated ledger of claim lines with parsed amounts; the ledger text and the
     period, skipped-file and corrupt-archive reports are written under the shared folder."""
-    from ledgerlake.plans.consolidate import write_consolidation
-    from ledgerlake.session import fresh_dir
-
     c = _consolidation(spark, tables_dir)
-    written = write_consolidation(c, fresh_dir(spark, "consolidation"))
+    written = consolidation_plan.write_consolidation(c, fresh_dir(spark, "consolidation"))
     if "ledger_parquet" in written:
         return spark.read.parquet(written["ledger_parquet"])
     return c.ledger
@@ -302,40 +295,28 @@ def consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_operator_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct operator ids of the consolidated ledger."""
-    from ledgerlake.plans import warehouse
-
     return warehouse.distinct_operator_ids(_consolidation(spark, tables_dir).ledger)
 
 
 def placeholder_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A deterministic stand-in registry for every id of the consolidated ledger."""
-    from ledgerlake.plans import warehouse
-    from ledgerlake.session import fresh_dir
-    from ledgerlake.sources.registry import write_registry
-
     stand_in = warehouse.placeholder_registry(_consolidation(spark, tables_dir).ledger).persist()
-    write_registry(stand_in, fresh_dir(spark, "placeholder-registry"), columns=stand_in.columns)
+    registry_io.write_registry(stand_in, fresh_dir(spark, "placeholder-registry"), columns=stand_in.columns)
     return stand_in
 
 
 def reconcile_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report totals against load totals per registration."""
-    from ledgerlake.plans import warehouse
-
     return warehouse.reconcile_report_totals(_consolidation(spark, tables_dir).ledger)
 
 
 def conform_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated claim lines as expense fact rows."""
-    from ledgerlake.plans import warehouse
-
     return warehouse.conform_expenses(_consolidation(spark, tables_dir))
 
 
 def conform_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry export as operator dimension rows."""
-    from ledgerlake.plans import warehouse
-
     ops = warehouse.conform_operators(_t(spark, tables_dir).registry_rows)
     if ops is None:
         raise ValueError("the registry export has no key or name column")
@@ -344,38 +325,27 @@ def conform_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidated claim lines with registry name and state."""
-    from ledgerlake.plans import report
-
     t = _t(spark, tables_dir)
     return report.enrich_expenses(_consolidation(spark, tables_dir).ledger, t.registry_rows)
 
 
 def aggregate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranked per-operator report of positive claim expenses."""
-    from ledgerlake.plans import report
-
-    from ledgerlake.session import fresh_dir
-    from ledgerlake.sources.delimited import write_report
-
     t = _t(spark, tables_dir)
     ranked = report.aggregate_report(_consolidation(spark, tables_dir).ledger, t.registry_rows).persist()
-    write_report(ranked, fresh_dir(spark, "report"))
+    delimited.write_report(ranked, fresh_dir(spark, "report"))
     return ranked
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each ingest and load stage."""
-    from ledgerlake.plans import warehouse
-
     t = _t(spark, tables_dir)
     return warehouse.stage_counts(_consolidation(spark, tables_dir), t.registry_rows)
 
 
 def union_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claim lines of all layouts stacked by column name."""
-    from ledgerlake.plans.consolidate import union_ledgers as run
-
-    return run(_consolidation(spark, tables_dir))
+    return consolidation_plan.union_ledgers(_consolidation(spark, tables_dir))
 
 
 # Registry, sketches, forecasts and restatements --------------------------------------------
@@ -383,21 +353,15 @@ def union_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, blank and malformed values per registry column."""
-    from ledgerlake.operators import registry
-
     return registry.registry_quality_report(_t(spark, tables_dir).registry_rows)
 
 
 def merge_operator_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert classification of every operator id of the export and the dimension."""
-    from ledgerlake.operators import registry
-    from ledgerlake.plans import warehouse
-
     t = _t(spark, tables_dir)
     conformed = warehouse.conform_operators(t.registry_rows)
     if conformed is None:
         raise ValueError("the registry export has no key or name column")
-    from ledgerlake.session import fresh_dir
 
     merge = registry.merge_operator_registry(conformed, t.plan_operators).persist()
     out = fresh_dir(spark, "operator-merge")
@@ -407,46 +371,32 @@ def merge_operator_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def operator_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration numbers grouped into companies by shared tax numbers."""
-    from ledgerlake.operators import registry
-
     return registry.operator_identity_groups(_t(spark, tables_dir).registry_rows)
 
 
 def approx_distinct_operators_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct operators per year and quarter."""
-    from ledgerlake.operators import sketches
-
     return sketches.approx_distinct_operators_by_period(_t(spark, tables_dir).claim_expenses)
 
 
 def approx_amount_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate amount quantiles per state of registered operators."""
-    from ledgerlake.operators import sketches
-
     t = _t(spark, tables_dir)
     return sketches.approx_amount_quantiles_by_state(t.claim_expenses, t.plan_operators)
 
 
 def approx_top_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operators holding the most expense rows."""
-    from ledgerlake.operators import sketches
-
     return sketches.approx_top_operators(_t(spark, tables_dir).claim_expenses)
 
 
 def forecast_operator_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-quarter expense forecast per operator."""
-    from ledgerlake.operators import forecast
-
     return forecast.forecast_operator_expense(_t(spark, tables_dir).claim_expenses)
 
 
 def upsert_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current claim total per operator and quarter after restatements."""
-    from ledgerlake.plans import restatements
-
-    from ledgerlake.session import fresh_dir
-
     t = _t(spark, tables_dir)
     updates = restatements.restatement_totals(t.statement_archives, t.statement_files, t.ledger_lines)
     current = restatements.upsert_current_table(spark, fresh_dir(spark, "current-totals"), updates)
@@ -455,17 +405,13 @@ def upsert_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expense rows with a strictly positive amount."""
-    from ledgerlake.operators.analytics import filter_positive as run
-
-    return run(_t(spark, tables_dir).claim_expenses)
+    return analytics.filter_positive(_t(spark, tables_dir).claim_expenses)
 
 
 def format_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expense amounts rendered as Brazilian currency text."""
-    from ledgerlake.functions.amounts import format_br_amount
-
     e = _t(spark, tables_dir).claim_expenses
-    return e.select("amount", format_br_amount("amount").alias("amount_text"))
+    return e.select("amount", amounts.format_br_amount("amount").alias("amount_text"))
 
 
 # Publishing, loading and the whole refresh -------------------------------------------------
@@ -473,9 +419,6 @@ def format_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the loaded dimension and fact as replaceable tables; rows per partition."""
-    from ledgerlake.plans import warehouse
-    from ledgerlake.session import fresh_dir
-
     t = _t(spark, tables_dir)
     written = warehouse.publish_tables(spark, t.plan_operators, t.claim_expenses, fresh_dir(spark, "warehouse"))
     return warehouse.partition_counts(spark, written)
@@ -483,9 +426,6 @@ def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the consolidated ledger and the registry into the star schema; the published facts."""
-    from ledgerlake.plans import warehouse
-    from ledgerlake.session import fresh_dir
-
     t = _t(spark, tables_dir)
     loaded = warehouse.load_warehouse(spark, _consolidation(spark, tables_dir), t.registry_rows, fresh_dir(spark, "warehouse"))
     return loaded["expenses"]
@@ -493,11 +433,8 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate, report and load in order, resumable; the stage counts."""
-    from ledgerlake.plans.refresh import refresh_all as run
-    from ledgerlake.session import fresh_dir
-
     t = _t(spark, tables_dir)
-    return run(spark, t.statement_archives, t.statement_files, t.ledger_lines, t.registry_rows, fresh_dir(spark, "refresh"))
+    return refresh.refresh_all(spark, t.statement_archives, t.statement_files, t.ledger_lines, t.registry_rows, fresh_dir(spark, "refresh"))
 
 
 # Consolidation audits --------------------------------------------------------------------
@@ -510,10 +447,8 @@ def skipped_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlong_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped per ledger file for having more fields than the header."""
-    from ledgerlake.sources.statements import dropped_line_counts
-
     t = _t(spark, tables_dir)
-    return dropped_line_counts(t.statement_files, t.ledger_lines)
+    return statements.dropped_line_counts(t.statement_files, t.ledger_lines)
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
