@@ -1,7 +1,8 @@
 """Line-level jobs over statement files: headers, roles, claims, numbers, copies and arrival.
 
 Every job here is a projection or filter of lines joined to a per-file table (no shuffle of
-lines), except the copy report and the per-period arrival summary, which aggregate.
+lines while that table is broadcast), except the copy report, the per-period summaries and the
+per-account totals, which aggregate.
 """
 
 from __future__ import annotations

@@ -4,9 +4,9 @@ A statement file is a CSV member of a quarterly archive, or a loose file already
 ``statement_files`` holds one row per file with its header split at ``;`` (NULL when the file
 is not a readable CSV); ``ledger_lines`` holds one row per data line with its fields. The file
 table is small next to the lines, so per-file work (normalising the header, binding columns to
-roles) is done once per file and joined to the lines. Spark broadcasts the file side while its
-size estimate is under the broadcast threshold and otherwise shuffles both sides on
-``file_id``, with adaptive execution splitting a file that holds a large share of the lines.
+roles) is done once per file and joined to the lines. The file side is broadcast when a bounded
+count shows at most ``MAX_BROADCAST_FILES`` files; otherwise both sides shuffle on ``file_id``,
+with adaptive execution splitting a file that holds a large share of the lines.
 """
 
 from __future__ import annotations
