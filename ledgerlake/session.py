@@ -40,20 +40,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir``; when it is unset on a local master, sets a fresh folder of
+    Reads ``spark.checkpoint.dir`` (session or context setting), else the checkpoint folder
+    already set on the context; when neither is set on a local master, sets a fresh folder of
     its own. On a cluster without the setting it refuses, since a machine-local folder would
     not be visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        # a core setting may be fixed once the context runs; the context's checkpoint folder,
+        # set next, is then what later calls find
+        pass
+    sc.setCheckpointDir(root)
     return root
 
 
