@@ -41,66 +41,74 @@ RECORD_SCHEMA = T.StructType(
 LINES_PER_BATCH = 50_000
 
 
-def _expand_objects(batches):
-    """Records of each stored object: its archive members (or the loose file) and lines."""
-    import csv
-    import io
-    import zipfile
-
-    import pandas as pd
+def object_expander(lines_per_batch: int = LINES_PER_BATCH):
+    """The ``mapInPandas`` function that turns stored objects into records.
 
+    It is built here and shipped to the workers by value, with its imports inside, so a
+    worker needs only the standard library and pandas, not this package.
+    """
     cols = [f.name for f in RECORD_SCHEMA.fields]
 
-    def decode(raw: bytes):
-        if raw.isascii():
-            return raw.decode("ascii"), "ISO-8859-1"
-        try:
-            return raw.decode("utf-8"), "UTF-8"
-        except UnicodeDecodeError:
-            return raw.decode("iso-8859-1"), "ISO-8859-1"
-
-    def member_records(obj: str, member: str, raw: bytes | None):
-        if raw is None or not member.lower().endswith(".csv") or b"\x00" in raw:
-            # not a CSV, unreadable, or binary content: listed without a header
-            yield [("member", obj, member, True, None, None, None, None)]
-            return
-        text, encoding = decode(raw)
-        rows = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
-        header = next(rows, None)
-        yield [("member", obj, member, True, encoding if header is not None else None, header, None, None)]
-        out = []
-        for i, fields in enumerate(rows, start=1):
-            out.append(("line", obj, member, None, None, None, i, fields))
-            if len(out) >= LINES_PER_BATCH:
+    def expand(batches):
+        """Records of each stored object: its archive members (or the loose file) and lines."""
+        import csv
+        import io
+        import zipfile
+
+        import pandas as pd
+
+        def decode(raw: bytes):
+            if raw.isascii():
+                return raw.decode("ascii"), "ISO-8859-1"
+            try:
+                return raw.decode("utf-8"), "UTF-8"
+            except UnicodeDecodeError:
+                return raw.decode("iso-8859-1"), "ISO-8859-1"
+
+        def member_records(obj: str, member: str, raw: bytes | None):
+            if raw is None or not member.lower().endswith(".csv") or b"\x00" in raw:
+                # not a CSV, unreadable, or binary content: listed without a header
+                yield [("member", obj, member, True, None, None, None, None)]
+                return
+            text, encoding = decode(raw)
+            rows = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
+            header = next(rows, None)
+            yield [("member", obj, member, True, encoding if header is not None else None, header, None, None)]
+            out = []
+            for i, fields in enumerate(rows, start=1):
+                out.append(("line", obj, member, None, None, None, i, fields))
+                if len(out) >= lines_per_batch:
+                    yield out
+                    out = []
+            if out:
                 yield out
-                out = []
-        if out:
-            yield out
-
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            data = bytes(content) if content is not None else b""
-            if path.lower().endswith(".zip"):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(data))
-                    names = [n for n in archive.namelist() if not n.endswith("/")]
-                except zipfile.BadZipFile:
-                    yield pd.DataFrame([("object", path, None, False, None, None, None, None)], columns=cols)
-                    continue
-                yield pd.DataFrame([("object", path, None, True, None, None, None, None)], columns=cols)
-                for name in names:
+
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                data = bytes(content) if content is not None else b""
+                if path.lower().endswith(".zip"):
                     try:
-                        raw = archive.read(name)
-                    except (zipfile.BadZipFile, OSError, RuntimeError):
-                        raw = None
-                    for part in member_records(path, name, raw):
+                        archive = zipfile.ZipFile(io.BytesIO(data))
+                        names = [n for n in archive.namelist() if not n.endswith("/")]
+                    except zipfile.BadZipFile:
+                        yield pd.DataFrame([("object", path, None, False, None, None, None, None)], columns=cols)
+                        continue
+                    yield pd.DataFrame([("object", path, None, True, None, None, None, None)], columns=cols)
+                    for name in names:
+                        try:
+                            raw = archive.read(name)
+                        except (zipfile.BadZipFile, OSError, RuntimeError):
+                            raw = None
+                        for part in member_records(path, name, raw):
+                            yield pd.DataFrame(part, columns=cols)
+                elif path.lower().endswith(".csv"):
+                    yield pd.DataFrame([("object", path, None, True, None, None, None, None)], columns=cols)
+                    for part in member_records(path, path, data):
                         yield pd.DataFrame(part, columns=cols)
-            elif path.lower().endswith(".csv"):
-                yield pd.DataFrame([("object", path, None, True, None, None, None, None)], columns=cols)
-                for part in member_records(path, path, data):
-                    yield pd.DataFrame(part, columns=cols)
-            else:
-                yield pd.DataFrame([("object", path, None, False, None, None, None, None)], columns=cols)
+                else:
+                    yield pd.DataFrame([("object", path, None, False, None, None, None, None)], columns=cols)
+
+    return expand
 
 
 def _qualified_root(objects: DataFrame, root: str) -> str:
@@ -126,7 +134,7 @@ def ingest_statement_store(spark: SparkSession, root: str, out_dir: str) -> dict
         return F.when(F.col(c).startswith(base), F.expr(f"substring({c}, {len(base) + 1})")).otherwise(F.col(c))
 
     records_path = os.path.join(out_dir, "_records")
-    objects.select("path", "content").mapInPandas(_expand_objects, RECORD_SCHEMA).write.mode("overwrite").partitionBy(
+    objects.select("path", "content").mapInPandas(object_expander(), RECORD_SCHEMA).write.mode("overwrite").partitionBy(
         "kind"
     ).parquet(records_path)
     records = spark.read.parquet(records_path)
