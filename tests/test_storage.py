@@ -124,3 +124,22 @@ def test_archives_go_through_to_the_report(spark, sf0001):
         return sorted(tuple(r) for r in aggregate_report(c.ledger, registry).collect())
 
     assert report(stored) == report(given)
+
+
+def test_mapper_loads_where_the_package_is_absent(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from ledgerlake.sources.storage import object_expander
+
+    blob = tmp_path / "mapper.pkl"
+    blob.write_bytes(cloudpickle.dumps(object_expander()))
+    code = (
+        "import pickle, sys; "
+        "sys.path = [p for p in sys.path if 'repo' not in p]; "
+        f"f = pickle.loads(open({str(blob)!r}, 'rb').read()); print(callable(f))"
+    )
+    out = subprocess.run([sys.executable, "-c", code], cwd=str(tmp_path), capture_output=True, text=True, timeout=120)
+    assert out.stdout.strip() == "True", out.stderr[-500:]
