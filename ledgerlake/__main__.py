@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
     python -m ledgerlake JOB TABLES_DIR [OUTPUT] [--master local[8]] [--show N]
+    python -m ledgerlake ingest STORAGE_ROOT TABLES_DIR [--master local[8]]
 
 Writes the job's result as Parquet to OUTPUT when given, otherwise prints its first rows.
-``python -m ledgerlake --list`` lists the jobs.
+``ingest`` expands raw ZIP and CSV statement storage into the statement tables that the jobs
+read. ``python -m ledgerlake --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import inspect
 
 from ledgerlake import jobs
 from ledgerlake.session import build_session
+from ledgerlake.sources.storage import ingest_statement_store
 
 
 def available_jobs() -> dict:
@@ -36,6 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     known = available_jobs()
+    if args.job == "ingest":
+        if not args.tables_dir or not args.output:
+            parser.error("ingest needs STORAGE_ROOT and TABLES_DIR")
+        for table, path in ingest_statement_store(build_session(args.master), args.tables_dir, args.output).items():
+            print(f"{table:20s} {path}")
+        return
     if args.list or not args.job:
         for name, fn in sorted(known.items()):
             print(f"{name:40s} {(fn.__doc__ or '').strip().splitlines()[0]}")

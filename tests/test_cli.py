@@ -25,3 +25,17 @@ def test_runs_a_job_and_writes_parquet(spark, sf0001):
 def test_unknown_job_is_an_error(sf0001):
     with pytest.raises(SystemExit):
         main(["no_such_job", sf0001])
+
+
+def test_ingest_writes_the_statement_tables(spark, sf0001, capsys):
+    from ledgerlake.session import fresh_dir
+    from tests.test_storage import _build_store
+
+    root = fresh_dir(spark, "store")
+    _build_store(sf0001, root)
+    out = fresh_dir(spark, "ingested")
+    main(["ingest", root, out])
+    printed = capsys.readouterr().out
+    for table in ("statement_archives", "statement_files", "ledger_lines"):
+        assert table in printed
+        assert spark.read.parquet(f"{out}/{table}.parquet").count() > 0
