@@ -20,11 +20,11 @@ def quarterly_totals(expenses: DataFrame) -> DataFrame:
     return g.withColumn("idx", period_index("year", "quarter"))
 
 
-def forecast_operator_expense(expenses: DataFrame, window: int | None = 8) -> DataFrame:
+def forecast_operator_expense(expenses: DataFrame, window: int | None = None) -> DataFrame:
     """Forecast each operator's claim expense for the quarter after its latest one.
 
-    A least-squares linear trend through the operator's last ``window`` quarterly totals
-    (all of them when ``window`` is None), evaluated one quarter ahead; quarters without
+    A least-squares linear trend through all of the operator's quarterly totals (or its last
+    ``window``, where that is given), evaluated one quarter ahead; quarters without
     rows are simply absent from the fit. With a single quarter the forecast is that total.
     Everything is built-in aggregation: per-quarter totals, then one aggregation per
     operator with ``regr_slope`` and ``regr_intercept`` on the quarter offset from the

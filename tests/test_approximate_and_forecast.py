@@ -91,7 +91,7 @@ def test_forecast_matches_least_squares(spark, data_root, size):
     for op, points in series.items():
         points.sort()
         last = points[-1][0]
-        fit = [(i - last, t) for i, t in points if i - last > -8]
+        fit = [(i - last, t) for i, t in points]
         r = got[op]
         assert r.quarters == len(fit)
         nxt = last + 1
