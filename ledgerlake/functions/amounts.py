@@ -40,8 +40,11 @@ def parse_decimal_comma(text: Column | str, dtype=AMOUNT_TYPE) -> Column:
 
 
 def decimal_comma_text(value: Column | str) -> Column:
-    """Export text of a number: its plain text with ``,`` as the decimal mark, no grouping."""
-    return F.translate(_col(value).cast("string"), ".", ",")
+    """Export text of a number: its plain text with ``,`` as the decimal mark, no grouping and
+    no exponent."""
+    text = _col(value).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.translate(F.when(text.contains("E") & digits.isNotNull(), digits).otherwise(text), ".", ",")
 
 
 def format_br_amount(value: Column | str) -> Column:

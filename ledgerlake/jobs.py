@@ -17,7 +17,7 @@ from ledgerlake.plans import refresh, report, restatements, warehouse
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import archives, delimited, statements
 from ledgerlake.sources import registry as registry_io
-from ledgerlake.tables import Tables
+from ledgerlake.tables import OPERATORS_SCHEMA, Tables
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -234,8 +234,11 @@ def select_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every CSV ledger line aligned to its header."""
+    """Every CSV ledger line aligned to its header; unreadable files and dropped lines per file are written under the shared folder."""
     t = _t(spark, tables_dir)
+    out = fresh_dir(spark, "ledger-scan")
+    statements.dropped_line_counts(t.statement_files, t.ledger_lines).write.parquet(f"{out}/dropped_lines")
+    statements.skipped_files(t.statement_files).write.parquet(f"{out}/unreadable_files")
     return ledger.scan_ledgers(t.statement_files, t.ledger_lines)
 
 
@@ -319,7 +322,9 @@ def conform_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry export as operator dimension rows."""
     ops = warehouse.conform_operators(_t(spark, tables_dir).registry_rows)
     if ops is None:
-        raise ValueError("the registry export has no key or name column")
+        reason = spark.createDataFrame([("the registry export has no key or name column",)], "reason string")
+        reason.write.parquet(fresh_dir(spark, "registry-not-loaded"))
+        return spark.createDataFrame([], OPERATORS_SCHEMA)
     return ops
 
 

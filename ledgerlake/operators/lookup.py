@@ -98,7 +98,7 @@ def order_history(expenses: DataFrame) -> DataFrame:
     """
     e = expenses.where(F.col("operator_id").isNotNull()).select("operator_id", *_HISTORY_COLUMNS)
     numbered = number_rows(e, history_order(), by=["operator_id"])
-    return numbered.select("operator_id", "position", *_HISTORY_COLUMNS)
+    return numbered.select("operator_id", F.col("position").cast("int"), *_HISTORY_COLUMNS)
 
 
 ORDER_HISTORY_SQL = """
@@ -120,7 +120,7 @@ def operator_history(expenses: DataFrame, operators: DataFrame, operator_id: int
     e = expenses.where(F.col("operator_id") == operator_id).select("operator_id", *_HISTORY_COLUMNS)
     numbered = number_rows(e, history_order())
     return op.join(numbered, "operator_id", "left").select(
-        "operator_id", "legal_name", "position", *_HISTORY_COLUMNS
+        "operator_id", "legal_name", F.col("position").cast("int"), *_HISTORY_COLUMNS
     )
 
 

@@ -49,7 +49,7 @@ def number_rows(
         local.join(offsets, [local[k].eqNullSafe(offsets[k]) for k in keys])
         .select(
             *[local[c] for c in df.columns],
-            (offsets["_offset"] + local["_local"]).cast("int").alias(name),
+            (offsets["_offset"] + local["_local"]).cast("bigint").alias(name),
         )
     )
 

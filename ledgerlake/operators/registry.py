@@ -128,9 +128,17 @@ def conflicting_rows(merge: DataFrame, conformed_registry: DataFrame, dimension:
     return reg.unionByName(dim)
 
 
+def known_dimension(merged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What the next merge compares an export with: the merged dimension and the dimension's own
+    rows in quarantine, so that an id in conflict stays known until someone settles it."""
+    columns = ["operator_id", *ATTRIBUTES]
+    return merged.select(*columns).unionByName(quarantined.where(F.col("side") == "dimension").select(*columns))
+
+
 def write_merge(merge: DataFrame, conformed_registry: DataFrame, dimension: DataFrame, target: str, quarantine: str) -> None:
-    """Write the merged dimension to ``target`` and the conflicting rows to ``quarantine``,
-    each replacing its previous version. Merging the same export again changes nothing."""
+    """Write the merged dimension to ``target`` and the conflicting rows to ``quarantine``, each
+    replacing its previous version. Merging the same export again into ``known_dimension`` of
+    both changes nothing."""
     merged_dimension(merge).write.mode("overwrite").parquet(target)
     conflicting_rows(merge, conformed_registry, dimension).write.mode("overwrite").parquet(quarantine)
 

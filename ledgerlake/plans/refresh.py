@@ -59,7 +59,7 @@ def read_consolidated(spark: SparkSession, path: str) -> DataFrame:
     """The consolidated ledger text as written: all columns as text, empty cells NULL, the
     amount parsed with the decimal comma."""
     raw = (
-        spark.read.options(sep=";", header="true", quote='"', escape='"', encoding="UTF-8")
+        spark.read.options(sep=";", header="true", quote='"', escape='"', encoding="UTF-8", multiLine="true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -93,9 +93,8 @@ def upsert_restatements(current: DataFrame | None, updates: DataFrame) -> DataFr
     out = []
     for c in updates.columns:
         if c == "restated":
-            out.append(
-                F.when(take_new, F.col("n_restated") | changed).otherwise(F.col("c_restated") | changed).alias(c)
-            )
+            known = [F.coalesce(F.col(x), F.lit(False)) for x in ("c_restated", "n_restated")]
+            out.append((known[0] | known[1] | changed).alias(c))
         else:
             out.append(F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"c_{c}")).alias(c))
     return j.select(*out)

@@ -6,9 +6,12 @@ figures of a load.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.keys import coerce_id, whole_number_text
 from ledgerlake.functions.text import NAME_KEYWORDS, STATE_KEYWORDS, REGISTRATION_KEYWORDS
@@ -22,6 +25,12 @@ from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA
 # of the fact is spread over evenly sized files even when one quarter holds most rows.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# How an empty quarter is written as a partition value.
+EMPTY_QUARTER = "__empty__"
+
+# One row per complete version of a published table.
+VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("path", T.StringType())])
+
 DEFAULT_YEAR = 2023
 DEFAULT_QUARTER = "1T"
 FACT_DESCRIPTION = "DESPESA ASSISTENCIAL"
@@ -176,30 +185,35 @@ def stage_counts(consolidation: Consolidation, registry: DataFrame) -> DataFrame
 
 
 def published_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    """Stage counts of a load, read from the published tables themselves."""
-    parts = []
-    if "expenses" in written:
-        exp = read_published(spark, written["expenses"], "expenses")
-        per_key = exp.groupBy("operator_id").agg(F.count(F.lit(1)).alias("_n"))
-        agg = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"), F.count(F.lit(1)).alias("keys"))
-        parts.append(
-            agg.select(
-                F.explode(
-                    F.array(
-                        F.struct(F.lit("consolidated").alias("stage"), F.col("lines").alias("rows")),
-                        F.struct(F.lit("distinct_keys").alias("stage"), F.col("keys").alias("rows")),
-                        F.struct(F.lit("expenses_loaded").alias("stage"), F.col("lines").alias("rows")),
-                    )
-                ).alias("s")
-            ).select("s.*")
-        )
-    if "operators" in written:
-        ops = read_published(spark, written["operators"], "operators")
-        parts.append(ops.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("operators_loaded").alias("stage"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Stage counts of a load, read from the published tables themselves; 0 for a table that was not written."""
+
+    def published(name: str, schema: T.StructType) -> DataFrame:
+        return read_published(spark, written[name], name) if name in written else spark.createDataFrame([], schema)
+
+    per_key = published("expenses", EXPENSES_SCHEMA).groupBy("operator_id").agg(F.count(F.lit(1)).alias("_n"))
+    loaded = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("lines"), F.count(F.lit(1)).alias("keys"))
+    stages = {"consolidated": "lines", "distinct_keys": "keys", "expenses_loaded": "lines"}
+    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(c).alias("rows")) for s, c in stages.items()]))
+    operators = published("operators", OPERATORS_SCHEMA).agg(F.count(F.lit(1)).alias("rows"))
+    return loaded.select(pairs.alias("s")).select("s.*").unionByName(operators.select(F.lit("operators_loaded").alias("stage"), "rows"))
+
+
+class PublishError(RuntimeError):
+    """Some tables could not be published. ``written`` has the paths of those that were."""
+
+    def __init__(self, errors: dict[str, Exception], written: dict[str, str]):
+        super().__init__("; ".join(f"{name}: {error}" for name, error in errors.items()))
+        self.errors, self.written = errors, written
+
+
+def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[int, str | None]:
+    """Number and path of the newest complete version of a published table; ``(0, None)`` before the first."""
+    try:
+        log = spark.read.schema(VERSIONS_SCHEMA).parquet(os.path.join(warehouse, "_versions", table))
+    except AnalysisException:
+        return 0, None
+    newest = log.orderBy(F.desc("version")).first()
+    return (newest.version, newest.path) if newest else (0, None)
 
 
 def publish_tables(
@@ -209,46 +223,52 @@ def publish_tables(
     replacing its previous version in full, the fact partitioned by year and quarter, and
     register both as temporary views ``operators`` and ``expenses``.
 
+    Every version is a folder of its own, and readers find it through ``current_version``, which
+    learns of it only when it is complete: a failed write leaves the version before it in place.
+
     The fact is rebalanced on its partition columns before the write: adaptive execution
     coalesces small partitions and splits large ones, so every (year, quarter) folder gets a
     few well-sized files instead of one file per task and partition.
 
-    One table failing does not stop the other; the paths of the tables written are returned.
+    Both tables are tried; if one fails, ``PublishError`` says so after the other is published.
+    The paths of the tables written are returned.
     """
     written: dict[str, str] = {}
     errors: dict[str, Exception] = {}
-    if operators is not None:
-        path = os.path.join(warehouse, "operators")
+    for name, table in (("operators", operators), ("expenses", expenses)):
+        if table is None:
+            continue
         try:
-            operators.select(*OPERATORS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-            written["operators"] = path
-        except Exception as exc:  # the other table is still published
-            errors["operators"] = exc
-    if expenses is not None:
-        path = os.path.join(warehouse, "expenses")
-        try:
-            (
-                expenses.select(*EXPENSES_SCHEMA.fieldNames())
-                .hint("rebalance", "year", "quarter")
-                .write.mode("overwrite")
-                .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                .partitionBy("year", "quarter")
-                .parquet(path)
+            version = current_version(spark, warehouse, name)[0] + 1
+            path = os.path.join(warehouse, name, f"version-{version}-{uuid.uuid4().hex[:12]}")
+            if name == "operators":
+                table.select(*OPERATORS_SCHEMA.fieldNames()).write.parquet(path)
+            else:
+                # a folder name cannot be empty, and NULL has one of its own
+                quarter = F.when(F.col("quarter") == "", EMPTY_QUARTER).otherwise(F.col("quarter"))
+                rows = table.select(*EXPENSES_SCHEMA.fieldNames()).withColumn("quarter", quarter)
+                rows = rows.hint("rebalance", "year", "quarter").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+                rows.partitionBy("year", "quarter").parquet(path)
+            spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+                os.path.join(warehouse, "_versions", name)
             )
-            written["expenses"] = path
-        except Exception as exc:
-            errors["expenses"] = exc
+            written[name] = path
+        except Exception as exc:  # the other table is still published
+            errors[name] = exc
     for name, path in written.items():
         read_published(spark, path, name).createOrReplaceTempView(name)
-    if errors and not written:
-        raise next(iter(errors.values()))
+    if errors:
+        raise PublishError(errors, written)
     return written
 
 
 def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A published table read back with its declared schema (partition columns typed)."""
     schema = OPERATORS_SCHEMA if table == "operators" else EXPENSES_SCHEMA
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if table == "expenses":
+        rows = rows.withColumn("quarter", F.when(F.col("quarter") == EMPTY_QUARTER, "").otherwise(F.col("quarter")))
+    return rows
 
 
 def partition_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -284,13 +304,20 @@ def load_warehouse(
     """Load the consolidated ledger and the registry into the star schema under
     ``warehouse``: publish both tables, record the stage counts next to them and run the
     top-operators smoke check on what was loaded. Rerunning replaces everything, so it gives
-    the same tables.
+    the same tables. If a table cannot be written, the counts still are, and ``PublishError``
+    follows.
     """
     ops = conform_operators(registry)
     facts = conform_expenses(consolidation)
-    written = publish_tables(spark, ops, facts, warehouse)
+    failed = None
+    try:
+        written = publish_tables(spark, ops, facts, warehouse)
+    except PublishError as error:
+        written, failed = error.written, error
     counts = published_counts(spark, written)
     counts.write.mode("overwrite").parquet(os.path.join(warehouse, "stage_counts"))
+    if failed is not None:
+        raise failed
     out = {"stage_counts": spark.read.parquet(os.path.join(warehouse, "stage_counts"))}
     if "expenses" in written:
         out["expenses"] = read_published(spark, written["expenses"], "expenses")

@@ -25,6 +25,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A text may hold line breaks, so a part file is read as a whole: none gets more rows than this.
+MAX_RECORDS_PER_FILE = 1_000_000
+
 # Report export header, in column order.
 REPORT_HEADER = ["Razao_Social", "UF", "Total_Despesas", "Media_Trimestral", "Desvio_Padrao"]
 
@@ -49,7 +52,7 @@ def write_decimal_comma(df: DataFrame, path: str, encoding: str = "UTF-8") -> No
             cols.append(decimal_comma_text(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))
-    df.select(*cols).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("encoding", encoding).csv(path)
+    df.select(*cols).write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=MAX_RECORDS_PER_FILE).option("encoding", encoding).csv(path)
 
 
 def scan_decimal_comma(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +61,7 @@ def scan_decimal_comma(spark: SparkSession, path: str) -> DataFrame:
     not a number gives NULL)."""
     raw = (
         spark.read.schema(LEDGER_TEXT_SCHEMA)
-        .options(sep=";", header="true", quote='"', escape='"', encoding="UTF-8", mode="PERMISSIVE")
+        .options(sep=";", header="true", quote='"', escape='"', encoding="UTF-8", mode="PERMISSIVE", multiLine="true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

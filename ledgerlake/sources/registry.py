@@ -15,6 +15,7 @@ from ledgerlake.tables import REGISTRY_COLUMNS
 
 REGISTRY_ENCODING = "ISO-8859-1"
 _OVERFLOW = "_surplus_field"
+_LINE = "_line"
 
 
 def _reader(spark: SparkSession, sep: str, multiline: bool):
@@ -46,9 +47,12 @@ def scan_registry(spark: SparkSession, path: str, strict: bool = False, multilin
     """
     sep = registry_separator(spark, path)
     names = _reader(spark, sep, False).csv(path).columns
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(_OVERFLOW, T.StringType())])
-    raw = _reader(spark, sep, multiline).schema(schema).option("mode", "PERMISSIVE").csv(path)
-    over = F.col(_OVERFLOW).isNotNull()
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, _OVERFLOW, _LINE]])
+    raw = _reader(spark, sep, multiline).schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=_LINE).csv(path)
+    # an empty surplus field reads as NULL, but only a line that fills the surplus column has no
+    # deviating text; further empty fields show as separators
+    separators = ~F.col(_LINE).contains('"') & (F.size(F.split(_LINE, sep)) > len(names))
+    over = F.col(_OVERFLOW).isNotNull() | F.col(_LINE).isNull() | separators
     if strict:
         keep = F.when(over, F.raise_error(F.lit(f"registry line with too many fields in {path}"))).otherwise(F.lit(True))
         raw = raw.where(keep.cast("boolean"))

@@ -54,6 +54,7 @@ def object_expander(lines_per_batch: int = LINES_PER_BATCH):
         import csv
         import io
         import zipfile
+        import zlib
 
         import pandas as pd
 
@@ -71,6 +72,7 @@ def object_expander(lines_per_batch: int = LINES_PER_BATCH):
                 yield [("member", obj, member, True, None, None, None, None)]
                 return
             text, encoding = decode(raw)
+            csv.field_size_limit(max(len(text) + 1, csv.field_size_limit()))
             rows = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"')
             header = next(rows, None)
             yield [("member", obj, member, True, encoding if header is not None else None, header, None, None)]
@@ -97,7 +99,7 @@ def object_expander(lines_per_batch: int = LINES_PER_BATCH):
                     for name in names:
                         try:
                             raw = archive.read(name)
-                        except (zipfile.BadZipFile, OSError, RuntimeError):
+                        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
                             raw = None
                         for part in member_records(path, name, raw):
                             yield pd.DataFrame(part, columns=cols)
