@@ -41,7 +41,9 @@ _INSIDE = re.compile(r"[#$%&*_'`~^+=<>@{}\\-]+")
 _BREAKS = re.compile(r"[\s.,;:!?\"()\[\]|/]+")
 
 #: Most labelled documents of each label that training reads, and most landmarks.
-TRAINING_DOCUMENTS, LANDMARKS = 3000, 240
+TRAINING_DOCUMENTS, LANDMARKS = 2000, 240
+#: Words compared with landmarks or scored at once; bounds memory only.
+WORDS_AT_ONCE = 8000
 
 
 def words_of(text: str) -> list[str]:
@@ -59,8 +61,15 @@ def _norms(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1e-9))
 
 
-def responses(words: list[str], table: np.ndarray) -> np.ndarray:
-    """For every word the weighted sum over its subsequences of their rows in ``table``, normalised."""
+def responses(words: list[str], table: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """For every word the weighted sum over its subsequences of their entries in ``table``, normalised.
+
+    ``rows`` gives the row of ``table`` for each possible subsequence; without it the table has them all.
+    """
+    most = WORDS_AT_ONCE if table.ndim == 1 else WORDS_AT_ONCE // 8
+    if len(words) > most:
+        parts = (words[i : i + most] for i in range(0, len(words), most))
+        return np.concatenate([responses(part, table, rows) for part in parts])
     points = np.frombuffer((" " + " ".join(words) + " ").encode("utf-32-le", "surrogatepass"), "<u4")
     codes = np.where(points < len(_CODES), _CODES[np.minimum(points, len(_CODES) - 1)], 0)
     edges = np.flatnonzero(points == 32)
@@ -69,24 +78,29 @@ def responses(words: list[str], table: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(points), *table.shape[1:]), np.float32)
     for j, k in GAPS:
         key = (codes[:-k] * KINDS + codes[j : j - k or None]) * KINDS + codes[k:]
-        inside = passed[k - 1 : -1] == passed[:-k]  # no edge between the first letter and the last
-        rows = np.flatnonzero(inside)
-        sums[rows] += np.float32(DECAY ** (k + 1)) * table[key[rows]]
+        inside = np.flatnonzero(passed[k - 1 : -1] == passed[:-k])  # no edge between the first letter and the last
+        key = key[inside] if rows is None else rows[key[inside]]
+        sums[inside] += np.float32(DECAY ** (k + 1)) * table[key]
     lengths = np.diff(edges) - 1
     totals = np.add.reduceat(sums, edges[:-1], axis=0)
-    return totals / _norms(lengths).reshape(-1, *[1] * (table.ndim - 1))
+    return totals / _norms(lengths).astype(np.float32).reshape(-1, *[1] * (table.ndim - 1))
 
 
-def _columns(words: list[str]) -> np.ndarray:
-    """A table with a column per word: its normalised subsequences."""
-    table = np.zeros((KINDS**3, len(words)), np.float32)
+def _columns(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A table with a column per word, its normalised subsequences, and the table's row per subsequence."""
+    weights: dict[int, dict[int, float]] = {}
     for column, word in enumerate(words):
         codes = [EDGE, *(int(_CODES[ord(c)]) if ord(c) < len(_CODES) else 0 for c in word), EDGE]
         for j, k in GAPS:
             for i in range(len(codes) - k):
-                table[(codes[i] * KINDS + codes[i + j]) * KINDS + codes[i + k], column] += DECAY ** (k + 1)
-    table[0] = 0
-    return table / _norms(np.array([len(w) for w in words]))
+                of_word = weights.setdefault((codes[i] * KINDS + codes[i + j]) * KINDS + codes[i + k], {})
+                of_word[column] = of_word.get(column, 0.0) + DECAY ** (k + 1)
+    weights.pop(0, None)
+    table, rows = np.zeros((len(weights) + 1, len(words)), np.float32), np.zeros(KINDS**3, np.int32)
+    for row, (key, of_word) in enumerate(weights.items(), start=1):
+        rows[key] = row
+        table[row, list(of_word)] = list(of_word.values())
+    return table / _norms(np.array([len(w) for w in words])).astype(np.float32), rows
 
 
 def telling_words(texts: list[str], toxic: list[bool]) -> list[str]:
@@ -170,23 +184,24 @@ def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
     clean = sorted(set().union(*(words_of(t) for t, x in fitted if not x)) - {""})
     if not telling or not clean:
         return ToxicityModel()
-    sample = [clean[i] for i in random.choice(len(clean), min(len(clean), 20_000), replace=False)]
+    sample = [clean[i] for i in random.choice(len(clean), min(len(clean), 12_000), replace=False)]
     # insults with one more letter somewhere inside are insults too
     inserted = [w[:i] + LETTERS[random.integers(36)] + w[i:] for w in telling if len(w) > 4 for i in random.integers(1, len(w), 2)]
     insults = telling + [w for w in inserted if w not in set(clean)]
-    alike = responses(clean, _columns(telling[: LANDMARKS // 2]).sum(axis=1))
+    table, rows = _columns(telling[: LANDMARKS // 2])
+    alike = responses(clean, table.sum(axis=1), rows)
     negatives = [clean[i] for i in np.argsort(-alike, kind="stable")[:2000]]
     landmarks = telling[: LANDMARKS // 2] + negatives[: LANDMARKS // 4] + sample[: LANDMARKS // 4]
-    columns = _columns(landmarks)
-    values, vectors = np.linalg.eigh(responses(landmarks, columns).astype(float))
+    table, rows = _columns(landmarks)
+    values, vectors = np.linalg.eigh(responses(landmarks, table, rows).astype(float))
     kept = values > 1e-4 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
     examples = insults + negatives + sample
     model = ToxicityModel()
     for _ in range(3):
-        features = responses(examples, columns) @ root
+        features = responses(examples, table, rows) @ root
         weights = _machine(features, np.arange(len(examples)) < len(insults))
-        model.table, model.bias = (columns @ (root @ weights[:-1])).astype(np.float32), float(weights[-1])
+        model.table, model.bias = (table @ (root @ weights[:-1])).astype(np.float32)[rows], float(weights[-1])
         wrong = np.argsort(-responses(clean, model.table), kind="stable")[:1000]  # the clean words it gets most wrong
         examples = examples + [clean[i] for i in wrong]
     decisions = np.concatenate([np.zeros(0), *(model.decisions([t]) for t, a in zip(texts, apart) if a)])
@@ -222,7 +237,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     def rows(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
         scores = shared.value.scores(texts)
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"]
+            [batch.column(0), pa.array(scores.astype(float)), pa.array((scores >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"]
         )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
