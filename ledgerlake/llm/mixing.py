@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.llm.storage import stored
+from ledgerlake.operators.common import broadcast_if_small
 
 #: A leaf's seeded order has 2^12 slices. Only documents of one slice per leaf are ranked one by one.
 SLICE_BITS = 12
@@ -87,9 +88,9 @@ def mix_sources(
     table gives an empty result. Column names of ``docs`` do not matter beyond those that the
     expressions use and ``doc_id``.
 
-    Texts are never moved: budgets and the last place taken are found on sizes and hashes, and one
-    row per leaf meets the documents in the end. A leaf's order is cut into slices by its
-    leading bits, so no leaf is ever ranked in one task.
+    Budgets and the last place taken are found on sizes and hashes, and one row per leaf meets the
+    documents in the end, broadcast unless there are too many leaves, so texts stay where they are.
+    A leaf's order is cut into slices by its leading bits, so no leaf is ever ranked in one task.
     """
     names = list(levels)
     leaf = F.struct(*[F.coalesce(F.expr(e).cast("string"), F.lit("(none)")).alias(n) for n, e in levels.items()])
@@ -117,7 +118,7 @@ def mix_sources(
     ends = ranked.where("begins < rest").groupBy(*names).agg(F.max("place").alias("last_place"))
     taken = plan.join(ends, names, "left").select(F.struct(*names).alias("mix_leaf"), F.struct("whole", "last_place").alias("mix_plan"))
 
-    own = docs.withColumn("mix_leaf", leaf).join(taken, "mix_leaf")
+    own = docs.withColumn("mix_leaf", leaf).join(broadcast_if_small(stored(taken, "leaf_ends")), "mix_leaf")
     within = F.coalesce(place(F.col("mix_plan.whole")) <= F.col("mix_plan.last_place"), F.lit(False))
     copies = F.array_repeat(F.lit(0), F.col("mix_plan.whole") + within.cast("int"))  # empty: not taken
     return own.select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode(copies).alias(epoch, "mix_copy")).drop("mix_copy")
