@@ -24,9 +24,10 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm.batches import map_batches, text_slices
 from ledgerlake.llm.id_lists import IdLists
+from ledgerlake.operators.common import broadcast_if_small
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 700_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -102,8 +103,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` end to end, each text closed by ``end_id``, and the ids per text."""
-        if len(self.words.codes) > REMEMBERED:
+        if len(self.plain.codes) > REMEMBERED:
             self.clear()
+        elif len(self.words.codes) > REMEMBERED:
+            self.words = IdLists()  # cheap to learn again from the plain words
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(self.words.codes)
         if new:
@@ -154,7 +157,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))  # one row per shard
     earlier = F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     offsets = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("offset"))
-    placed = blocks.join(offsets, "shard").select(F.col("offset") + F.col("before"), "width", "doc_ids", "lengths", "packed")
+    placed = blocks.join(broadcast_if_small(offsets), "shard").select(F.col("offset") + F.col("before"), "width", "doc_ids", "lengths", "packed")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
