@@ -54,3 +54,9 @@ def quarter_end(year: Column | str, quarter: Column | str) -> Column:
 def period_index(year: Column | str, quarter: Column | str) -> Column:
     """Consecutive integer per calendar quarter, so that the previous quarter is index - 1."""
     return _col(year) * 4 + quarter_number(quarter) - 1
+
+
+def period_label(index: Column | str, year: str = "year", quarter: str = "quarter") -> tuple[Column, Column]:
+    """Year and quarter label, under the given names, of a ``period_index``."""
+    i = _col(index)
+    return F.floor(i / 4).cast("int").alias(year), F.concat(F.pmod(i, F.lit(4)) + 1, F.lit("T")).alias(quarter)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions import amounts
-from ledgerlake.operators import analytics, forecast, ledger, lookup, registry, sketches
+from ledgerlake.operators import analytics, coverage, forecast, ledger, lookup, registry, sketches
 from ledgerlake.plans import consolidate as consolidation_plan
-from ledgerlake.plans import refresh, report, restatements, warehouse
+from ledgerlake.plans import balances, development, refresh, report, restatements, warehouse
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import archives, delimited, statements
 from ledgerlake.sources import registry as registry_io
@@ -408,6 +408,30 @@ def upsert_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.drop("landed_at")
 
 
+def restated_lines_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim lines booked in the quarter they are dated in, and the later file that replaces each."""
+    t = _t(spark, tables_dir)
+    return development.book_restated_lines(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def claims_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each quarter's claim total changed as statements arrived."""
+    t = _t(spark, tables_dir)
+    return development.claims_development(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def balance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's movement in a quarter, and whether it opened where the last one closed."""
+    t = _t(spark, tables_dir)
+    return balances.balance_rollforward(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def missing_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of quarters in which a registered operator filed no expenses."""
+    t = _t(spark, tables_dir)
+    return coverage.missing_quarters(t.claim_expenses, t.plan_operators)
+
+
 def filter_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expense rows with a strictly positive amount."""
     return analytics.filter_positive(_t(spark, tables_dir).claim_expenses)
@@ -436,6 +460,25 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded["expenses"]
 
 
+def load_dated_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the star schema with the period each statement file declares; the published facts."""
+    t = _t(spark, tables_dir)
+    periods = archives.derive_period_from_file(t.statement_archives, t.statement_files)
+    target = fresh_dir(spark, "warehouse")
+    return warehouse.load_warehouse(spark, _consolidation(spark, tables_dir), t.registry_rows, target, periods)["expenses"]
+
+
+def reload_quarter(spark: SparkSession, tables_dir: str, year: int = 2023, quarter: str = "3T") -> DataFrame:
+    """Publish the loaded facts, then reload one quarter of them from stored statements; all facts."""
+    t = _t(spark, tables_dir)
+    target = fresh_dir(spark, "warehouse")
+    warehouse.publish_tables(spark, None, t.claim_expenses, target)
+    periods = archives.derive_period_from_file(t.statement_archives, t.statement_files)
+    stored = warehouse.dated_expenses(_consolidation(spark, tables_dir), periods)
+    warehouse.reload_quarter(spark, stored, target, year, quarter)
+    return warehouse.current_expenses(spark, target)
+
+
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate, report and load in order, resumable; the stage counts."""
     t = _t(spark, tables_dir)

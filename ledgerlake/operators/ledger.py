@@ -221,6 +221,13 @@ def _quarter_of(date: F.Column) -> F.Column:
     return F.concat(F.quarter(date).cast("string"), F.lit("T"))
 
 
+def written_date(text: F.Column) -> F.Column:
+    """A real date written as ``2023-01-01`` or ``01/01/2023``, else NULL."""
+    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    br = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
+    return F.coalesce(iso, br)
+
+
 def line_periods(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each ledger line's period read from its ``DATA`` field (``2023-01-01`` or
     ``01/01/2023``), next to the period its file's name declares.
@@ -239,9 +246,7 @@ def line_periods(archives: DataFrame, files: DataFrame, lines: DataFrame) -> Dat
     lf = lf.where(F.col("_date_pos") > 0).join(periods, "file_id", "left")
     j = file_lines(lf, lines, ["_date_pos", "reg_pos", "amount_pos", "file_year", "file_quarter"])
     text = field_at("_date_pos")
-    iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-    br = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
-    date = F.coalesce(iso, br)
+    date = written_date(text)
     dy, dq = F.year(date), _quarter_of(date)
     gap = period_index(F.col("file_year"), F.col("file_quarter")) - period_index(dy, dq)
     relation = (

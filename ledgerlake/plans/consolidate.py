@@ -74,20 +74,27 @@ def selected_files(
 ) -> tuple[DataFrame, DataFrame]:
     """The consolidation file set and the period choice it came from.
 
-    Loose files and members of chosen archives that are CSV ledgers with a description
-    column, each with its archive path and its sort key (archive path + '/' + member path,
-    or the member path of a loose file).
+    The ledgers of ``chosen_ledgers`` with a description column, each with its archive path
+    and its sort key (archive path + '/' + member path, or the member path of a loose file).
     """
-    periods = select_period_archives(archives, years, quarters)
-    chosen = periods.where(F.col("status") == "chosen").select("archive_id", F.col("path").alias("archive_path"))
-    lf = ledger_files(files).join(chosen, "archive_id", "left")
-    sel = lf.where(
-        (F.col("archive_id").isNull() | F.col("archive_path").isNotNull()) & F.col("desc_pos").isNotNull()
-    )
+    ledgers, periods = chosen_ledgers(archives, files, years, quarters)
     sort_key = F.when(F.col("archive_path").isNull(), F.col("member_path")).otherwise(
         F.concat(F.col("archive_path"), F.lit("/"), F.col("member_path"))
     )
-    return sel.withColumn("sort_key", sort_key), periods
+    return ledgers.where(F.col("desc_pos").isNotNull()).withColumn("sort_key", sort_key), periods
+
+
+def chosen_ledgers(
+    archives: DataFrame,
+    files: DataFrame,
+    years: Iterable[int] = DEFAULT_YEARS,
+    quarters: Iterable[int] = DEFAULT_QUARTERS,
+) -> tuple[DataFrame, DataFrame]:
+    """Loose CSV ledgers and those of the archive chosen per period, and the period choice."""
+    periods = select_period_archives(archives, years, quarters)
+    chosen = periods.where(F.col("status") == "chosen").select("archive_id", F.col("path").alias("archive_path"))
+    lf = ledger_files(files).join(chosen, "archive_id", "left")
+    return lf.where(F.col("archive_id").isNull() | F.col("archive_path").isNotNull()), periods
 
 
 def union_columns(files: DataFrame) -> tuple[list[str], int]:

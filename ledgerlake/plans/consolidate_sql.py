@@ -477,3 +477,18 @@ WHERE lf.acct_pos IS NOT NULL AND lf.desc_pos IS NOT NULL AND len(l.fields) <= l
   AND {sql_is_claim('l.fields[lf.desc_pos]')}
 GROUP BY ALL
 """
+
+LOAD_DATED_WAREHOUSE_SQL = f"""
+WITH p AS ({DERIVE_PERIOD_FROM_FILE_SQL})
+SELECT {sql_coerce_id('c.registration')} AS operator_id, p.year, p.quarter, c.amount,
+       'DESPESA ASSISTENCIAL' AS description, c.source_file
+FROM ({CONSOLIDATE_SQL}) c LEFT JOIN p ON p.file_id = c.file_id
+"""
+
+RELOAD_QUARTER_SQL = f"""
+WITH n AS (SELECT * FROM ({LOAD_DATED_WAREHOUSE_SQL}) WHERE year = 2023 AND quarter = '3T')
+SELECT * FROM n
+UNION ALL
+SELECT operator_id, year, quarter, amount, description, source_file FROM claim_expenses
+WHERE NOT coalesce(year = 2023 AND quarter = '3T', false) OR (SELECT COUNT(*) FROM n) = 0
+"""

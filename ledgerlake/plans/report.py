@@ -117,6 +117,35 @@ def aggregate_report(claims: DataFrame, registry: DataFrame | None) -> DataFrame
     All orphans share one group, and different operators sharing a name and state merge.
     The groups are bounded by registry names, so one ordered window ranks them.
     """
-    stats = report_stats(enrich(claims, registry))
+    return ranked_report(enrich(claims, registry))
+
+
+def ranked_report(enriched: DataFrame) -> DataFrame:
+    """The report of already enriched claim lines."""
+    stats = report_stats(enriched)
     ranked = rank_bounded(stats, [F.col("total").desc_nulls_last(), F.col("legal_name").asc(), F.col("state").asc()])
     return ranked.select("rank", "legal_name", "state", "total", "mean", "stddev")
+
+
+def tax_number(text: F.Column) -> F.Column:
+    """The 14 digits of a company's tax number, however it is punctuated; NULL for any other count."""
+    digits = F.regexp_replace(text, "[^0-9]", "")
+    return F.when(F.length(digits) == 14, digits)
+
+
+def report_by_tax_id(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """The ranked report of a ledger that names operators by tax number, in a column ``CNPJ``.
+
+    Positive claim lines meet every registry row of their tax number; lines without a usable
+    one, or unknown to the registry, take the unknown labels.
+    """
+    names = registry.select(
+        tax_number(F.col("cnpj")).alias("_tax"), F.col("razao_social").alias("_name"), F.col("uf").alias("_state")
+    )
+    lines = claims.where(F.col("amount") > 0).select("amount", tax_number(F.col("CNPJ")).alias("_tax"))
+    enriched = lines.join(names.where(F.col("_tax").isNotNull()), "_tax", "left").select(
+        F.coalesce("_name", F.lit(UNKNOWN_NAME)).alias("legal_name"),
+        F.coalesce("_state", F.lit(UNKNOWN_STATE)).alias("state"),
+        "amount",
+    )
+    return ranked_report(enriched)

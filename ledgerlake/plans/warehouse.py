@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,7 @@ from ledgerlake.operators.analytics import UNKNOWN_STATE, top_operators
 from ledgerlake.operators.numbering import number_rows
 from ledgerlake.plans.consolidate import Consolidation, first_with
 from ledgerlake.plans.report import bind_columns
+from ledgerlake.sources.statements import per_file_side
 from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA
 
 # Rows per published fact file at most; with the rebalance before the write, each partition
@@ -28,8 +30,16 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # How an empty quarter is written as a partition value.
 EMPTY_QUARTER = "__empty__"
 
-# One row per complete version of a published table.
-VERSIONS_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("path", T.StringType())])
+# One row per complete version of a published table. A version that names a quarter replaces only
+# that quarter of the one before it.
+VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("quarter", T.StringType()),
+    ]
+)
 
 DEFAULT_YEAR = 2023
 DEFAULT_QUARTER = "1T"
@@ -119,6 +129,17 @@ def conform_expenses(
     )
 
 
+def dated_expenses(consolidation: Consolidation, file_periods: DataFrame) -> DataFrame:
+    """Consolidated claim lines as facts of the period that their file's name declares, with
+    NULL year and quarter where it declares none; year and quarter columns have no say.
+
+    ``file_periods`` is the output of ``derive_period_from_file``.
+    """
+    facts = conform_expenses(consolidation, keep_keys=True).drop("year", "quarter")
+    periods = per_file_side(file_periods.select("file_id", "year", "quarter"))
+    return facts.join(periods, "file_id", "left").select(*EXPENSES_SCHEMA.fieldNames())
+
+
 def distinct_operator_ids(consolidated: DataFrame) -> DataFrame:
     """Distinct coerced ids of the consolidated ledger; NULL is one value of its own."""
     return consolidated.select(coerce_id("registration").alias("operator_id")).distinct()
@@ -206,14 +227,37 @@ class PublishError(RuntimeError):
         self.errors, self.written = errors, written
 
 
-def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[int, str | None]:
-    """Number and path of the newest complete version of a published table; ``(0, None)`` before the first."""
+def published_versions(spark: SparkSession, warehouse: str, table: str) -> list[Row]:
+    """The complete versions of a published table, newest first: one small row per publication."""
     try:
         log = spark.read.schema(VERSIONS_SCHEMA).parquet(os.path.join(warehouse, "_versions", table))
     except AnalysisException:
-        return 0, None
-    newest = log.orderBy(F.desc("version")).first()
-    return (newest.version, newest.path) if newest else (0, None)
+        return []
+    return log.orderBy(F.desc("version")).collect()
+
+
+def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[int, str | None]:
+    """Number and path of the newest complete version of a published table; ``(0, None)`` before the first."""
+    versions = published_versions(spark, warehouse, table)
+    return (versions[0].version, versions[0].path) if versions else (0, None)
+
+
+def _record_version(spark: SparkSession, warehouse: str, table: str, *version: object) -> None:
+    log = spark.createDataFrame([version], VERSIONS_SCHEMA).coalesce(1)
+    log.write.mode("append").parquet(os.path.join(warehouse, "_versions", table))
+
+
+def _write_expenses(expenses: DataFrame, path: str) -> None:
+    """Write facts into a new folder, partitioned by year and quarter."""
+    # a folder name cannot be empty, and NULL has one of its own
+    quarter = F.when(F.col("quarter") == "", EMPTY_QUARTER).otherwise(F.col("quarter"))
+    rows = expenses.select(*EXPENSES_SCHEMA.fieldNames()).withColumn("quarter", quarter)
+    rows = rows.hint("rebalance", "year", "quarter").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    rows.partitionBy("year", "quarter").parquet(path)
+
+
+def _version_path(warehouse: str, table: str, version: int) -> str:
+    return os.path.join(warehouse, table, f"version-{version}-{uuid.uuid4().hex[:12]}")
 
 
 def publish_tables(
@@ -240,18 +284,12 @@ def publish_tables(
             continue
         try:
             version = current_version(spark, warehouse, name)[0] + 1
-            path = os.path.join(warehouse, name, f"version-{version}-{uuid.uuid4().hex[:12]}")
+            path = _version_path(warehouse, name, version)
             if name == "operators":
                 table.select(*OPERATORS_SCHEMA.fieldNames()).write.parquet(path)
             else:
-                # a folder name cannot be empty, and NULL has one of its own
-                quarter = F.when(F.col("quarter") == "", EMPTY_QUARTER).otherwise(F.col("quarter"))
-                rows = table.select(*EXPENSES_SCHEMA.fieldNames()).withColumn("quarter", quarter)
-                rows = rows.hint("rebalance", "year", "quarter").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-                rows.partitionBy("year", "quarter").parquet(path)
-            spark.createDataFrame([(version, path)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
-                os.path.join(warehouse, "_versions", name)
-            )
+                _write_expenses(table, path)
+            _record_version(spark, warehouse, name, version, path, None, None)
             written[name] = path
         except Exception as exc:  # the other table is still published
             errors[name] = exc
@@ -271,6 +309,44 @@ def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
     return rows
 
 
+def current_expenses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The published facts as they are now: the last full version, with each quarter that was
+    reloaded since read from its newest reload. Filters on the quarter skip whole folders."""
+    parts, replaced = [], F.lit(False)
+    for version in published_versions(spark, warehouse, "expenses"):
+        rows = read_published(spark, version.path, "expenses")
+        parts.append(rows.where(~replaced))
+        if version.year is None:
+            break
+        own = (F.col("year") == version.year) & (F.col("quarter") == version.quarter)
+        replaced = replaced | F.coalesce(own, F.lit(False))
+    if not parts:
+        return spark.createDataFrame([], EXPENSES_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reload_quarter(spark: SparkSession, facts: DataFrame, warehouse: str, year: int, quarter: str) -> int:
+    """Replace one quarter of the published facts by the rows that ``facts`` has for it.
+
+    Only that quarter is written, as a new version; all others stay as they are. Without rows
+    for the quarter nothing changes. The number of rows loaded is returned and recorded under
+    ``reloads`` in the warehouse.
+    """
+    version = current_version(spark, warehouse, "expenses")[0] + 1
+    path = _version_path(warehouse, "expenses", version)
+    _write_expenses(facts.where((F.col("year") == year) & (F.col("quarter") == quarter)), path)
+    try:
+        loaded = spark.read.schema(EXPENSES_SCHEMA).parquet(path).count()
+    except AnalysisException:  # nothing was written
+        loaded = 0
+    if loaded:
+        _record_version(spark, warehouse, "expenses", version, path, year, quarter)
+    status = "replaced" if loaded else "no lines in storage, previous rows kept"
+    report = spark.createDataFrame([(year, quarter, loaded, status)], "year int, quarter string, rows bigint, status string")
+    report.coalesce(1).write.mode("append").parquet(os.path.join(warehouse, "reloads"))
+    return loaded
+
+
 def partition_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     """One row per published partition: table, year, quarter (NULL for the dimension) and
     row count."""
@@ -299,16 +375,20 @@ def partition_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 
 
 def load_warehouse(
-    spark: SparkSession, consolidation: Consolidation, registry: DataFrame, warehouse: str
+    spark: SparkSession,
+    consolidation: Consolidation,
+    registry: DataFrame,
+    warehouse: str,
+    file_periods: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Load the consolidated ledger and the registry into the star schema under
     ``warehouse``: publish both tables, record the stage counts next to them and run the
     top-operators smoke check on what was loaded. Rerunning replaces everything, so it gives
     the same tables. If a table cannot be written, the counts still are, and ``PublishError``
-    follows.
+    follows. With ``file_periods`` the facts are dated as ``dated_expenses`` does.
     """
     ops = conform_operators(registry)
-    facts = conform_expenses(consolidation)
+    facts = conform_expenses(consolidation) if file_periods is None else dated_expenses(consolidation, file_periods)
     failed = None
     try:
         written = publish_tables(spark, ops, facts, warehouse)

@@ -48,7 +48,9 @@ def scan_registry(spark: SparkSession, path: str, strict: bool = False, multilin
     sep = registry_separator(spark, path)
     names = _reader(spark, sep, False).csv(path).columns
     schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, _OVERFLOW, _LINE]])
-    raw = _reader(spark, sep, multiline).schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=_LINE).csv(path)
+    raw = _reader(spark, sep, multiline).schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=_LINE)
+    # a scan of some columns only could not tell how many fields a line has
+    raw = raw.option("columnPruning", "false").csv(path)
     # an empty surplus field reads as NULL, but only a line that fills the surplus column has no
     # deviating text; further empty fields show as separators
     separators = ~F.col(_LINE).contains('"') & (F.size(F.split(_LINE, sep)) > len(names))

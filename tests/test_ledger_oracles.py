@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.operators import coverage
+from ledgerlake.plans import balances, development
 from ledgerlake.plans import consolidate_sql as q
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -38,6 +40,12 @@ CASES = {
     "validation_summary": (jobs.validation_summary, q.VALIDATION_SUMMARY_SQL),
     "line_periods": (jobs.line_periods, q.LINE_PERIODS_SQL),
     "restated_lines_report": (jobs.restated_lines_report, q.RESTATED_LINES_REPORT_SQL),
+    "load_dated_warehouse": (jobs.load_dated_warehouse, q.LOAD_DATED_WAREHOUSE_SQL),
+    "reload_quarter": (jobs.reload_quarter, q.RELOAD_QUARTER_SQL),
+    "restated_lines_booking": (jobs.restated_lines_booking, development.RESTATED_LINES_BOOKING_SQL),
+    "claims_development": (jobs.claims_development, development.CLAIMS_DEVELOPMENT_SQL),
+    "balance_rollforward": (jobs.balance_rollforward, balances.BALANCE_ROLLFORWARD_SQL),
+    "missing_quarters": (jobs.missing_quarters, coverage.MISSING_QUARTERS_SQL),
     "claims_by_account_code": (jobs.claims_by_account_code, q.CLAIMS_BY_ACCOUNT_CODE_SQL),
 }
 

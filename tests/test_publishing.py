@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
 from ledgerlake import jobs
 from ledgerlake.plans import consolidate_sql as q
+from ledgerlake.plans import warehouse
 from ledgerlake.plans.refresh import refresh_all
 from ledgerlake.session import fresh_dir
-from ledgerlake.tables import Tables
+from ledgerlake.tables import EXPENSES_SCHEMA, Tables
 from tests.compare import assert_same, spark_rows
 from tests.conftest import duck_for
 
@@ -48,3 +50,18 @@ def test_refresh_resumes_after_a_stop(spark, sf0001):
     assert again == full
     assert os.path.exists(os.path.join(work, "consolidated"))
     assert os.path.exists(os.path.join(work, "report"))
+
+
+def test_reloading_quarters_in_either_order_gives_the_same_table(spark):
+    others = [" 3T", "3t", "", None]
+    old = spark.createDataFrame([(1, 2023, quarter, None, "old", None) for quarter in ["1T", "3T", *others]], EXPENSES_SCHEMA)
+    stored = spark.createDataFrame([(2, 2023, quarter, None, "new", None) for quarter in ["1T", "3T", "3T"]], EXPENSES_SCHEMA)
+    expected = Counter({(quarter, "old"): 1 for quarter in others} | {("1T", "new"): 1, ("3T", "new"): 2})
+    for quarters in (["3T", "1T"], ["1T", "3T", "3T"]):
+        target = fresh_dir(spark, "warehouse")
+        warehouse.publish_tables(spark, None, old, target)
+        for quarter in quarters:
+            assert warehouse.reload_quarter(spark, stored, target, 2023, quarter) > 0
+        assert warehouse.reload_quarter(spark, stored, target, 2023, "3t") == 0  # nothing stored: its row stays
+        rows = warehouse.current_expenses(spark, target).collect()
+        assert Counter((r.quarter, r.description) for r in rows) == expected
