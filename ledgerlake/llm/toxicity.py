@@ -8,15 +8,18 @@ and spelt-out words (``i d i o t``) are read as one.
 Training sees labelled documents sentence by sentence. Sentences of clean documents are clean; of a
 toxic document only some are toxic, and the words that tell them are those that occur in too many
 toxic documents for chance and hardly in clean ones. Nyström landmarks, taken from those words and from
-the clean words most like them, turn the kernel into a linear machine. A document is as toxic as the
-worst word of its worst sentence.
+the clean words most like them, turn the kernel into a linear machine.
+
+Where insults are inflected, no form of theirs may be frequent enough to tell, and one form may be
+chance. Then several forms of one stem in the same document tell, and a second machine learns them. A
+document is as toxic as its worst word, or as the second worst of its inflected ones.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -42,6 +45,8 @@ _BREAKS = re.compile(r"[\s.,;:!?\"()\[\]|/]+")
 
 #: Most labelled documents of each label that training reads, and most landmarks.
 TRAINING_DOCUMENTS, LANDMARKS = 2000, 240
+#: How many letters the stem of an inflected insult may have.
+STEM_LETTERS = range(5, 13)
 #: Words compared with landmarks or scored at once; bounds memory only.
 WORDS_AT_ONCE = 8000
 
@@ -103,25 +108,50 @@ def _columns(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return table / _norms(np.array([len(w) for w in words])).astype(np.float32), rows
 
 
-def telling_words(texts: list[str], toxic: list[bool]) -> list[str]:
-    """The words that mark a sentence as toxic, most frequent first.
-
-    A sentence counts where it occurs first, so copies of a document tell nothing new. A word tells
-    when it occurs in so many toxic documents that no word of the whole vocabulary would do so by
-    chance, and in clean ones at most once for fifty toxic ones.
-    """
+def _new_words(texts: list[str], toxic: list[bool]) -> Iterator[tuple[bool, set[str]]]:
+    """Label and words of every document, from the sentences that occur in it first: copies tell nothing new."""
     seen: set[str] = set()
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    documents = [0, 0]
     for text, label in zip(texts, toxic):
         new = [s for s in _SENTENCES.split(text) if s not in seen]
         seen.update(new)
-        documents[label] += bool(new)
-        counts[label].update({w for sentence in new for w in words_of(sentence)})
+        yield label, {w for sentence in new for w in words_of(sentence)}
+
+
+def _telling(marks: Iterable[tuple[bool, Iterable[str]]], purity: int) -> list[str]:
+    """The marks of toxic documents, most frequent first.
+
+    A mark tells when it occurs in so many toxic documents that none of all marks would do so by
+    chance, and in clean ones at most once for ``purity`` toxic ones.
+    """
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    documents = [0, 0]
+    for label, own in marks:
+        documents[label] += 1
+        counts[label].update(own)
     clean, insults = counts
     share = max(documents[1], 1) / max(sum(documents), 2)
     least = max(3.0, np.log(100 * (len(clean) + len(insults) + 1)) / -np.log(min(share, 0.9)))
-    return [w for w, n in sorted(insults.items(), key=lambda x: (-x[1], x[0])) if n >= least and clean[w] * 50 <= n and len(w) > 2]
+    return [m for m, n in sorted(insults.items(), key=lambda x: (-x[1], x[0])) if n >= least and clean[m] * purity <= n]
+
+
+def telling_words(texts: list[str], toxic: list[bool]) -> list[str]:
+    """The words that mark a sentence as toxic, most frequent first."""
+    marks = ((label, [w for w in words if len(w) > 2]) for label, words in _new_words(texts, toxic) if words)
+    return _telling(marks, purity=50)
+
+
+def _stems(word: str) -> list[str]:
+    """The beginnings of a word that may be its stem; endings have at least one letter."""
+    return [word[:n] for n in STEM_LETTERS if n < len(word)]
+
+
+def telling_stems(texts: list[str], toxic: list[bool]) -> list[str]:
+    """The stems of which several forms in one document mark it as toxic, most frequent first."""
+
+    def repeated(words: set[str]) -> list[str]:
+        return [stem for stem, n in Counter(stem for w in words for stem in _stems(w)).items() if n > 1]
+
+    return _telling(((label, repeated(words)) for label, words in _new_words(texts, toxic) if words), purity=10)
 
 
 def _machine(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
@@ -153,57 +183,72 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 @dataclass
 class ToxicityModel:
-    """A weight per three-letter subsequence, a bias, and the scale from decision values to probabilities."""
+    """Weights per three-letter subsequence and a bias, for insults and for inflected ones, and the scale
+    from decision values to probabilities."""
 
     table: np.ndarray | None = None
-    bias: float = 0.0
+    bias: np.ndarray | None = None
     slope: float = 1.0
     offset: float = 0.0
 
     def decisions(self, texts: list[str]) -> np.ndarray:
-        """The decision value of each text: that of its worst word."""
-        words = list(map(words_of, texts))
-        values = responses([w for own in words for w in own], self.table) + self.bias
-        counts = np.array(list(map(len, words)))
-        return np.maximum.reduceat(values, np.cumsum(counts) - counts)
+        """The decision value of each text: that of its worst word, or of its second worst inflected one."""
+        places: dict[str, int] = {}
+        documents = [np.array(list({places.setdefault(w, len(places)) for w in words_of(t)})) for t in texts]
+        values = responses(list(places), self.table) + self.bias
+        worst = [values[own, 0].max() for own in documents]
+        second = [np.partition(values[own, 1], -2)[-2] if len(own) > 1 else -np.inf for own in documents]
+        # far outside the machines' margin a value says no more, and a wrong label there would flatten the scale
+        return np.clip(np.maximum(worst, second), 0, 3)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic; 0 for a model that has seen no toxic documents."""
-        if self.table is None:
+        if self.table is None or not texts:
             return np.zeros(len(texts))
         return 1 / (1 + np.exp(-np.clip(self.slope * self.decisions(texts) + self.offset, -30, 30)))
 
 
-def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
-    """A model from labelled texts. Without telling words, or one of the labels, it calls nothing toxic."""
-    labels = np.array(toxic, bool)
-    random = np.random.default_rng(seed)
-    apart = random.random(len(texts)) < 0.2  # these only set the scale: their words are new to the machine
-    fitted = [(t, x) for t, x, a in zip(texts, toxic, apart) if not a]
-    telling = telling_words([t for t, _ in fitted], [x for _, x in fitted])
-    clean = sorted(set().union(*(words_of(t) for t, x in fitted if not x)) - {""})
-    if not telling or not clean:
-        return ToxicityModel()
+def _word_weights(insults: list[str], clean: list[str], random: np.random.Generator) -> tuple[np.ndarray, float]:
+    """Weight per subsequence, and bias, of a machine that tells insults, most frequent first, from clean words."""
     sample = [clean[i] for i in random.choice(len(clean), min(len(clean), 12_000), replace=False)]
     # insults with one more letter somewhere inside are insults too
-    inserted = [w[:i] + LETTERS[random.integers(36)] + w[i:] for w in telling if len(w) > 4 for i in random.integers(1, len(w), 2)]
-    insults = telling + [w for w in inserted if w not in set(clean)]
-    table, rows = _columns(telling[: LANDMARKS // 2])
+    inserted = [w[:i] + LETTERS[random.integers(36)] + w[i:] for w in insults if len(w) > 4 for i in random.integers(1, len(w), 2)]
+    known = set(clean)
+    positives = insults + [w for w in inserted if w not in known]
+    table, rows = _columns(insults[: LANDMARKS // 2])
     alike = responses(clean, table.sum(axis=1), rows)
     negatives = [clean[i] for i in np.argsort(-alike, kind="stable")[:2000]]
-    landmarks = telling[: LANDMARKS // 2] + negatives[: LANDMARKS // 4] + sample[: LANDMARKS // 4]
+    landmarks = insults[: LANDMARKS // 2] + negatives[: LANDMARKS // 4] + sample[: LANDMARKS // 4]
     table, rows = _columns(landmarks)
     values, vectors = np.linalg.eigh(responses(landmarks, table, rows).astype(float))
     kept = values > 1e-4 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    examples = insults + negatives + sample
-    model = ToxicityModel()
+    examples = positives + negatives + sample
     for _ in range(3):
         features = responses(examples, table, rows) @ root
-        weights = _machine(features, np.arange(len(examples)) < len(insults))
-        model.table, model.bias = (table @ (root @ weights[:-1])).astype(np.float32)[rows], float(weights[-1])
-        wrong = np.argsort(-responses(clean, model.table), kind="stable")[:1000]  # the clean words it gets most wrong
+        weights = _machine(features, np.arange(len(examples)) < len(positives))
+        per_subsequence = (table @ (root @ weights[:-1])).astype(np.float32)[rows]
+        wrong = np.argsort(-responses(clean, per_subsequence), kind="stable")[:1000]  # the clean words it gets most wrong
         examples = examples + [clean[i] for i in wrong]
+    return per_subsequence, float(weights[-1])
+
+
+def train(texts: list[str], toxic: list[bool], seed: int = 0) -> ToxicityModel:
+    """A model from labelled texts. Without telling words, or one of the labels, it calls nothing toxic."""
+    labels = np.array(toxic, bool)
+    random = np.random.default_rng(seed)
+    apart = random.random(len(texts)) < 0.2  # these only set the scale: their words are new to the machine
+    fitted = [(t, x) for t, x, a in zip(texts, toxic, apart) if not a]
+    fitted_texts, fitted_labels = [t for t, _ in fitted], [x for _, x in fitted]
+    stems = set(telling_stems(fitted_texts, fitted_labels))
+    clean = sorted(set().union(*(words_of(t) for t, x in fitted if not x)) - {""})
+    forms = Counter(w for t, x in fitted if x for w in set(words_of(t)) if stems.intersection(_stems(w)))
+    kinds = [telling_words(fitted_texts, fitted_labels), [w for w, _ in sorted(forms.items(), key=lambda x: (-x[1], x[0]))]]
+    if not clean or not any(kinds):
+        return ToxicityModel()
+    others = [w for w in clean if not stems.intersection(_stems(w))]  # one form of a stem in a clean document is chance
+    machines = [_word_weights(k, c, random) if k and c else (np.zeros(KINDS**3, np.float32), -1.0) for k, c in zip(kinds, (clean, others))]
+    model = ToxicityModel(np.stack([m[0] for m in machines], axis=1), np.array([m[1] for m in machines]))
     decisions = np.concatenate([np.zeros(0), *(model.decisions([t]) for t, a in zip(texts, apart) if a)])
     model.slope, model.offset = _logistic(decisions, labels[apart])
     return model
