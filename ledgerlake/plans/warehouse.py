@@ -237,7 +237,9 @@ def published_versions(spark: SparkSession, warehouse: str, table: str) -> list[
 
 
 def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[int, str | None]:
-    """Number and path of the newest complete version of a published table; ``(0, None)`` before the first."""
+    """Number and path of the newest complete version of a published table; ``(0, None)`` before the first.
+
+    After a reload that is the reloaded quarter alone; ``current_expenses`` reads all facts."""
     versions = published_versions(spark, warehouse, table)
     return (versions[0].version, versions[0].path) if versions else (0, None)
 
