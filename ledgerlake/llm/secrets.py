@@ -1,10 +1,11 @@
 """Secrets in texts: fixed patterns, and literals assigned to names that sound like secrets.
 
 The lexer reads the assignments of source code and configuration files (``name = "x"``,
-``name: x``, ``"name": "x"``, ``name => 'x'``, ``NAME=x``) as pairs of a name and a literal. A value
-that is itself a name stands for the literal that name was last given, so
-``k = "..."; password = k`` marks the literal behind ``k``. A literal is a secret when the words
-of a name it reaches, and its own make-up, score high enough.
+``name: x``, ``"name": "x"``, ``name => 'x'``, ``NAME=x``, ``name: str = "x"``) as pairs of a name
+and a literal, with any run of spaces and tabs around the sign. A value that is itself a name
+stands for the literal that name was last given, so ``k = "..."; password = k`` marks the literal
+behind ``k``. A literal is a secret when the words of a name it reaches, and its own make-up,
+score high enough.
 """
 
 from __future__ import annotations
@@ -26,9 +27,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A name, an assignment sign, and a quoted or bare value.
+#: A type as written after a name, such as ``str``, ``Optional[str]``, ``&'static str`` or ``string | null``.
+_WORD = r"[A-Za-z_]++\d{0,3}+(?!\w)"
+_TYPE = rf"""(?:&(?:'\w{{1,40}}+[ \t]++)?+)?+{_WORD}(?:(?:\.|::){_WORD})*+(?:\[[^\]="'\n]{{0,80}}+\]|<[^="'\n]{{0,80}}>)*+\??+"""
+#: A name, a type if there is one, an assignment sign, and a quoted or bare value. A type without a
+#: space before the sign needs a quoted value, as ``key: ab=cd`` may also be a value with a sign in it.
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,199}+)["'\]]{0,2}\x20{0,8}+(?::=|=>|[:=](?!=))\x20{0,8}+"""
+    r"""(?P<name>[A-Za-z_][\w.-]{0,199}+)["'\]]{0,2}[ \t]*+"""
+    rf"""(?:(?P<type>[?!]?+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+|string)(?:[ \t]++=(?!=)|=(?=[ \t]*+["']))|:=|=>|[:=](?!=))[ \t]*+"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))"""
 )
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -69,7 +75,7 @@ def assigned_literals(text: str, threshold: float = 0.45) -> list[tuple[int, int
             span = holds[value]  # a constant: what its name was last given
             value = text[span[0] : span[1]]
         holds[match["name"]] = span
-        score = name_score(match["name"])
+        score = name_score(f"{match['name']} {match['type'] or ''}")
         if score > 0 and score * literal_score(value) >= threshold:
             found.add(span)
     return sorted(found)

@@ -71,6 +71,35 @@ def test_literals_are_found_through_other_names():
     assert [text[a:b] for a, b in assigned_literals(text)] == ["Xy7Gh2qP9zLm4"]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        'signing_key                     = "Xy7Gh2qP9zLm4"',
+        'signing_key =                     "Xy7Gh2qP9zLm4"',
+        "signing_key\t=\tXy7Gh2qP9zLm4",
+        "signing_key:\t \tXy7Gh2qP9zLm4",
+        'password: str = "Xy7Gh2qP9zLm4"',
+        'password: string = "Xy7Gh2qP9zLm4"',
+        "password?: string|null='Xy7Gh2qP9zLm4'",
+        'password: Optional[str] = "Xy7Gh2qP9zLm4"',
+        "const PASSWORD: &'static str = \"Xy7Gh2qP9zLm4\";",
+        'var password string = "Xy7Gh2qP9zLm4"',
+        'k: str = "Xy7Gh2qP9zLm4"\npassword: str = k',
+        'note: password = "Xy7Gh2qP9zLm4"',
+        "password: Xy7Gh2qP9zLm4",
+    ],
+)
+def test_aligned_and_typed_assignments(text):
+    """The credentials are made up for the test."""
+    assert [text[a:b] for a, b in assigned_literals(text)] == ["Xy7Gh2qP9zLm4"]
+
+
+def test_values_with_a_sign_stay_whole():
+    """The credentials are made up for the test."""
+    for value in ("abc=Xy7Gh2qP9zLm4", "Xy7Gh2qP9zLm4abcdefg="):
+        assert [f"password: {value}\n"[a:b] for a, b in assigned_literals(f"password: {value}\n")] == [value]
+
+
 def test_secrets_leave_texts_and_nothing_else_changes(spark, odd_documents, no_documents):
     assert scan_secrets(odd_documents).count() == odd_documents.count()
     kept = redact_secrets(odd_documents)
