@@ -10,6 +10,7 @@ whole, and any store that Spark writes to will do.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -52,13 +53,18 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return (windows[bits >> 3] >> (bits & 7).astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.uint32)
 
 
-def plain_word(word: str) -> tuple[str, str]:
+def plain_word(word: str, added: re.Pattern) -> tuple[str, str]:
     """A word that the library would split into the same ids, lower-cased and without a full stop
-    or comma after its letters, and that last character."""
+    or comma after its letters, and that last character.
+
+    Added tokens count only as they are spelt, so a word in which ``added`` finds one in any case
+    keeps its own case."""
     tail = word[-1:] if word[-1:] in (".", ",") and word[:-1].isalpha() else ""
     word = word[: len(word) - len(tail)]
     if word.isascii() or (word.isalpha() and max(word) < "\u0250" and "\u0130" not in word):
-        word = word.lower()
+        lowered = word.lower()
+        if lowered != word and not added.search(word):
+            word = lowered
     return word, tail
 
 
@@ -73,6 +79,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         self.zero, self.stop, self.comma = (self.tokenizer.encode(c, add_special_tokens=False).ids[0] for c in "0.,")
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.I)
         self.clear()
 
     def clear(self) -> None:
@@ -92,7 +100,7 @@ class WordEncoder:
         self.plain.add(others, np.array([i for ids in lists for i in ids], np.uint32), np.array(list(map(len, lists)), np.int64))
 
     def _learn(self, words: list[str]) -> None:
-        pairs = list(map(plain_word, words))
+        pairs = [plain_word(word, self.added) for word in words]
         new = {word for word, _ in pairs}.difference(self.plain.codes)
         if new:
             self._learn_plain(list(new))

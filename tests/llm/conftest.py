@@ -12,7 +12,7 @@ def odd_texts() -> list[str]:
     """Texts made up for tests: empty, spaces only, many scripts, special strings, and one very long."""
     rng = random.Random(5)
     letters = "ab  \n\tthe's é1!?日🎉\x1c\x85,.<|endoftext|>"
-    texts = ["", " ", "\n\n", "a", "naïve Straße ΑΣ İ", "x<|endoftext|>y", "  two  spaces ", "日本語 テキスト", "q" * 3000]
+    texts = ["", " ", "\n\n", "a", "naïve Straße ΑΣ İ", "x<|endoftext|>y", "x<|ENDOFTEXT|>y <|EndOfText|>", "  two  spaces ", "日本語 テキスト", "q" * 3000]
     texts += ["".join(rng.choice(letters) for _ in range(rng.randint(1, 60))) for _ in range(150)]
     return texts + ["long words and more " * 15_000]
 
