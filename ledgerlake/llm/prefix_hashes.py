@@ -83,7 +83,13 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
-def fingerprint(hashes: PrefixHashes) -> np.ndarray:
+def common_window(length: int) -> int:
+    """Code points per window when the shorter of two texts has ``length``: an eighth of it, 2 to
+    ``WINDOW``, so that half a text still holds nearly half of its windows; 1 for texts under 4."""
+    return min(WINDOW, max(length // 8, 2 if length >= 4 else 1))
+
+
+def fingerprint(hashes: PrefixHashes, window: int = WINDOW) -> np.ndarray:
     """``VALUES`` 16-bit values: window hashes fall into as many classes, each giving its smallest.
 
     A text shorter than a window is one window; a class without windows gives 0. Equal texts have
@@ -91,7 +97,7 @@ def fingerprint(hashes: PrefixHashes) -> np.ndarray:
     """
     smallest = np.full(VALUES, _NONE, np.uint64)
     if hashes.length:
-        mixed = hashes.windows(min(WINDOW, hashes.length)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = hashes.windows(min(window, hashes.length)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
         np.minimum.at(smallest, (mixed & np.uint64(VALUES - 1)).astype(np.int64), mixed)
@@ -111,6 +117,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * agreeing / (1 + agreeing)
 
 
+def alike(a: tuple[PrefixHashes, np.ndarray], b: tuple[PrefixHashes, np.ndarray]) -> float:
+    """The ``likeness`` of two texts, given with their fingerprints; where one is short, both are
+    fingerprinted anew by the same shorter windows."""
+    window = common_window(min(a[0].length, b[0].length))
+    if window == WINDOW:
+        return likeness(a[1], b[1])
+    return likeness(fingerprint(a[0], window), fingerprint(b[0], window))
+
+
 def replace_ending(text: str, following: str) -> str:
     """``text`` with its last half (rounded down) replaced by as much of the start of ``following``."""
     half = len(text) // 2
@@ -123,18 +138,17 @@ RESULT = (
 )
 
 
-def _compared(doc_id: int | None, text: str, own: tuple[PrefixHashes, np.ndarray], following: str, other: np.ndarray) -> tuple:
+def _compared(doc_id: int | None, text: str, own: tuple[PrefixHashes, np.ndarray], following: str, other: tuple[PrefixHashes, np.ndarray]) -> tuple:
     edited = replace_ending(text, following)
-    hashes = PrefixHashes(edited)
-    print_ = fingerprint(hashes)
+    hashes, print_ = _hashed(edited)
     return (
         doc_id,
         len(text),
         hashlib.sha256(edited.encode("utf-8")).hexdigest(),
         own[1].tobytes().hex(),
         print_.tobytes().hex(),
-        likeness(own[1], print_),
-        likeness(own[1], other),
+        alike(own, (hashes, print_)),
+        alike(own, other),
         common_extension(own[0], 0, hashes, 0),
     )
 
@@ -148,8 +162,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text, of its edited text, and how alike they are.
 
     The edited text ends with the start of the next document, in descending ``doc_id`` order, the
-    first following the last. ``near_edited`` and ``near_next`` are the likeness of a document's
-    fingerprint to those of its edited text and of the next document; ``shared_start`` is how many
+    first following the last. ``near_edited`` and ``near_next`` are the likeness of a document to its
+    edited text and to the next document, by shorter windows where one is short; ``shared_start`` is how many
     leading code points text and edited text have in common. A null text counts as empty. Null ids
     come last and repeated ids lie side by side; a single row is its own next document; an empty
     table gives an empty result; other columns are ignored.
@@ -177,7 +191,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                 if held is None:
                     first = text
                 else:
-                    found.append(_compared(*held, text, own[1]))
+                    found.append(_compared(*held, text, own))
                 held = (doc_id.as_py(), text, own)
             yield rows(found)
         if held is not None:
@@ -200,7 +214,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     def last_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_compared(i, t, _hashed(t), n, _hashed(n)[1]) for i, t, n in zip(*(c.to_pylist() for c in batch.columns))]
+            found = [_compared(i, t, _hashed(t), n, _hashed(n)) for i, t, n in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(types)], names)
 
     return compared.where("shard is null").select(*names).union(map_batches(pairs, last_ones, RESULT))

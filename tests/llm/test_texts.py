@@ -8,7 +8,7 @@ import random
 import pytest
 
 from ledgerlake.llm.html_text import extract_text, visible_text
-from ledgerlake.llm.prefix_hashes import PrefixHashes, common_extension, compare_with_next
+from ledgerlake.llm.prefix_hashes import PrefixHashes, alike, common_extension, compare_with_next, fingerprint, replace_ending
 from ledgerlake.llm.secrets import assigned_literals, find_secrets, redact_secrets, scan_secrets
 from ledgerlake.llm.toxicity import drop_toxic, learn, score_toxicity, train
 
@@ -142,6 +142,19 @@ def test_common_extension_is_the_first_difference():
         assert common_extension(PrefixHashes(a), i, PrefixHashes(b), j) == same
 
 
+def test_short_texts_are_like_their_edited_texts():
+    rng = random.Random(4)
+    letters = [chr(c) for c in range(0x4E00, 0x5E00)]
+    for length in (4, 8, 15, 24, 31, 40, 64, 120):
+        found = []
+        for _ in range(40):
+            text, other = ("".join(rng.sample(letters, length)) for _ in range(2))
+            a, b, c = ((h, fingerprint(h)) for h in map(PrefixHashes, (text, replace_ending(text, other), other)))
+            found.append((alike(a, b), alike(a, c)))
+        near_edited, near_other = (sum(x) / len(found) for x in zip(*found))
+        assert 0.3 <= near_edited <= 0.6 and near_other < 0.1
+
+
 def test_edited_texts_follow_the_order_of_ids(odd_documents, no_documents):
     rows = sorted(odd_documents.select("doc_id", "text").collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text is not None, r.text or ""))
     texts = [r.text or "" for r in reversed(rows)]
