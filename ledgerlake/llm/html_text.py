@@ -42,8 +42,14 @@ IMPLIED = {
     "option": ({"option"}, {"select", "optgroup", "datalist"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
 }
-#: Widest column that shorter cells are padded to.
-WIDEST = 40
+#: Rows that a cell can reach over at most.
+TALLEST = 65_534
+
+
+class Cells(list):
+    """A table cell's lines, with an empty cell for each further column it covers, and the rows it reaches over."""
+
+    height = 1
 
 
 @dataclass
@@ -58,6 +64,8 @@ class Element:
     rows: list[list[list[str]]] = field(default_factory=list)
     number: int = 1
     span: int = 1
+    height: int = 1
+    covered: dict[int, int] = field(default_factory=dict)  # columns that cells above reach into, and for how many rows
 
     def lines(self) -> list[str]:
         """The content laid out: lines of text, blocks apart from each other."""
@@ -100,7 +108,7 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     for row in rows:
         if all(len(cell) <= 1 for cell in row):
             for i, cell in enumerate(row):
-                widths[i] = max(widths.get(i, 0), min(WIDEST, len("".join(cell))))
+                widths[i] = max(widths.get(i, 0), len("".join(cell)))
     lines: list[str] = []
     for row in rows:
         if all(len(cell) <= 1 for cell in row):
@@ -110,6 +118,21 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     return lines
 
 
+def _row(cells: list[Cells], group: Element) -> list[list[str]]:
+    """The cells of a row in their columns; where a cell above reaches down, an empty one stands."""
+    row: list[list[str]] = []
+    empty: list[str] = []
+    below = {column: rows - 1 for column, rows in group.covered.items() if rows > 1}
+    for cell in cells:
+        while len(row) in group.covered:
+            row.append(empty)
+        if cell.height > 1:
+            below.update(dict.fromkeys(range(len(row), len(row) + len(cell)), cell.height - 1))
+        row.extend(cell)
+    group.covered = below
+    return row
+
+
 def _close(stack: list[Element]) -> None:
     """Lay out the innermost element and hand it to the one around it."""
     element, parent = stack.pop(), stack[-1]
@@ -120,9 +143,11 @@ def _close(stack: list[Element]) -> None:
         parent.items.extend(element.items)
         parent.rows.extend(element.rows)
     elif tag in ("td", "th"):
-        parent.rows.append([element.lines()] + [[]] * (element.span - 1))
+        cells = Cells([element.lines()] + [[]] * (element.span - 1))
+        cells.height = element.height
+        parent.rows.append(cells)
     elif tag == "tr":
-        parent.rows.append([cell for cells in element.rows for cell in cells])
+        parent.rows.append(_row(element.rows, parent))
         if lines := element.lines():
             parent.items.append((lines, False))
     elif tag in ("thead", "tbody", "tfoot"):
@@ -155,6 +180,8 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
         element.number = int(given["start"][:9])
     if given.get("colspan", "").isdecimal():
         element.span = min(max(int(given["colspan"][:4]), 1), 1000)
+    if given.get("rowspan", "").isdecimal():
+        element.height = min(int(given["rowspan"][:6]), TALLEST) or TALLEST  # 0: all rows that follow in its group
     return element
 
 

@@ -115,6 +115,9 @@ def test_secrets_leave_texts_and_nothing_else_changes(spark, odd_documents, no_d
         ("<p>One<p>Two <b>bold</b><br>next", "One\n\nTwo bold\nnext"),
         ("<ul><li>a<li>b<ol start=3><li>x<li>y</ol></ul>", "- a\n- b\n  3. x\n  4. y"),
         ("<table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table>", "Name       Qty\napple pie  3"),
+        (f"<table><tr><td>{'w' * 50}<td>1<tr><td>b<td>2</table>", f"{'w' * 50}  1\nb{' ' * 51}2"),
+        ("<table><tr><td rowspan=2>ab<td>c<td>d<tr><td>e<td>f<tr><td>g<td>h</table>", "ab  c  d\n    e  f\ng   h"),
+        ("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e<tbody><tr><td>f<td>g</table>", "a  b    c\nd       e\nf  g"),
         ("a<div hidden>no</div><div style='display: none'>no<p>no</div><script>if(a<b)'</p>'</script>b", "ab"),
         ("<span style='visibility:hidden'>no<i style='visibility:visible'>yes</i></span>", "yes"),
         ("1 &lt; 2 &amp; 3 < 4 <!-- no --> <title>no</title>end", "1 < 2 & 3 < 4 end"),
