@@ -15,9 +15,12 @@ from ledgerlake.llm.html_text import extract_text
 from ledgerlake.llm.inner_products import top_inner_products
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_copies import near_copy_groups
+from ledgerlake.llm.phrases import collocations
 from ledgerlake.llm.prefix_hashes import compare_with_next
+from ledgerlake.llm.quality import learn_quality, score_quality
 from ledgerlake.llm.secrets import scan_secrets
 from ledgerlake.llm.sentence_pieces import encode_and_decode
+from ledgerlake.llm.spelling import spelling_variants
 from ledgerlake.llm.token_counts import count_tokens
 from ledgerlake.llm.token_files import read_token_files, write_token_files
 from ledgerlake.llm.toxicity import learn, score_toxicity
@@ -25,6 +28,8 @@ from ledgerlake.session import fresh_dir
 
 #: One label in three, by a checksum of the id, is kept for judging the toxicity model.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
+#: One label in four is kept for judging the quality model.
+QUALITY_HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 #: The tree of the corpus and its target weights: the main crawl is a domain of its own, and languages
 #: other than English weigh more than their share of documents.
@@ -99,3 +104,21 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector with all others."""
     return top_inner_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document is, by a model trained on three quarters of the labels."""
+    docs = table(spark, tables_dir, "documents")
+    model = learn_quality(docs, table(spark, tables_dir, "labels"), ~F.expr(QUALITY_HELD_OUT))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", F.coalesce(F.expr(QUALITY_HELD_OUT), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language that hold together most."""
+    return collocations(table(spark, tables_dir, "documents"), longest=3, least=10, top=2000, covered=50)
+
+
+def word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer word with the commoner spelling it is a variant of, one (document, word) pair in 31 having lost a letter."""
+    return spelling_variants(table(spark, tables_dir, "documents"), shortest=7, times=10, damaged=31)
