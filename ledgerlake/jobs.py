@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions import amounts
-from ledgerlake.operators import analytics, coverage, forecast, ledger, lookup, registry, sketches
+from ledgerlake.operators import analytics, coverage, forecast, ledger, lookup, number_formats, registry, sketches
 from ledgerlake.plans import consolidate as consolidation_plan
-from ledgerlake.plans import balances, development, refresh, report, restatements, warehouse
+from ledgerlake.plans import balances, development, refresh, report, restatements, trailing, warehouse
+from ledgerlake.plans import operator_history as registrations
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import archives, delimited, statements
 from ledgerlake.sources import registry as registry_io
@@ -266,6 +267,17 @@ def parse_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.parse_br_amounts(t.statement_files, t.ledger_lines)
 
 
+def amounts_by_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number format of every amount column, the evidence for it and its total; every line's amounts
+    as read that way are written under the shared folder."""
+    t = _t(spark, tables_dir)
+    out = fresh_dir(spark, "amounts")
+    number_formats.amount_formats(t.statement_files, t.ledger_lines).write.parquet(f"{out}/formats")
+    formats = spark.read.parquet(f"{out}/formats")
+    number_formats.amounts_by_format(t.statement_files, t.ledger_lines, formats).write.parquet(f"{out}/amounts")
+    return formats
+
+
 def validate_ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every ledger line against its header and the number rules; accepted and
     quarantined lines and per-file counts are written under the shared folder."""
@@ -479,6 +491,23 @@ def reload_quarter(spark: SparkSession, tables_dir: str, year: int = 2023, quart
     return warehouse.current_expenses(spark, target)
 
 
+def expenses_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every expense under the operator name and state of its quarter, from three registry exports merged one
+    after another: the loaded dimension, the raw export from mid-2021 on, and the dimension again from 2023 on."""
+    t = _t(spark, tables_dir)
+    target = fresh_dir(spark, "warehouse")
+    exports = [(2019, 1, t.plan_operators), (2021, 3, conform_operators(spark, tables_dir)), (2023, 2, t.plan_operators)]
+    for year, quarter, export in exports:
+        history = registrations.merge_into_history(spark, target, export, year * 4 + quarter - 1)
+    return registrations.expenses_as_registered(t.claim_expenses, history)
+
+
+def trailing_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, mean and spread of each operator's expenses over the last four quarters, for every quarter."""
+    figures = trailing.store_quarter_figures(spark, fresh_dir(spark, "warehouse"), _t(spark, tables_dir).claim_expenses)
+    return trailing.trailing_year_stats(figures)
+
+
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate, report and load in order, resumable; the stage counts."""
     t = _t(spark, tables_dir)

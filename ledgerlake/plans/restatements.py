@@ -26,8 +26,12 @@ def claim_lines_per_file(files: DataFrame, lines: DataFrame, file_rows: int | No
     amount is its leftmost ``SALDO``/``VALOR`` column, registration its leftmost
     ``REG``/``CD_OPS`` column (NULL when absent). ``file_rows`` bounds the number of files
     when the caller knows it."""
-    lf = ledger_files(files).where(F.col("desc_pos").isNotNull())
-    j = file_lines(lf, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at"], file_rows=file_rows)
+    return claim_lines(ledger_files(files).where(F.col("desc_pos").isNotNull()), lines, file_rows)
+
+
+def claim_lines(bound: DataFrame, lines: DataFrame, file_rows: int | None = None) -> DataFrame:
+    """Claim lines of ledger files whose roles are bound to columns (``desc_pos``, ``reg_pos``, ``amount_pos``)."""
+    j = file_lines(bound, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at"], file_rows=file_rows)
     claims = j.where(is_claim(field_at("desc_pos")))
     return claims.select(
         "file_id",

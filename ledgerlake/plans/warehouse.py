@@ -21,7 +21,7 @@ from ledgerlake.operators.numbering import number_rows
 from ledgerlake.plans.consolidate import Consolidation, first_with
 from ledgerlake.plans.report import bind_columns
 from ledgerlake.sources.statements import per_file_side
-from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA
+from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA, QUARTER_FIGURES_SCHEMA
 
 # Rows per published fact file at most; with the rebalance before the write, each partition
 # of the fact is spread over evenly sized files even when one quarter holds most rows.
@@ -30,6 +30,8 @@ MAX_RECORDS_PER_FILE = 5_000_000
 # How an empty quarter is written as a partition value.
 EMPTY_QUARTER = "__empty__"
 
+PUBLISHED_SCHEMAS = {"operators": OPERATORS_SCHEMA, "expenses": EXPENSES_SCHEMA, "quarter_figures": QUARTER_FIGURES_SCHEMA}
+
 # One row per complete version of a published table. A version that names a quarter replaces only
 # that quarter of the one before it.
 VERSIONS_SCHEMA = T.StructType(
@@ -244,21 +246,22 @@ def current_version(spark: SparkSession, warehouse: str, table: str) -> tuple[in
     return (versions[0].version, versions[0].path) if versions else (0, None)
 
 
-def _record_version(spark: SparkSession, warehouse: str, table: str, *version: object) -> None:
-    log = spark.createDataFrame([version], VERSIONS_SCHEMA).coalesce(1)
+def record_versions(spark: SparkSession, warehouse: str, table: str, versions: list[tuple]) -> None:
+    """Make complete versions of a table known to its readers, all at once."""
+    log = spark.createDataFrame(versions, VERSIONS_SCHEMA).coalesce(1)
     log.write.mode("append").parquet(os.path.join(warehouse, "_versions", table))
 
 
-def _write_expenses(expenses: DataFrame, path: str) -> None:
-    """Write facts into a new folder, partitioned by year and quarter."""
+def write_by_quarter(rows: DataFrame, path: str, table: str = "expenses") -> None:
+    """Write rows of a published table into a new folder, partitioned by year and quarter."""
     # a folder name cannot be empty, and NULL has one of its own
     quarter = F.when(F.col("quarter") == "", EMPTY_QUARTER).otherwise(F.col("quarter"))
-    rows = expenses.select(*EXPENSES_SCHEMA.fieldNames()).withColumn("quarter", quarter)
+    rows = rows.select(*PUBLISHED_SCHEMAS[table].fieldNames()).withColumn("quarter", quarter)
     rows = rows.hint("rebalance", "year", "quarter").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     rows.partitionBy("year", "quarter").parquet(path)
 
 
-def _version_path(warehouse: str, table: str, version: int) -> str:
+def version_path(warehouse: str, table: str, version: int) -> str:
     return os.path.join(warehouse, table, f"version-{version}-{uuid.uuid4().hex[:12]}")
 
 
@@ -286,12 +289,12 @@ def publish_tables(
             continue
         try:
             version = current_version(spark, warehouse, name)[0] + 1
-            path = _version_path(warehouse, name, version)
+            path = version_path(warehouse, name, version)
             if name == "operators":
                 table.select(*OPERATORS_SCHEMA.fieldNames()).write.parquet(path)
             else:
-                _write_expenses(table, path)
-            _record_version(spark, warehouse, name, version, path, None, None)
+                write_by_quarter(table, path)
+            record_versions(spark, warehouse, name, [(version, path, None, None)])
             written[name] = path
         except Exception as exc:  # the other table is still published
             errors[name] = exc
@@ -304,29 +307,48 @@ def publish_tables(
 
 def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A published table read back with its declared schema (partition columns typed)."""
-    schema = OPERATORS_SCHEMA if table == "operators" else EXPENSES_SCHEMA
+    schema = PUBLISHED_SCHEMAS[table]
     rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    if table == "expenses":
+    if table != "operators":
         rows = rows.withColumn("quarter", F.when(F.col("quarter") == EMPTY_QUARTER, "").otherwise(F.col("quarter")))
     return rows
 
 
-def current_expenses(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The published facts as they are now: the last full version, with each quarter that was
-    reloaded since read from its newest reload. Filters on the quarter skip whole folders."""
+def current_rows(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """A table published by quarter as it is now: the last full version, with each quarter that was
+    replaced since read from its newest version. Filters on the quarter skip whole folders."""
     parts, replaced = [], F.lit(False)
-    for version in published_versions(spark, warehouse, "expenses"):
-        rows = read_published(spark, version.path, "expenses")
-        parts.append(rows.where(~replaced))
+    for version in published_versions(spark, warehouse, table):
+        rows = read_published(spark, version.path, table)
         if version.year is None:
+            parts.append(rows.where(~replaced))
             break
-        own = (F.col("year") == version.year) & (F.col("quarter") == version.quarter)
-        replaced = replaced | F.coalesce(own, F.lit(False))
+        own = F.coalesce((F.col("year") == version.year) & (F.col("quarter") == version.quarter), F.lit(False))
+        parts.append(rows.where(own & ~replaced))
+        replaced = replaced | own
     if not parts:
-        return spark.createDataFrame([], EXPENSES_SCHEMA)
+        return spark.createDataFrame([], PUBLISHED_SCHEMAS[table])
     return reduce(DataFrame.unionByName, parts)
 
 
+def current_expenses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The published facts as they are now, reloaded quarters included."""
+    return current_rows(spark, warehouse, "expenses")
+
+
+def replace_quarters(spark: SparkSession, warehouse: str, table: str, rows: DataFrame, quarters: list[tuple[int, str]] | None) -> None:
+    """Publish ``rows`` in place of what the table had for ``quarters``, or of the whole table if None.
+
+    ``rows`` has no other quarters. One without rows becomes empty; the stored data of all others stay as they are.
+    """
+    version = current_version(spark, warehouse, table)[0] + 1
+    path = version_path(warehouse, table, version)
+    write_by_quarter(rows, path, table)
+    replaced = [(None, None)] if quarters is None else quarters
+    if replaced:
+        record_versions(spark, warehouse, table, [(version, path, *quarter) for quarter in replaced])
+
+
 def reload_quarter(spark: SparkSession, facts: DataFrame, warehouse: str, year: int, quarter: str) -> int:
     """Replace one quarter of the published facts by the rows that ``facts`` has for it.
 
@@ -335,14 +357,14 @@ def reload_quarter(spark: SparkSession, facts: DataFrame, warehouse: str, year:
     ``reloads`` in the warehouse.
     """
     version = current_version(spark, warehouse, "expenses")[0] + 1
-    path = _version_path(warehouse, "expenses", version)
-    _write_expenses(facts.where((F.col("year") == year) & (F.col("quarter") == quarter)), path)
+    path = version_path(warehouse, "expenses", version)
+    write_by_quarter(facts.where((F.col("year") == year) & (F.col("quarter") == quarter)), path)
     try:
         loaded = spark.read.schema(EXPENSES_SCHEMA).parquet(path).count()
     except AnalysisException:  # nothing was written
         loaded = 0
     if loaded:
-        _record_version(spark, warehouse, "expenses", version, path, year, quarter)
+        record_versions(spark, warehouse, "expenses", [(version, path, year, quarter)])
     status = "replaced" if loaded else "no lines in storage, previous rows kept"
     report = spark.createDataFrame([(year, quarter, loaded, status)], "year int, quarter string, rows bigint, status string")
     report.coalesce(1).write.mode("append").parquet(os.path.join(warehouse, "reloads"))

@@ -50,6 +50,19 @@ EXPENSES_SCHEMA = T.StructType(
     ]
 )
 
+# Figures of one operator in one quarter, from which those of any run of quarters follow:
+# the sum of squared deviations from the quarter's own mean can be merged without the facts.
+QUARTER_FIGURES_SCHEMA = T.StructType(
+    [
+        T.StructField("operator_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("quarter", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("total", TOTAL_TYPE),
+        T.StructField("deviations", T.DoubleType()),
+    ]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
