@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm.sentence_pieces import encode_and_decode
 from ledgerlake.llm.token_counts import count_tokens
-from ledgerlake.llm.token_files import pack, read_token_files, unpack, write_token_files
+from ledgerlake.llm.token_files import pack, read_ids, read_token_files, unpack, write_token_files
 from ledgerlake.session import fresh_dir
 
 
@@ -65,3 +65,14 @@ def test_token_files_hold_every_document_in_order(spark, odd_documents, no_docum
         target = fresh_dir(spark, "token_files")
         write_token_files(docs, path("word_bpe_49k.json"), target)
         assert [tuple(r) for r in read_token_files(spark, target).orderBy("start").collect()] == wanted
+
+
+def test_ids_are_read_from_any_place_of_the_files(spark, odd_documents):
+    tokenizer, target = Tokenizer.from_file(path("word_bpe_49k.json")), fresh_dir(spark, "token_files")
+    rows = odd_documents.where("doc_id < 100").orderBy("doc_id", "text").collect()
+    write_token_files(odd_documents.where("doc_id < 100"), path("word_bpe_49k.json"), target, end_id=1)
+    ids = [i for r in rows for i in [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]]
+    for start, count in ((0, 1), (17, 400), (len(ids) - 3, 10), (0, len(ids)), (len(ids), 5)):
+        found = sorted(map(tuple, read_ids(spark, target, start, count).collect()))
+        assert [i for _, own in found for i in own] == ids[start : start + count]
+        assert not found or found[0][0] == start
