@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,9 +26,11 @@ from ledgerlake.operators.common import broadcast_if_small
 
 #: Words whose n-grams a task sorts at once.
 BLOCK_WORDS = 3_000_000
-#: Phrases looked at per prefix range, and per text, to place the bounds between ranges.
-LOOKED_AT = 100
-PER_TEXT = 20
+#: To place the bounds between ranges, every so many words of some texts are looked at: texts per range, words
+#: from one place to the next, and places in a text at most.
+TEXTS_PER_RANGE = 10
+APART = 50
+PLACES = 10_000
 
 #: Characters that end a piece become line feeds and tabs become spaces. No UTF-8 text holds the byte END.
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -147,23 +149,32 @@ def phrases_of(words: pa.Array, levels: list[Level], least: int) -> Iterator[tup
         yield depth + 1, pc.binary_join_element_wise(*reversed(spelt), b" ").cast(pa.string()), weights[found]
 
 
+def _pressed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^31, compressed with all their lowest bytes first, then all second ones, and so on."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _numbers(pressed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(pressed), np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(-1)
+
+
 def _packed(words: pa.Array, levels: list[Level]) -> tuple[bytes, bytes, list[dict[str, bytes]]]:
     _, ends, data = words.buffers()
-    numbers = np.frombuffer(ends, np.int32, len(words) + 1)
-    fields = ("parents", "labels", "weights")
-    # parents only rise, so their steps take fewer bytes once compressed
-    shown = [(np.diff(parents, prepend=0), labels, weights) for parents, labels, weights in levels]
-    return data.to_pybytes()[: numbers[-1]], numbers.tobytes(), [dict(zip(fields, (x.astype(np.int32).tobytes() for x in level))) for level in shown]
+    ends = np.frombuffer(ends, np.int32, len(words) + 1)
+    # parents only rise, so their steps take fewer bytes
+    shown = [{"parents": np.diff(parents, prepend=0), "labels": labels, "weights": weights} for parents, labels, weights in levels]
+    packed = [{name: _pressed(numbers) for name, numbers in level.items()} for level in shown]
+    return zstandard.compress(memoryview(data)[: ends[-1]], 1), _pressed(np.diff(ends)), packed
 
 
 def _unpacked(words: bytes, ends: bytes, levels: list[dict[str, bytes]]) -> tuple[pa.Array, list[Level]]:
-    own = pa.Array.from_buffers(pa.binary(), len(ends) // 4 - 1, [None, pa.py_buffer(ends), pa.py_buffer(words)])
-    arrays = [[np.frombuffer(level[name], np.int32) for name in ("parents", "labels", "weights")] for level in levels]
-    return own, [(np.cumsum(steps, dtype=np.int64), labels, weights) for steps, labels, weights in arrays]
+    places = np.cumsum(np.append(0, _numbers(ends)), dtype=np.int32)
+    own = pa.Array.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(zstandard.decompress(words))])
+    return own, [(np.cumsum(_numbers(level["parents"]), dtype=np.int64), _numbers(level["labels"]), _numbers(level["weights"])) for level in levels]
 
 
-def range_bounds(texts: DataFrame, longest: int, ranges: int) -> dict[str, list[tuple[bytes, ...]]]:
-    """Bounds that part the phrases of all languages into about ``ranges`` ranges of like size.
+def range_bounds(texts: DataFrame, longest: int, ranges: int) -> list[tuple[str, tuple[bytes, ...]]]:
+    """Sorted bounds that part the phrases of all languages into at most ``ranges`` ranges of like size.
 
     They come from phrases of some texts, as many as grow with ``ranges``, and only decide which task counts what.
     """
@@ -172,16 +183,14 @@ def range_bounds(texts: DataFrame, longest: int, ranges: int) -> dict[str, list[
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
                 words = [word for part in split_words(text) for word in part if word and word != END]
-                starts = range(0, len(words) - longest, max(1, len(words) // PER_TEXT))
+                starts = range(len(words) % APART, len(words) - longest, max(APART, len(words) // PLACES))
                 found = [words[start : start + longest] for start in starts]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.list_(pa.binary()))], ["lang", "words"])
 
-    wanted = ranges * LOOKED_AT / PER_TEXT
-    share = min(1.0, wanted / max(1, texts.count()))
+    share = min(1.0, ranges * TEXTS_PER_RANGE / max(1, texts.count()))
     seen = map_batches(texts.sample(share, seed=1), look, "lang string, words array<binary>").toArrow()
     found = sorted(zip(seen["lang"].to_pylist(), map(tuple, seen["words"].to_pylist())))
-    chosen = sorted({found[i * len(found) // ranges] for i in range(1, ranges)}) if found else []
-    return {lang: [words for _, words in own] for lang, own in groupby(chosen, key=lambda x: x[0])}
+    return sorted({found[i * len(found) // ranges] for i in range(1, ranges)}) if found else []
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -191,7 +200,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = docs.sparkSession.sparkContext.broadcast(range_bounds(texts, longest, ranges))
+    chosen = range_bounds(texts, longest, ranges)
+    bounds = docs.sparkSession.sparkContext.broadcast(chosen)
 
     def transducers(codes: _Codes, seen: list[np.ndarray], lang: str) -> Iterator[pa.RecordBatch]:
         named = pa.array(codes, pa.binary())
@@ -199,9 +209,10 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
         rank = np.empty(len(order) + 1, np.int64)
         rank[order] = np.arange(len(order))
         rank[-1] = -1  # the end of a piece
-        own_bounds = bounds.value.get(lang, [])
+        before = bisect_left(bounds.value, (lang,))
+        own_bounds = [words for other, words in bounds.value[before:] if other == lang]
         for part, words, levels in cut(named.take(pa.array(order)), count_ngrams(rank[np.concatenate(seen)], longest), own_bounds):
-            columns = [[lang], [part], *([x] for x in _packed(words, levels))]
+            columns = [[lang], [before + part], *([x] for x in _packed(words, levels))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +248,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     level = pa.struct([("parents", pa.binary()), ("labels", pa.binary()), ("weights", pa.binary())])
     names = ["lang", "part", "words", "ends", "levels"]
     types = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.list_(level)]
-    return map_batches(texts, count, TRANSDUCER).groupBy("lang", "part").applyInArrow(merge, "lang string, size int, phrase string, f bigint")
+    pieces = map_batches(texts, count, TRANSDUCER).repartitionById(len(chosen) + 1, "part")
+    return pieces.groupBy("part", "lang").applyInArrow(merge, "lang string, size int, phrase string, f bigint")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, covered: int = 50) -> DataFrame:
