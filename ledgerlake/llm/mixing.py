@@ -45,18 +45,18 @@ def divide(nodes: DataFrame) -> DataFrame:
 
 def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, float], budget: float | None, epochs: int) -> DataFrame:
     """``supply`` (``levels`` and ``tokens``, one row per leaf) with the ``budget`` of every leaf."""
-    paths = {f"path{i}": F.concat_ws("/", *levels[: i + 1]) for i in range(len(levels))}
+    paths = {f"path{i}": F.array(*levels[: i + 1]) for i in range(len(levels))}
     given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
 
     def weight(path: str) -> Column:
-        return F.lit(1.0) if given is None else F.coalesce(F.element_at(given, F.col(path)).cast("double"), F.lit(1.0))
+        return F.lit(1.0) if given is None else F.coalesce(F.element_at(given, F.array_join(path, "/")).cast("double"), F.lit(1.0))
 
     tree = supply.withColumns(paths)
     wanted = F.least(F.lit(1.0), *[weight(path) for path in paths]) > 0
     tree = tree.withColumn("capacity", F.when(wanted, F.col("tokens") * float(epochs)).otherwise(0.0))
     total = F.sum("tokens").cast("double") if budget is None else F.lit(float(budget))
-    shares = tree.agg(total.alias("budget")).select(F.lit("").alias("above"), "budget")
-    above = F.lit("")
+    above = F.array().cast("array<string>")
+    shares = tree.agg(total.alias("budget")).select(above.alias("above"), "budget")
     for path in paths:
         nodes = tree.groupBy(above.alias("above"), F.col(path).alias("node")).agg(F.sum("capacity").alias("capacity"))
         shares = divide(nodes.withColumn("weight", weight("node")).join(shares, "above")).withColumnRenamed("node", "above")
@@ -83,8 +83,8 @@ def mix_sources(
     the epoch that remains those that begin before the budget ends, so that it exceeds its budget
     by less than one document.
 
-    Null level values form a branch ``(none)``. A null text has no tokens. Rows that share a ``doc_id``
-    (or have none) in a leaf have one place in its order and come or stay away together. An empty
+    Null level values form a branch ``(none)``. A null text has no tokens. Only rows of a leaf that share both
+    ``doc_id`` and text have one place in its order and come or stay away together. An empty
     table gives an empty result. Column names of ``docs`` do not matter beyond those that the
     expressions use and ``doc_id``.
 
@@ -95,10 +95,12 @@ def mix_sources(
     names = list(levels)
     leaf = F.struct(*[F.coalesce(F.expr(e).cast("string"), F.lit("(none)")).alias(n) for n, e in levels.items()])
     tokens = F.coalesce(F.expr(size), F.lit(0)).cast("bigint")
-    sizes = stored(docs.select(leaf.alias("leaf"), "doc_id", tokens.alias("tokens")), "sizes").select("leaf.*", "doc_id", "tokens")
+    # apart from the id, so that rows without one, or with a repeated one, have places of their own
+    key = F.xxhash64("doc_id", "text")
+    sizes = stored(docs.select(leaf.alias("leaf"), key.alias("key"), tokens.alias("tokens")), "sizes").select("leaf.*", "key", "tokens")
 
-    def place(of_epoch: Column) -> Column:
-        return F.xxhash64(F.lit(seed), of_epoch, F.col("doc_id"))
+    def place(of_epoch: Column, key: str | Column = "key") -> Column:
+        return F.xxhash64(F.lit(seed), of_epoch, key)
 
     supply = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(supply, names, weights, budget, epochs)
@@ -113,12 +115,12 @@ def mix_sources(
     so_far = F.sum("in_slice").over(Window.partitionBy(*names).orderBy("slice")) - F.col("in_slice")
     last = sums.withColumn("before", so_far).where("before < rest").groupBy(*names).agg(F.max_by(F.struct("slice", "before"), "slice").alias("last"))
     ranked = partly.join(last.select(*names, "last.*"), [*names, "slice"])
-    earlier = Window.partitionBy(*names).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*names).orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
     ranked = ranked.withColumn("begins", F.col("before") + F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     ends = ranked.where("begins < rest").groupBy(*names).agg(F.max("place").alias("last_place"))
     taken = plan.join(ends, names, "left").select(F.struct(*names).alias("mix_leaf"), F.struct("whole", "last_place").alias("mix_plan"))
 
     own = docs.withColumn("mix_leaf", leaf).join(broadcast_if_small(stored(taken, "leaf_ends")), "mix_leaf")
-    within = F.coalesce(place(F.col("mix_plan.whole")) <= F.col("mix_plan.last_place"), F.lit(False))
+    within = F.coalesce(place(F.col("mix_plan.whole"), key) <= F.col("mix_plan.last_place"), F.lit(False))
     copies = F.array_repeat(F.lit(0), F.col("mix_plan.whole") + within.cast("int"))  # empty: not taken
     return own.select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode(copies).alias(epoch, "mix_copy")).drop("mix_copy")

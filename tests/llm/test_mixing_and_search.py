@@ -37,6 +37,19 @@ def test_odd_documents_are_mixed(odd_documents, no_documents):
     assert mix_sources(no_documents, levels, {}, epoch="round").count() == 0
 
 
+def test_names_with_slashes_and_rows_without_ids(spark):
+    """Leaves whose joined names agree stay apart, and rows that share an id are taken one by one."""
+    levels = {"domain": "domain", "source": "source"}
+    rows = [(i, f"w{i} x", *(("a/b", "c") if i % 2 else ("a", "b/c"))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string, source string")
+    whole = mix_sources(docs, levels, {}, epochs=1).collect()
+    assert sorted(r.doc_id for r in whole) == list(range(100))
+    for doc_id in (None, 7):
+        alike = docs.withColumn("doc_id", F.lit(doc_id).cast("bigint"))
+        tokens = 2 * mix_sources(alike, levels, {}, budget=60.0, epochs=1).count()
+        assert 60 <= tokens < 60 + 2 * 2
+
+
 @pytest.mark.parametrize("scale", [1.0, 40.0])
 def test_search_equals_brute_force(spark, monkeypatch, scale):
     """Small buckets, lengths far apart, ties, a zero vector, and rows that take no part."""
