@@ -24,9 +24,10 @@ from ledgerlake.llm.storage import stored
 #: A prime under 2^31, so that products fit 64 bits, and two bases that together make 62-bit hashes.
 PRIME = 2_147_483_647
 BASES = (1_000_003, 998_244_353)
-#: Code points per window, and the values of a fingerprint.
-WINDOW = 16
+#: Code points per window, the values that each kind of window gives, and the texts that all kinds are taken of.
+WINDOWS = (16, 8, 4, 2, 1)
 VALUES = 64
+SHORT = 256
 
 _NONE = np.iinfo(np.uint64).max
 _powers: dict[int, np.ndarray] = {}
@@ -84,16 +85,15 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
 
 
 def common_window(length: int) -> int:
-    """Code points per window when the shorter of two texts has ``length``: an eighth of it, 2 to
-    ``WINDOW``, so that half a text still holds nearly half of its windows; 1 for texts under 4."""
-    return min(WINDOW, max(length // 8, 2 if length >= 4 else 1))
+    """Code points per window when the shorter of two texts has ``length``: the largest of ``WINDOWS`` up
+    to an eighth of it, so that half a text still holds nearly half of its windows, and 2 or 1 for the shortest."""
+    return max(w for w in WINDOWS if w <= max(length // 8, 2 if length >= 4 else 1))
 
 
-def fingerprint(hashes: PrefixHashes, window: int = WINDOW) -> np.ndarray:
-    """``VALUES`` 16-bit values: window hashes fall into as many classes, each giving its smallest.
+def smallest_of_classes(hashes: PrefixHashes, window: int) -> np.ndarray:
+    """``VALUES`` 16-bit values: window hashes fall into as many classes, each giving its smallest, 0 without windows.
 
-    A text shorter than a window is one window; a class without windows gives 0. Equal texts have
-    equal fingerprints, and the more windows two texts share, the more values agree.
+    A text shorter than a window is one window.
     """
     smallest = np.full(VALUES, _NONE, np.uint64)
     if hashes.length:
@@ -104,12 +104,28 @@ def fingerprint(hashes: PrefixHashes, window: int = WINDOW) -> np.ndarray:
     return np.where(smallest == _NONE, 0, 1 + (smallest >> np.uint64(8)) % np.uint64(0xFFFF)).astype(">u2")
 
 
+def fingerprint(hashes: PrefixHashes) -> np.ndarray:
+    """The values of a text's longest windows; for a text under ``SHORT`` code points also its length and
+    the values of all shorter windows.
+
+    Equal texts have equal fingerprints, and the more windows two texts share, the more values agree.
+    """
+    if hashes.length >= SHORT:
+        return smallest_of_classes(hashes, WINDOWS[0])
+    return np.concatenate([*(smallest_of_classes(hashes, w) for w in WINDOWS), [hashes.length]]).astype(">u2")
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The estimated share of windows that two texts have in common (0 to 1), from their fingerprints.
 
-    The share of agreeing values estimates common windows against all windows of both; it is
-    turned into common windows against the mean of either. Two texts without characters are alike.
+    Two short texts are compared by windows that suit the shorter one, others by the longest windows. The
+    share of agreeing values estimates common windows against all windows of both; it is turned into
+    common windows against the mean of either. Two texts without characters are alike.
     """
+    kind = 0
+    if min(len(a), len(b)) > VALUES:
+        kind = WINDOWS.index(common_window(int(min(a[-1], b[-1]))))
+    a, b = (x[kind * VALUES : (kind + 1) * VALUES] for x in (a, b))
     used = (a != 0) | (b != 0)
     if not used.any():
         return 1.0
@@ -117,15 +133,6 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return 2 * agreeing / (1 + agreeing)
 
 
-def alike(a: tuple[PrefixHashes, np.ndarray], b: tuple[PrefixHashes, np.ndarray]) -> float:
-    """The ``likeness`` of two texts, given with their fingerprints; where one is short, both are
-    fingerprinted anew by the same shorter windows."""
-    window = common_window(min(a[0].length, b[0].length))
-    if window == WINDOW:
-        return likeness(a[1], b[1])
-    return likeness(fingerprint(a[0], window), fingerprint(b[0], window))
-
-
 def replace_ending(text: str, following: str) -> str:
     """``text`` with its last half (rounded down) replaced by as much of the start of ``following``."""
     half = len(text) // 2
@@ -147,8 +154,8 @@ def _compared(doc_id: int | None, text: str, own: tuple[PrefixHashes, np.ndarray
         hashlib.sha256(edited.encode("utf-8")).hexdigest(),
         own[1].tobytes().hex(),
         print_.tobytes().hex(),
-        alike(own, (hashes, print_)),
-        alike(own, other),
+        likeness(own[1], print_),
+        likeness(own[1], other[1]),
         common_extension(own[0], 0, hashes, 0),
     )
 

@@ -29,11 +29,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: A type as written after a name, such as ``str``, ``Optional[str]``, ``&'static str`` or ``string | null``.
 _WORD = r"[A-Za-z_]++\d{0,3}+(?!\w)"
-_TYPE = rf"""(?:&(?:'\w{{1,40}}+[ \t]++)?+)?+{_WORD}(?:(?:\.|::){_WORD})*+(?:\[[^\]="'\n]{{0,80}}+\]|<[^="'\n]{{0,80}}>)*+\??+"""
+_TYPE = rf"""(?:&(?:'\w++[ \t]++)?+)?+{_WORD}(?:(?:\.|::){_WORD})*+(?:\[(?:[^\]:="'\n]|::)*+\]|<(?:[^:=>"'\n]|::|>(?=[ \t]*+[>,]))*+>)*+\??+"""
 #: A name, a type if there is one, an assignment sign, and a quoted or bare value. A type without a
 #: space before the sign needs a quoted value, as ``key: ab=cd`` may also be a value with a sign in it.
+#: Names are read from where their run of characters starts, so that a long run is read once.
 _PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]{0,199}+)["'\]]{0,2}[ \t]*+"""
+    r"""(?<![\w.-])(?:[^\WA-Za-z_]|[.-])*+(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+"""
     rf"""(?:(?P<type>[?!]?+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+|string)(?:[ \t]++=(?!=)|=(?=[ \t]*+["']))|:=|=>|[:=](?!=))[ \t]*+"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))"""
 )

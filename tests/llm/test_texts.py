@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
+import numpy as np
 import pytest
 
 from ledgerlake.llm.html_text import extract_text, visible_text
-from ledgerlake.llm.prefix_hashes import PrefixHashes, alike, common_extension, compare_with_next, fingerprint, replace_ending
+from ledgerlake.llm.prefix_hashes import PrefixHashes, common_extension, compare_with_next, fingerprint, likeness, replace_ending
 from ledgerlake.llm.secrets import assigned_literals, find_secrets, redact_secrets, scan_secrets
 from ledgerlake.llm.toxicity import drop_toxic, learn, score_toxicity, train
 
@@ -152,12 +154,31 @@ def test_short_texts_are_like_their_edited_texts():
         found = []
         for _ in range(40):
             text, other = ("".join(rng.sample(letters, length)) for _ in range(2))
-            a, b, c = ((h, fingerprint(h)) for h in map(PrefixHashes, (text, replace_ending(text, other), other)))
-            found.append((alike(a, b), alike(a, c)))
+            a, b, c = (fingerprint(PrefixHashes(x)) for x in (text, replace_ending(text, other), other))
+            found.append((likeness(a, b), likeness(a, c)))
         near_edited, near_other = (sum(x) / len(found) for x in zip(*found))
         assert 0.3 <= near_edited <= 0.6 and near_other < 0.1
 
 
+def test_likeness_follows_from_the_listed_fingerprints(odd_documents):
+    def read(shown: str) -> np.ndarray:
+        return np.frombuffer(bytes.fromhex(shown), ">u2")
+
+    rows = compare_with_next(odd_documents).collect()
+    assert all(r.near_edited == likeness(read(r.fingerprint), read(r.edited_fingerprint)) for r in rows)
+
+
+def test_secrets_of_long_names_and_types():
+    name = "password_" + "n" * 1000
+    for text in (f'{name} = "Xy7Gh2qP9zLm4"', f'password: Dict[{"str, " * 200}int] = "Xy7Gh2qP9zLm4"'):
+        start = text.index("Xy7")
+        assert (start, start + 13, "literal") in find_secrets(text)
+    started = time.monotonic()
+    for text in ("a1-" * 300_000, "a:b[ " * 200_000, "a:b< " * 200_000, "x" * 1_000_000):  # made up to be slow to read
+        assert find_secrets(text) == []
+    assert time.monotonic() - started < 20
+
+
 def test_edited_texts_follow_the_order_of_ids(odd_documents, no_documents):
     rows = sorted(odd_documents.select("doc_id", "text").collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text is not None, r.text or ""))
     texts = [r.text or "" for r in reversed(rows)]
