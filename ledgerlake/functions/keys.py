@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A plain whole number, possibly written with a zero fraction such as ``41307.0``.
 WHOLE_PLAIN = r"^([+-]?[0-9]+)(\.0*)?$"
 # Any decimal number: sign, digits, optional fraction, optional exponent such as ``1e3``.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-_WIDE = T.DecimalType(38, 18)
+DECIMAL_NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,13 +20,18 @@ def coerce_id(text: Column | str) -> Column:
     41307 and ``'1e3'`` gives 1000; fractions, junk, blanks and overflow give NULL."""
     s = F.trim(_col(text))
     plain = F.regexp_extract(s, WHOLE_PLAIN, 1).try_cast("bigint")
-    wide = s.try_cast(_WIDE)
-    via_decimal = F.when(wide == F.floor(wide), wide.try_cast("bigint"))
-    return (
-        F.when(s.rlike(WHOLE_PLAIN), plain)
-        .when(s.rlike(DECIMAL_NUMBER), via_decimal)
-        .cast("bigint")
-    )
+    return F.when(s.rlike(WHOLE_PLAIN), plain).when(s.rlike(DECIMAL_NUMBER), _shifted_whole(s)).cast("bigint")
+
+
+def _shifted_whole(number: Column) -> Column:
+    """The value of a number with a fraction or exponent if it is whole, told by its digits, as a
+    conversion would round tiny fractions away."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, DECIMAL_NUMBER, i) for i in range(1, 5))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    before = F.length(digits) - F.length(fraction) + shift  # digits before the decimal mark
+    kept = F.when(before.between(1, 19) & F.substring(digits, before.cast("int") + 1, F.length(digits)).rlike("^0*$"), F.rpad(digits, before.cast("int"), "0"))
+    return F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, kept)).try_cast("bigint")
 
 
 def whole_number_text(text: Column | str) -> Column:

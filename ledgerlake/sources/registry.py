@@ -52,8 +52,9 @@ def scan_registry(spark: SparkSession, path: str, strict: bool = False, multilin
     # a scan of some columns only could not tell how many fields a line has
     raw = raw.option("columnPruning", "false").csv(path)
     # an empty surplus field reads as NULL, but only a line that fills the surplus column has no
-    # deviating text; further empty fields show as separators
-    separators = ~F.col(_LINE).contains('"') & (F.size(F.split(_LINE, sep)) > len(names))
+    # deviating text; further empty fields show as separators outside quotes
+    bare = F.regexp_replace(_LINE, '"[^"]*"', "")
+    separators = ~bare.contains('"') & (F.size(F.split(bare, sep)) > len(names))
     over = F.col(_OVERFLOW).isNotNull() | F.col(_LINE).isNull() | separators
     if strict:
         keep = F.when(over, F.raise_error(F.lit(f"registry line with too many fields in {path}"))).otherwise(F.lit(True))

@@ -78,10 +78,10 @@ def test_line_breaks_and_large_numbers_survive_the_text_export(spark):
 
 
 def test_registry_line_with_an_empty_surplus_field_is_skipped(spark, tmp_path):
-    (tmp_path / "registry.csv").write_text("REG;NOME\n1;A\n2;B;\n2;B;;\n3\n", encoding="iso-8859-1")
+    (tmp_path / "registry.csv").write_text('REG;NOME\n1;A\n2;B;\n2;B;;\n"2";"B";;\n"2";"B;;b";\n3\n4;"C;;""c"\n', encoding="iso-8859-1")
     read = scan_registry(spark, str(tmp_path / "registry.csv"))
-    assert [tuple(r) for r in read.orderBy("REG").collect()] == [("1", "A"), ("3", None)]
-    assert sorted(r.REG for r in read.select("REG").collect()) == ["1", "3"]  # also when only some columns are read
+    assert [tuple(r) for r in read.orderBy("REG").collect()] == [("1", "A"), ("3", None), ("4", 'C;;"c')]
+    assert sorted(r.REG for r in read.select("REG").collect()) == ["1", "3", "4"]  # also when only some columns are read
 
 
 def test_damaged_members_and_very_long_fields(spark, tmp_path):

@@ -39,6 +39,11 @@ def test_coerce_id(spark):
     assert got == [41307, 41307, 41307, 123, 123, 1000, None, None, None, None, None, None, None, None]
 
 
+def test_only_whole_values_are_ids_however_small_the_rest(spark):
+    values = ["1e-20", "5.0000000000000000001", "1.50e1", "1.55e1", "-1.2e1", "100e-2", "10e-2", "1e19", "0e99999999999", "92233720368547758.07e2"]
+    assert _one(spark, values, coerce_id) == [None, None, 15, None, -12, 1, None, None, 0, 9223372036854775807]
+
+
 def test_format_br_amount_examples_and_round_trip(spark):
     values = ["1234567.50", "605.19", "-30.00", "0.00", None, "0.01", "-1234.5"]
     got = _one(spark, values, lambda c: format_br_amount(c.cast("decimal(18,2)")))
