@@ -60,9 +60,10 @@ def compare_listings(before: DataFrame | None, now: DataFrame) -> DataFrame:
     return quarters.select("year", "quarter", "added", "changed", "removed", rewritten.alias("rewritten"), "lines", "total")
 
 
-def dated_claims(archives: DataFrame, files: DataFrame, lines: DataFrame, quarters: DataFrame) -> DataFrame:
+def dated_claims(archives: DataFrame, files: DataFrame, lines: DataFrame, quarters: list[tuple[int, str]]) -> DataFrame:
     """Expense rows of the ledger files of some quarters; lines of other files are not read beyond their file id."""
-    periods = derive_period_from_file(archives, files).join(F.broadcast(quarters), ["year", "quarter"]).select("file_id", "year", "quarter")
+    chosen = files.sparkSession.createDataFrame(quarters, "year int, quarter string")
+    periods = derive_period_from_file(archives, files).join(F.broadcast(chosen), ["year", "quarter"]).select("file_id", "year", "quarter")
     claims = claim_lines_per_file(files.join(per_file_side(periods.select("file_id")), "file_id", "semi"), lines)
     dated = claims.join(per_file_side(periods), "file_id")
     return dated.select(coerce_id("registration").alias("operator_id"), "year", "quarter", "amount", F.lit(FACT_DESCRIPTION).alias("description"), "source_file")
@@ -79,10 +80,9 @@ def sync_warehouse(spark: SparkSession, archives: DataFrame, files: DataFrame, l
     file_listing(archives, files, lines).write.parquet(listing)
     before = spark.read.parquet(path) if path else None
     report = compare_listings(before, spark.read.parquet(listing))
-    touched = report.where("rewritten").select("year", "quarter")
-    quarters = [(row.year, row.quarter) for row in touched.collect()]  # one row per calendar quarter
+    quarters = [(row.year, row.quarter) for row in report.where("rewritten").collect()]  # one row per calendar quarter
     if quarters or not path:
-        rows = dated_claims(archives, files, lines, touched)
+        rows = dated_claims(archives, files, lines, quarters)
         replace_quarters(spark, warehouse, "expenses", rows, quarters if path else None)
         record_versions(spark, warehouse, LOADED_FILES, [(version + 1, listing, None, None)])
     return report
