@@ -41,7 +41,7 @@ IMPLIED = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})),
     "option": ({"option"}, {"select", "optgroup", "datalist"}),
     "optgroup": ({"optgroup", "option"}, {"select"}),
-}
+}
 #: Rows that a cell can reach over at most.
 TALLEST = 65_534
 

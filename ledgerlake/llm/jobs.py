@@ -37,7 +37,7 @@ MIX_LEVELS = {"domain": "if(source = 'src0', 'crawl', 'curated')", "lang": "lang
 MIX_WEIGHTS = {
     "crawl": 1.0, "crawl/en": 6.0, "crawl/de": 2.0, "crawl/fr": 2.0, "crawl/es": 2.0,
     "curated": 2.0, "curated/en": 6.0, "curated/de": 2.0, "curated/fr": 2.0, "curated/es": 2.0,
-}
+}
 
 
 def vocabulary(name: str) -> str:

@@ -44,7 +44,7 @@ NAME_SCORES = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
     "credential": 0.8, "credentials": 0.8, "private": 0.5, "auth": 0.5, "key": 0.5, "api": 0.4, "access": 0.4,
     "signing": 0.4, "encryption": 0.4, "session": 0.3, "salt": 0.5,
-}
+}
 #: Values that stand in for a secret.
 PLACEHOLDERS = re.compile(r"(?i)^(?:none|null|true|false|changeme|example|placeholder|redacted|[x*.]+|<.*>|\$\{?.*)$")
 
