@@ -68,4 +68,4 @@ def expenses_as_registered(expenses: DataFrame, history: DataFrame) -> DataFrame
         "operator_id", "year", "quarter", "amount",
         F.coalesce("_name", F.lit(UNKNOWN_NAME)).alias("legal_name"),
         F.coalesce("_state", F.lit(UNKNOWN_STATE)).alias("state"),
-    )
+    )

@@ -30,7 +30,7 @@ LANDED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("query, sql", [
     (jobs.amounts_by_evidence, number_formats.AMOUNTS_BY_EVIDENCE_SQL),
     (jobs.trailing_year_stats, trailing.TRAILING_YEAR_STATS_SQL),
-])
+])
 def test_results_equal_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck_for(sf001), sql)
 

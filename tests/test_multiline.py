@@ -16,7 +16,7 @@ from ledgerlake.sources.multiline import scan_multiline_csv, split_record
     ('a;"b;""c""";', ["a", 'b;"c"', ""]),
     ('"x\ny"', ["x\ny"]),
     ('a"b;c', ['a"b', "c"]),
-])
+])
 def test_fields_of_a_record(text, fields):
     assert split_record(text) == fields
 
