@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions import amounts
-from ledgerlake.operators import analytics, coverage, forecast, ledger, lookup, number_formats, registry, sketches
+from ledgerlake.operators import analytics, coverage, cube, forecast, ledger, lookup, number_formats, registry, sketches
 from ledgerlake.plans import consolidate as consolidation_plan
-from ledgerlake.plans import balances, development, refresh, report, restatements, trailing, warehouse
+from ledgerlake.plans import balances, development, loss_ratio as ratios, refresh, report, restatements, trailing, warehouse
 from ledgerlake.plans import operator_history as registrations
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import archives, delimited, statements
@@ -438,6 +438,28 @@ def balance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.balance_rollforward(t.statement_archives, t.statement_files, t.ledger_lines)
 
 
+def ultimate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quarter's claims are expected to come to once all statements are in."""
+    return development.ultimate_claims(claims_development(spark, tables_dir))
+
+
+def account_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing balances at every level of the chart of accounts, per quarter."""
+    return balances.account_tree(balance_rollforward(spark, tables_dir))
+
+
+def loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's claims against its premium income, per quarter."""
+    t = _t(spark, tables_dir)
+    return ratios.loss_ratio(t.statement_archives, t.statement_files, t.ledger_lines)
+
+
+def expense_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expense totals for every combination of state, modality, year and quarter."""
+    t = _t(spark, tables_dir)
+    return cube.expense_cube(t.claim_expenses, t.plan_operators)
+
+
 def missing_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of quarters in which a registered operator filed no expenses."""
     t = _t(spark, tables_dir)

@@ -82,3 +82,40 @@ SELECT b.*, CAST(b.closing - b.opening AS DECIMAL(38,2)) AS movement, q.closing
 FROM b LEFT JOIN b q ON q.operator_id = b.operator_id AND q.account = b.account
  AND q.year * 4 + CAST(q.quarter[1] AS INTEGER) + 1 = b.year * 4 + CAST(b.quarter[1] AS INTEGER)
 """
+
+
+def account_tree(balances: DataFrame) -> DataFrame:
+    """Opening and closing balances at every level of the chart of accounts, per quarter, from ``balance_rollforward``.
+
+    An account whose code begins a longer one of the same operator and quarter is a subtotal and
+    left out. In the order of codes the next one shows that, and the one before shows under which
+    beginnings the operator was counted already, so operators are counted without a distinct count.
+    """
+    in_order = Window.partitionBy("operator_id", "year", "quarter").orderBy("account")
+    accounts = balances.select("operator_id", "year", "quarter", "account", "opening", "closing", F.lead("account").over(in_order).alias("_next"))
+    whole = accounts.where(~F.coalesce(F.startswith("_next", "account"), F.lit(False)) & (F.col("account") != ""))
+    whole = whole.withColumn("_before", F.lag("account").over(in_order))
+    levels = whole.withColumn("level", F.explode(F.sequence(F.lit(1), F.length("account"))))
+    levels = levels.withColumn("code", F.substring("account", F.lit(1), F.col("level")))
+    first = ~F.coalesce(F.startswith("_before", "code"), F.lit(False))
+    per_account = levels.groupBy("year", "quarter", "code", "level", "account").agg(
+        F.sum(first.cast("int")).alias("operators"), F.sum("opening").alias("opening"), F.sum("closing").alias("closing")
+    )
+    return per_account.groupBy("year", "quarter", "code", "level").agg(
+        F.sum("operators").alias("operators"),
+        F.count(F.lit(1)).alias("accounts"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("opening", "closing")],
+    )
+
+
+ACCOUNT_TREE_SQL = f"""
+WITH b AS ({BALANCE_ROLLFORWARD_SQL}),
+w AS (
+  SELECT * FROM b WHERE NOT EXISTS (
+    SELECT 1 FROM b l WHERE l.operator_id = b.operator_id AND l.year = b.year AND l.quarter = b.quarter
+      AND l.account <> b.account AND starts_with(l.account, b.account))),
+c AS (SELECT *, CAST(unnest(range(1, length(account) + 1)) AS INTEGER) AS level FROM w)
+SELECT year, quarter, substring(account, 1, level) AS code, level, COUNT(DISTINCT operator_id) AS operators, COUNT(DISTINCT account) AS accounts,
+       CAST(SUM(opening) AS DECIMAL(38,2)) AS opening, CAST(SUM(closing) AS DECIMAL(38,2)) AS closing
+FROM c GROUP BY ALL
+"""

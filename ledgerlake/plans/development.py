@@ -135,3 +135,46 @@ w AS (
 t AS (SELECT year, quarter, age, COUNT(*) AS operators, CAST(SUM(w.total) AS DECIMAL(38,2)) AS total FROM w GROUP BY year, quarter, age)
 SELECT *, CAST(total - lag(total) OVER (PARTITION BY year, quarter ORDER BY age) AS DECIMAL(38,2)) AS change FROM t
 """
+
+
+def ultimate_claims(development: DataFrame) -> DataFrame:
+    """What each quarter's claims will come to, by the chain-ladder method, from ``claims_development``.
+
+    Totals grow from one age to the next by the factor seen over all quarters that have reached
+    both. A quarter's known total is multiplied by the factors of the ages still ahead of it, up to
+    that of the oldest quarter. The table has one row per quarter and age, however many lines there
+    are, so windows over all of it stay small.
+    """
+    everything, by_age = Window.partitionBy(F.lit(0)), Window.partitionBy("year", "quarter").orderBy("age")
+    period = period_index("year", "quarter")
+    present = (F.max(period + F.col("age")).over(everything) - period).cast("int")
+    totals = development.select("year", "quarter", "age", "total", present.alias("_present"), F.lead("age").over(by_age).alias("_next"))
+    # the last total holds until now
+    totals = totals.withColumn("age", F.explode(F.sequence("age", F.coalesce(F.col("_next") - 1, F.col("_present")))))
+    steps = totals.select("age", "total", F.lead("total").over(by_age).alias("_later")).dropna()
+    before, after = F.sum("total"), F.sum("_later")
+    factors = steps.groupBy(F.col("age").alias("_step")).agg(F.when(before > 0, after.cast("double") / before.cast("double")).alias("_factor"))
+    now = totals.where(F.col("age") == F.col("_present")).select("year", "quarter", "age", F.col("total").alias("known"), F.max("age").over(everything).alias("_oldest"))
+    ahead = F.when(F.col("age") < F.col("_oldest"), F.sequence("age", F.col("_oldest") - 1))
+    ahead = now.withColumn("_step", F.explode_outer(ahead)).join(factors, "_step", "left")
+    grown = ahead.groupBy("year", "quarter", "age", "known").agg(F.product(F.coalesce("_factor", F.lit(1.0))).alias("factor"))
+    return grown.withColumn("ultimate", F.col("known").cast("double") * F.col("factor"))
+
+
+ULTIMATE_CLAIMS_SQL = f"""
+WITH d AS (SELECT *, year * 4 + CAST(quarter[1] AS INTEGER) - 1 AS i FROM ({CLAIMS_DEVELOPMENT_SQL})),
+q AS (SELECT year, quarter, i, min(age) AS first, (SELECT max(i + age) FROM d) - i AS present FROM d GROUP BY ALL),
+a AS (SELECT year, quarter, present, unnest(range(first, present + 1)) AS age FROM q),
+t AS (
+  SELECT a.*, (SELECT arg_max({{'total': d.total}}, d.age) FROM d WHERE d.year = a.year AND d.quarter = a.quarter AND d.age <= a.age).total AS total
+  FROM a),
+f AS (
+  SELECT t.age, CASE WHEN SUM(t.total) > 0 THEN CAST(SUM(n.total) AS DOUBLE) / CAST(SUM(t.total) AS DOUBLE) ELSE 1 END AS factor
+  FROM t JOIN t n ON n.year = t.year AND n.quarter = t.quarter AND n.age = t.age + 1
+  WHERE t.total IS NOT NULL AND n.total IS NOT NULL GROUP BY t.age),
+g AS (
+  SELECT year, quarter, CAST(age AS INTEGER) AS age, CAST(total AS DECIMAL(38,2)) AS known,
+         coalesce((SELECT product(f.factor) FROM f WHERE f.age >= t.age AND f.age < (SELECT max(present) FROM q)), 1) AS factor
+  FROM t WHERE age = present)
+SELECT *, CAST(known AS DOUBLE) * factor AS ultimate FROM g
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake import jobs
-from ledgerlake.operators import coverage
-from ledgerlake.plans import balances, development
+from ledgerlake.operators import coverage, cube
+from ledgerlake.plans import balances, development, loss_ratio
 from ledgerlake.plans import consolidate_sql as q
 from tests.compare import assert_same
 from tests.conftest import duck_for
@@ -45,6 +45,10 @@ CASES = {
     "restated_lines_booking": (jobs.restated_lines_booking, development.RESTATED_LINES_BOOKING_SQL),
     "claims_development": (jobs.claims_development, development.CLAIMS_DEVELOPMENT_SQL),
     "balance_rollforward": (jobs.balance_rollforward, balances.BALANCE_ROLLFORWARD_SQL),
+    "ultimate_claims": (jobs.ultimate_claims, development.ULTIMATE_CLAIMS_SQL),
+    "account_tree": (jobs.account_tree, balances.ACCOUNT_TREE_SQL),
+    "loss_ratio": (jobs.loss_ratio, loss_ratio.LOSS_RATIO_SQL),
+    "expense_cube": (jobs.expense_cube, cube.EXPENSE_CUBE_SQL),
     "missing_quarters": (jobs.missing_quarters, coverage.MISSING_QUARTERS_SQL),
     "claims_by_account_code": (jobs.claims_by_account_code, q.CLAIMS_BY_ACCOUNT_CODE_SQL),
 }
