@@ -88,22 +88,22 @@ class IncrementalConsolidation:
             )
             totals.write.mode("overwrite").parquet(self._path("file_totals", batch_id))
             batch_totals = period_totals(self.spark.read.parquet(self._path("file_totals", batch_id)))
-            previous = self._periods_before(batch_id)
+            previous = self._state_before("periods", batch_id)
             state = batch_totals if previous is None else merge_period_totals(previous, batch_totals)
             state.write.mode("overwrite").parquet(self._path("periods", batch_id))
             self._last_state = batch_id
         finally:
             files.unpersist()
 
-    def _periods_before(self, batch_id: int) -> DataFrame | None:
-        """The period state written by the latest batch before ``batch_id``, if any: the one
+    def _state_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """The state ``name`` written by the latest batch before ``batch_id``, if any: the one
         this process wrote last, or after a restart the latest found in the output."""
         if self._last_state is not None and self._last_state < batch_id:
-            return self.spark.read.parquet(self._path("periods", self._last_state))
-        periods = self._read("periods")
-        if periods is None:
+            return self.spark.read.parquet(self._path(name, self._last_state))
+        states = self._read(name)
+        if states is None:
             return None
-        earlier = periods.where(F.col("batch_id") < batch_id)
+        earlier = states.where(F.col("batch_id") < batch_id)
         last = earlier.agg(F.max("batch_id")).first()[0]
         if last is None:
             return None
