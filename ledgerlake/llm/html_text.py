@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ IMPLIED = {
 }
 #: Rows that a cell can reach over at most.
 TALLEST = 65_534
+#: Open elements up to which layout goes, as in browsers; what lies deeper is shown on lines of its own there.
+DEEPEST = 512
 
 
 class Cells(list):
@@ -66,6 +69,7 @@ class Element:
     span: int = 1
     height: int = 1
     covered: dict[int, int] = field(default_factory=dict)  # columns that cells above reach into, and for how many rows
+    too_deep: bool = False  # its content goes straight to the element around it
 
     def lines(self) -> list[str]:
         """The content laid out: lines of text, blocks apart from each other."""
@@ -139,7 +143,10 @@ def _close(stack: list[Element]) -> None:
     tag = element.tag
     if not element.displayed:
         return
-    if tag not in BLOCKS:
+    if element.too_deep:
+        if tag in BLOCKS:
+            parent.items.append("\x0b")
+    elif tag not in BLOCKS:
         parent.items.extend(element.items)
         parent.rows.extend(element.rows)
     elif tag in ("td", "th"):
@@ -209,7 +216,7 @@ def visible_text(html: str) -> str:
         if token["close"]:
             if open_tags.get(tag):
                 limits = {"td", "th", "table"} if tag not in BLOCKS else {"table"} if tag not in ("table", "html", "body") else set()
-                for element in reversed(stack[1:]):
+                for element in islice(reversed(stack), len(stack) - 1):
                     if element.tag == tag:
                         while stack[-1] is not element:
                             close()
@@ -221,7 +228,7 @@ def visible_text(html: str) -> str:
         ended, limits = IMPLIED.get(tag, ((), ()))
         if any(open_tags.get(e) for e in ended):
             outermost = None
-            for element in reversed(stack[1:]):
+            for element in islice(reversed(stack), len(stack) - 1):
                 if element.tag in limits:
                     break
                 if element.tag in ended:
@@ -236,7 +243,12 @@ def visible_text(html: str) -> str:
                 stack[-1].items.append("\x0b")
         if tag in VOID:
             continue
-        stack.append(_opened(tag, token["attributes"], stack[-1]))
+        element, parent = _opened(tag, token["attributes"], stack[-1]), stack[-1]
+        if len(stack) > DEEPEST and parent.displayed and element.displayed:
+            element.too_deep, element.items, element.rows = True, parent.items, parent.rows
+            if tag in BLOCKS:
+                parent.items.append("\x0b")
+        stack.append(element)
         open_tags[tag] = open_tags.get(tag, 0) + 1
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)

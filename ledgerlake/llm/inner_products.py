@@ -1,10 +1,10 @@
 """Exact search for the largest inner products, in buckets of vectors of like length.
 
-Vectors are sorted by length and cut into buckets. From a first bucket every query gets a score
-that its k-th best result must reach. In any other bucket that score, divided by the lengths of
-the query and of the bucket's longest vector, is a cosine threshold of the bucket's own: above 1 the
-bucket is skipped; a high one bounds single coordinates of the unit vectors, a low one only
-their lengths. What is left is verified by its exact product.
+Vectors are sorted by length and cut into buckets, and a task takes a block of queries through a run
+of buckets, longest vectors first. The k-th best score so far, divided by the lengths of the query
+and of the bucket's longest vector, is a cosine threshold of the bucket's own: above 1 the bucket is
+skipped; a high one bounds single coordinates of the unit vectors, a low one only their lengths.
+What is left is verified by its exact product. A task returns k results per query at most.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql.window import Window
 from ledgerlake.llm.batches import map_batches
 from ledgerlake.llm.storage import stored
 
-#: Vectors per bucket and queries per block.
-BUCKET, BLOCK = 2048, 256
+#: Vectors per bucket and, on average, buckets per run and queries per block.
+BUCKET, RUN, BLOCK = 2048, 16, 1024
 #: Cosine from which coordinates are bounded, and how many of the query's largest are used.
 HIGH_COSINE, COORDINATES = 0.5, 3
 
@@ -90,28 +90,62 @@ def best_of_bucket(
     return ids[at[order]], scores[order]
 
 
-def _searched(pairs: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``vec_id`` and ``score`` of up to ``k`` results for each query of each block in its bucket."""
-    columns = ["ids", "vectors", "dim", "query_ids", "queries", "least"]
+class _Best:
+    """The ``k`` best results so far of a block of queries, as buckets come by."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.queries: list[tuple[int, np.ndarray]] = []
+        self.ids: list[np.ndarray] = []
+        self.scores: list[np.ndarray] = []
+
+    def ask(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.queries.extend(zip(ids.tolist(), vectors))
+        self.ids.extend([np.empty(0, np.int64)] * len(ids))
+        self.scores.extend([np.empty(0, np.int64)] * len(ids))
+
+    def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+        order = np.argsort(-lengths, kind="stable")
+        ids, vectors, lengths = ids[order], vectors[order], lengths[order]
+        units = vectors / np.maximum(lengths, 1e-300)[:, None]
+        for i, (query_id, query) in enumerate(self.queries):
+            least = float(self.scores[i][-1]) if len(self.scores[i]) == self.k else float("-inf")
+            found, scores = best_of_bucket(query_id, query, least, ids, vectors, lengths, units, self.k)
+            if len(found):
+                found, scores = np.concatenate([self.ids[i], found]), np.concatenate([self.scores[i], scores])
+                order = np.lexsort((found, -scores))[: self.k]
+                self.ids[i], self.scores[i] = found[order], scores[order]
+
+    def results(self) -> pa.RecordBatch:
+        query_ids = np.repeat([q for q, _ in self.queries], list(map(len, self.ids))).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(query_ids), pa.array(np.concatenate(self.ids)), pa.array(np.concatenate(self.scores))], ["query_id", "vec_id", "score"]
+        )
+
+
+def _searched(rows: DataFrame, k: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of up to ``k`` results for each query of each (dim, block, run).
+
+    Of each such group the rows that ask come first, then the buckets.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, best = None, _Best(k)
         for batch in batches:
-            for ids, vectors, dim, query_ids, queries, least in zip(*batch.columns):
-                ids = ids.values.to_numpy()
-                vectors = np.frombuffer(vectors.as_py(), "<i8").reshape(len(ids), dim.as_py())
-                lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
-                order = np.argsort(-lengths, kind="stable")
-                ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-                units = vectors / np.maximum(lengths, 1e-300)[:, None]
-                queries = np.frombuffer(queries.as_py(), "<i8").reshape(-1, dim.as_py())
-                found = [
-                    (np.full(len(best), q), best, scores)
-                    for q, query, low in zip(query_ids.as_py(), queries, least.as_py())
-                    for best, scores in [best_of_bucket(q, query, low, ids, vectors, lengths, units, k)]
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
-    return map_batches(pairs.select(*columns), each, "query_id bigint, vec_id bigint, score bigint")
+            for dim, block, run, asks, ids, vectors in zip(*batch.columns):
+                if place != (dim, block, run):
+                    if best.queries:
+                        yield best.results()
+                    place, best = (dim, block, run), _Best(k)
+                values = np.frombuffer(vectors.as_py(), "<i8").reshape(len(ids), dim.as_py())
+                (best.ask if asks.as_py() else best.search)(ids.values.to_numpy(), values)
+        if best.queries:
+            yield best.results()
+
+    group = ["dim", "block", "run"]
+    in_order = rows.repartition(*group).sortWithinPartitions(*group, F.desc("asks"), F.desc("longest"))
+    return map_batches(in_order.select(*group, "asks", "ids", "vectors"), each, "query_id bigint, vec_id bigint, score bigint")
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64.0) -> DataFrame:
@@ -134,32 +168,20 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     )
     whole = stored(whole, "vectors")
     by_length = [F.col("dim"), F.col("length").desc(), F.col("id")]
-    buckets = stored(_packed(whole.repartitionByRange(*by_length).sortWithinPartitions(*by_length), BUCKET), "buckets")
-    asking = whole.where("asks").repartitionByRange(*by_length).sortWithinPartitions(*by_length)
-    blocks = _packed(asking, BLOCK).select(
-        F.col("bucket").alias("block"), "dim", F.col("longest").alias("longest_query"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
-    )
-    blocks = stored(blocks, "query_blocks")
-
-    # what the k-th best result reaches in the bucket of the longest vectors
-    first = buckets.groupBy("dim").agg(F.min_by("bucket", F.struct(-F.col("longest"), "bucket")).alias("bucket"))
-    lowest = F.array_repeat(F.lit(float("-inf")), F.size("query_ids")).alias("least")
-    tried = _searched(buckets.join(first, ["bucket", "dim"]).join(blocks, "dim").select("*", lowest), k)
-    reached = tried.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("reached"))
-    known = (
-        blocks.select("block", F.posexplode("query_ids").alias("place", "query_id"))
-        .join(reached, "query_id", "left")
-        .groupBy("block")
-        .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("reached", F.lit(float("-inf"))).alias("least")))).alias("least"))
-        .select("block", F.col("least.least").alias("least"))
-    )
-    pairs = (
-        blocks.join(known, "block")
-        .join(buckets.select("bucket", "dim", "longest"), "dim")  # blocks of the asked vectors by buckets of all
-        .where(F.col("longest") * F.col("longest_query") >= F.array_min("least") * (1 - 1e-12))
-        .drop("dim", "longest")
-        .join(buckets.drop("longest"), "bucket")
+    buckets = _packed(whole.repartitionByRange(*by_length).sortWithinPartitions(*by_length), BUCKET)
+    asking = _packed(whole.where("asks").repartitionByRange(*by_length).sortWithinPartitions(*by_length), min(BLOCK, 256))
+    # every block of queries meets every run of buckets of its dimension; one row per dimension says how many there are
+    sizes = whole.groupBy("dim").agg(
+        F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count("*") / (BUCKET * RUN)).cast("int").alias("runs")
     )
+    sizes = stored(sizes.where("blocks > 0"), "sizes")
+
+    def spread(packed: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        placed = packed.join(F.broadcast(sizes), "dim").withColumn("asks", F.lit(asks))
+        numbers = {own: F.pmod(F.xxhash64("bucket"), F.col(f"{own}s")).cast("int"), other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))}
+        return placed.withColumn(own, numbers[own]).withColumn(other, numbers[other]).select("dim", "block", "run", "asks", "longest", "ids", "vectors")
+
+    rows = spread(asking, "block", "run", True).unionByName(spread(buckets, "run", "block", False))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = _searched(pairs, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = _searched(rows, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -29,6 +29,8 @@ SPACE = "▁"
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED = 500_000
+#: Characters of a very long word that one of its parts settles.
+PART = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.int64(1) << 40
@@ -142,8 +144,8 @@ class PieceEncoder:
             at, a, b, joined_a, joined_b = (x[going] for x in (at, a, b, joined_a, joined_b))
         return result
 
-    def _advance(self, words: list[str]) -> list[list[int]]:
-        """Ids of words of equal length; a character without a piece is the negative of its place."""
+    def _forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For every place in words of equal length the last piece up to there (-1: none) and its length, a column per word."""
         points = _points(words)
         count, length = points.shape
         hashes, reach = self._hashes(points), min(length, self.longest)
@@ -162,18 +164,51 @@ class PieceEncoder:
             candidates[l[refused], word[refused]] = -1
             chosen = candidates.argmax(axis=0)  # the one that is left; none: a single character without a piece
             last[end], step[end] = candidates[chosen, np.arange(count)], chosen + 1
-        ids, at, rows = [], np.full(count, length), np.arange(count)
+        return last, step
+
+    def _advance(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of equal length; a character without a piece is the negative of its place."""
+        last, step = self._forward(words)
+        ids, at, rows = [], np.full(len(words), len(words[0])), np.arange(len(words))
         while (at > 0).any():
             ids.append(np.where(at > 0, np.where(last[at, rows] >= 0, last[at, rows], -at - 1), -1))
             at = np.maximum(at - np.where(at > 0, step[at, rows], 0), 0)
         return [[i for i in own if i != -1] for own in np.array(ids[::-1]).T.tolist()]
 
+    def _long(self, word: str) -> list[int]:
+        """``_advance`` for one long word, whose overlapping parts advance together.
+
+        The last piece at a place follows from those at the ``longest`` places before it. So once
+        two parts agree on that many places, the later one goes on as the whole word would.
+        """
+        size = PART + 8 * self.longest
+        starts = [*range(0, len(word) - size, PART), len(word) - size]
+        last, step = np.empty(len(word) + 1, np.int64), np.empty(len(word) + 1, np.int64)
+        last[0], done = -1, 0
+        for i in range(0, len(starts), 256):
+            own = starts[i : i + 256]
+            for start, pieces, lengths in zip(own, *(x.T for x in self._forward([word[s : s + size] for s in own]))):
+                seen = done - start  # places of this part that the parts before have settled
+                agreed = slice(seen - self.longest + 1, seen + 1)
+                if start and (pieces[agreed] != last[start:][agreed]).any():
+                    # a repeating word may never agree; the model encodes it, after a line end that no piece crosses
+                    return self.model.encode("\n" + word)[len(self.model.encode("\n")) :]
+                last[done + 1 : start + size + 1], step[done + 1 : start + size + 1] = pieces[seen + 1 :], lengths[seen + 1 :]
+                done = start + size
+        ids, at, last, step = [], len(word), last.tolist(), step.tolist()
+        while at > 0:
+            ids.append(last[at] if last[at] >= 0 else -at - 1)
+            at -= step[at]
+        return ids[::-1]
+
     def _learn(self, words: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
         results: dict[str, list[int]] = {}
         for word in words:
             if SPACE * 2 in word:
                 results[word] = self.model.encode(word[1:])  # the model puts the first space itself
+            elif len(word) > 4 * PART:
+                results[word] = self._long(word)
             else:
                 by_length.setdefault(len(word), []).append(word)
         for length, own in by_length.items():

@@ -53,7 +53,8 @@ def test_names_with_slashes_and_rows_without_ids(spark):
 @pytest.mark.parametrize("scale", [1.0, 40.0])
 def test_search_equals_brute_force(spark, monkeypatch, scale):
     """Small buckets, lengths far apart, ties, a zero vector, and rows that take no part."""
-    monkeypatch.setattr("ledgerlake.llm.inner_products.BUCKET", 50)
+    for name, size in {"BUCKET": 50, "RUN": 3, "BLOCK": 8}.items():
+        monkeypatch.setattr(f"ledgerlake.llm.inner_products.{name}", size)
     rng = np.random.default_rng(7)
     x = rng.normal(size=(500, 6)) * rng.lognormal(0, 1, (500, 1)) * scale
     x[10:40], x[41] = x[9], 0

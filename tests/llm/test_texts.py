@@ -193,3 +193,11 @@ def test_edited_texts_follow_the_order_of_ids(odd_documents, no_documents):
         assert prints.setdefault(text, r.fingerprint) == r.fingerprint and 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
     assert compare_with_next(odd_documents.where("doc_id = 3")).first().near_next == 1.0
     assert compare_with_next(no_documents).count() == 0
+
+
+def test_very_deep_pages_keep_all_text_on_lines_of_its_own():
+    deep = 5_000
+    page = "".join(f"<ul><li>w{i}" for i in range(deep)) + "<div hidden>no<p>no</p>no</div>" + "</li></ul>" * deep + "<p>end"
+    lines = visible_text(page).split("\n")
+    assert [line.strip(" -") for line in lines if line] == [*(f"w{i}" for i in range(deep)), "end"]
+    assert lines[-1] == "end" and max(map(len, lines)) < 2_000

@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.sentence_pieces import encode_and_decode
+from ledgerlake.llm.sentence_pieces import encode_and_decode, encoder
 from ledgerlake.llm.token_counts import count_tokens
 from ledgerlake.llm.token_files import pack, read_ids, read_token_files, unpack, write_token_files
 from ledgerlake.session import fresh_dir
@@ -44,6 +44,16 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(odd_documents, n
     assert encode_and_decode(no_documents, path("piece_bpe_32k.model")).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["ACGT", "etaoinshrdlucmfwyp", "的一是不了人我", "a", "ab\U0001f600Zé"])
+def test_very_long_words_are_encoded_in_parts(letters):
+    model, rng = encoder(path("piece_bpe_32k.model")), np.random.default_rng(3)
+    for length in (2048, 2049, 2600, 150_000):
+        for before in ("", "x\n"):
+            text = before + "".join(rng.choice(list(letters), length))
+            ids, counts = model.encode([text])
+            assert ids.tolist() == model.model.encode(text) and model.decode(ids, counts) == [text]
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 32])
 def test_packed_ids_are_read_from_any_place(width):
     ids = np.random.default_rng(1).integers(0, 2**width, 101, dtype=np.uint64).astype(np.uint32)
