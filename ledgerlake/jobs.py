@@ -1,7 +1,7 @@
 """One entry point per job: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding one ``NAME.parquet`` per table (statement archives, files
-and lines, the registry export, and the loaded star schema). Each job reads what it needs,
+and lines, the registry export, and the loaded star schema, unless a warehouse was loaded there). Each job reads what it needs,
 runs on Spark and returns a lazy DataFrame; jobs that publish or export write under the
 session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 """
@@ -22,7 +22,7 @@ from ledgerlake.tables import OPERATORS_SCHEMA, Tables
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+    return warehouse.LoadedTables(spark, tables_dir)
 
 
 # Star-schema analytics -------------------------------------------------------------------

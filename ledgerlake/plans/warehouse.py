@@ -18,10 +18,11 @@ from ledgerlake.functions.keys import coerce_id, whole_number_text
 from ledgerlake.functions.text import NAME_KEYWORDS, STATE_KEYWORDS, REGISTRATION_KEYWORDS
 from ledgerlake.operators.analytics import UNKNOWN_STATE, top_operators
 from ledgerlake.operators.numbering import number_rows
-from ledgerlake.plans.consolidate import Consolidation, first_with
+from ledgerlake.plans.consolidate import Consolidation, consolidate, first_with
 from ledgerlake.plans.report import bind_columns
+from ledgerlake.sources.archives import derive_period_from_file
 from ledgerlake.sources.statements import per_file_side
-from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA, QUARTER_FIGURES_SCHEMA
+from ledgerlake.tables import EXPENSES_SCHEMA, OPERATORS_SCHEMA, QUARTER_FIGURES_SCHEMA, Tables
 
 # Rows per published fact file at most; with the rebalance before the write, each partition
 # of the fact is spread over evenly sized files even when one quarter holds most rows.
@@ -430,3 +431,33 @@ def load_warehouse(
     if "expenses" in out and "operators" in out:
         out["top_operators"] = top_operators(out["expenses"], out["operators"])
     return out
+
+
+#: Tables that a job reads from a loaded warehouse, by their names in a tables folder.
+LOADED = {"plan_operators": "operators", "claim_expenses": "expenses"}
+
+
+def loaded_warehouse(tables_dir: str) -> str:
+    """The warehouse that belongs to a tables folder."""
+    return os.path.join(tables_dir, "warehouse")
+
+
+class LoadedTables(Tables):
+    """The tables of one folder; those of the star schema that it lacks come from its loaded warehouse, as they are now."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        try:
+            return super().__getattr__(name)
+        except AnalysisException:
+            target = loaded_warehouse(self.folder)
+            if name not in LOADED or not current_version(self.spark, target, LOADED[name])[0]:
+                raise
+            return current_rows(self.spark, target, LOADED[name])
+
+
+def load_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Load the statements and the registry of a tables folder into its warehouse, dated by statement file."""
+    t = Tables(spark, tables_dir)
+    periods = derive_period_from_file(t.statement_archives, t.statement_files)
+    ledger = consolidate(t.statement_archives, t.statement_files, t.ledger_lines)
+    return load_warehouse(spark, ledger, t.registry_rows, loaded_warehouse(tables_dir), periods)
