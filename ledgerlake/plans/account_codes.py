@@ -32,14 +32,19 @@ def fitting_codes(descriptions: DataFrame, counts: DataFrame) -> DataFrame:
         F.max_by("code", F.struct("lines", "code")).alias("account"), (F.count(F.lit(1)) == 1).alias("known")
     )
     found = descriptions.join(used, "description", "left")
-    new = found.where(F.col("account").isNull()).select("description")
+    # long texts have many words, so a word goes with the number of its description rather than the text
+    new = found.where(F.col("account").isNull()).select("description", F.monotonically_increasing_id().alias("_id")).checkpoint()
     per_word = _words(counts).groupBy("word", "code").agg(F.sum("lines").alias("_lines"))
     weight = F.ln((F.col("_lines") + UNSEEN) / UNSEEN).alias("_weight")
     sizes = per_word.groupBy("code").agg(F.sum("_lines").alias("_size"))
     frequency = counts.groupBy("code").agg(F.sum("lines").alias("_frequency"))
-    shared = _words(new).join(per_word.select("word", "code", weight), "word").groupBy("description", "_words", "code").agg(F.sum("_weight").alias("_shared"))
+    # the codes of a word stay together until all words of a description have met: one row per word, however many codes
+    codes_of_word = per_word.groupBy("word").agg(F.collect_list(F.struct("code", weight)).alias("_codes"))
+    met = _words(new).select("_id", "_words", "word").join(codes_of_word, "word").select("_id", "_words", "_codes").repartition("_id")
+    shared = met.select("_id", "_words", F.inline("_codes")).groupBy("_id", "_words", "code").agg(F.sum("_weight").alias("_shared"))
     score = F.col("_shared") + F.ln("_frequency") - F.col("_words") * F.ln((F.col("_size") + 1) / UNSEEN)
-    judged = shared.join(sizes, "code").join(frequency, "code").groupBy("description").agg(F.max_by("code", F.struct(score, "code")).alias("_judged"))
+    judged = shared.join(sizes, "code").join(frequency, "code").groupBy("_id").agg(F.max_by("code", F.struct(score, "code")).alias("_judged"))
+    judged = new.join(judged, "_id").select("description", "_judged")
     usual = frequency.orderBy(F.desc("_frequency"), "code").first()
     account = F.coalesce("account", "_judged", F.lit(usual and usual.code).cast("string"))
     return found.join(judged, "description", "left").select("description", F.coalesce("known", F.lit(False)).alias("known"), account.alias("account"))

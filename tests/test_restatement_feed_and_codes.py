@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
-from ledgerlake.plans.account_codes import fill_account_codes
+from ledgerlake.plans.account_codes import fill_account_codes, fitting_codes
 from ledgerlake.plans.restatements import current_totals, restatement_candidates
-from ledgerlake.session import fresh_dir
+from ledgerlake.session import ensure_checkpoint_dir, fresh_dir
 from ledgerlake.streaming.restatement_feed import RestatementFeed
 from ledgerlake.tables import Tables
 from tests.compare import spark_rows
@@ -50,3 +51,15 @@ def test_lines_without_a_code_take_the_fitting_one(spark):
     assert got == {(1, 9): (True, "411"), (2, 0): (True, "411"), (2, 1): (False, "412"), (2, 2): (False, "311"), (2, 3): (False, "311")}
     without = fill_account_codes(files.where("file_id = 2"), lines).collect()
     assert len(without) == 4 and {(r.known, r.account) for r in without} == {(False, None)}
+
+
+def test_words_do_not_carry_the_text_they_come_from(spark):
+    """A long description must not be copied for each of its words."""
+    ensure_checkpoint_dir(spark)
+    # made-up descriptions
+    counts = spark.createDataFrame([("eventos de exames", "411", 3), ("receitas diversas", "311", 2)], "description string, code string, lines bigint")
+    wanted = spark.createDataFrame([("exames " * 50 + "novos",), ("receitas de exames diversas",)], "description string")
+    codes = fitting_codes(wanted, counts)
+    kept = re.findall(r"Generate explode\(\S+\), \[(.*?)\]", codes._jdf.queryExecution().sparkPlan().toString())
+    assert kept and not any("description" in columns for columns in kept)
+    assert {(r.description[:8], r.known, r.account) for r in codes.collect()} == {("exames e", False, "411"), ("receitas", False, "311")}
