@@ -35,8 +35,8 @@ FILES_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of file ids pushed into the line scan as a literal filter; bigger batches
-# join the lines to the batch's files instead.
+# Largest number of file ids pushed into the line scan as a literal filter; the lines of bigger
+# batches are found by the join to their files alone.
 MAX_PUSHED_IDS = 10_000
 
 
@@ -64,12 +64,12 @@ class IncrementalConsolidation:
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
     def _lines_of(self, files: DataFrame) -> tuple[DataFrame, int | None]:
-        """The batch's lines and, when the batch is small, its number of files."""
+        """The lines to join to the batch's files and, when the batch is small, its number of files."""
         ids = files.select("file_id").where(F.col("file_id").isNotNull())
         values = [r.file_id for r in ids.limit(MAX_PUSHED_IDS + 1).collect()]
         if len(values) <= MAX_PUSHED_IDS:
             return self.lines.where(F.col("file_id").isin(values)), len(values)
-        return self.lines.join(ids.distinct(), "file_id", "left_semi"), None
+        return self.lines, None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's claim lines, skipped files and period totals."""
