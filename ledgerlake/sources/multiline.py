@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,7 +33,7 @@ def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = batch.column("file").dictionary_encode().indices.to_numpy()
         first = (None if not batch.num_rows else (batch.column("file")[0].as_py(), parts[0]))
         edges = np.flatnonzero((np.diff(parts) != 0) | (np.diff(files) != 0)) + 1
-        quotes = np.array([0 if text is None else text.count('"') for text in batch.column("text").to_pylist()], np.int64)
+        quotes = pc.fill_null(pc.count_substring(batch.column("text"), '"'), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         for start, end in zip([0, *edges], [*edges, batch.num_rows]):
             if start == end:
                 continue
@@ -47,8 +48,8 @@ def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place, inside, counts = place + end - start, int(open_[-1]), [int(ended[0][-1]), int(ended[1][-1])]
 
 
-def records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """The records of all texts under ``path``: ``file``, ``record`` (from 0) and ``text`` with its line breaks.
+def records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
+    """The first record of each text under ``path``, and all others: ``file``, ``record`` (from 0) and ``text`` with its line breaks.
 
     Numbered lines are kept under the shared folder, so that later steps see the same parts whatever
     happens to executors. Beside them only one row per part is broadcast.
@@ -69,7 +70,15 @@ def records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> Dat
     own = F.when(F.col("begins_inside"), F.col("last.ended_inside")).otherwise(F.col("last.ended"))
     parts = parts.withColumn("own", own).withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
 
-    placed = numbered.join(F.broadcast(parts.select("file", "part", "begins_inside", "before")), ["file", "part"])
+    parts = parts.select("file", "part", "begins_inside", "before").persist()
+    # at most one record has ended where a first record lies, so other lines need not be placed to find it
+    first = numbered.where("ended <= 1 or ended_inside <= 1")
+    return _joined(first, parts).where("record = 0"), _joined(numbered, parts).where("record > 0")
+
+
+def _joined(numbered: DataFrame, parts: DataFrame) -> DataFrame:
+    """The records that numbered lines make up, given how each part begins."""
+    placed = numbered.join(F.broadcast(parts), ["file", "part"])
     goes_on = F.col("inside") != F.col("begins_inside")
     ended = F.col("before") + F.when(F.col("begins_inside"), F.col("ended_inside")).otherwise(F.col("ended"))
     placed = placed.select("file", "part", "place", "text", goes_on.alias("goes_on"), (ended - F.when(goes_on, 0).otherwise(1)).alias("record"))
@@ -93,6 +102,19 @@ def split_record(text: str, sep: str = ";") -> list[str]:
     return fields
 
 
+def split_records(texts: pa.Array, sep: str = ";") -> pa.Array:
+    """The fields of each record; only records that hold quotes are looked at one by one."""
+    quoted = pc.match_substring(texts, '"')
+    plain = pc.split_pattern(texts.filter(pc.invert(quoted)), sep)
+    if len(plain) == len(texts):
+        return plain
+    others = pa.array([split_record(text, sep) for text in texts.filter(quoted).to_pylist()], plain.type)
+    order = np.argsort(quoted.to_numpy(zero_copy_only=False), kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return pa.concat_arrays([plain, others]).take(pa.array(place))
+
+
 def scan_multiline_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "ISO-8859-1") -> DataFrame:
     """The data lines of all CSV texts under ``path``: ``file``, ``line_no`` (from 1, after the header) and ``values``.
 
@@ -102,12 +124,12 @@ def scan_multiline_csv(spark: SparkSession, path: str, sep: str = ";", encoding:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fields = [split_record(text, sep) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fields, pa.list_(pa.string()))], ["file", "record", "fields"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], split_records(batch.column("text"), sep)], ["file", "record", "fields"])
 
-    read = records(spark, path, encoding).select("file", "record", F.regexp_replace("text", r"\r\z", "").alias("text"))
     schema = "file string, record bigint, fields array<string>"
-    headers = read.where("record = 0").mapInArrow(split, schema).select("file", F.size("fields").alias("columns"))
-    rows = read.where("record > 0").mapInArrow(split, schema).join(per_file_side(headers), "file")
+    text = F.regexp_replace("text", r"\r\z", "").alias("text")
+    first, others = (read.select("file", "record", text).mapInArrow(split, schema) for read in records(spark, path, encoding))
+    headers = first.select("file", F.size("fields").alias("columns")).persist()
+    rows = others.join(per_file_side(headers), "file")
     padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), F.col("columns") - F.size("fields")))
     return rows.where("size(fields) <= columns").select("file", F.col("record").cast("int").alias("line_no"), padded.alias("values"))

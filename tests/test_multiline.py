@@ -5,9 +5,10 @@ from __future__ import annotations
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
-from ledgerlake.sources.multiline import scan_multiline_csv, split_record
+from ledgerlake.sources.multiline import scan_multiline_csv, split_record, split_records
 
 
 @pytest.mark.parametrize("text, fields", [
@@ -41,3 +42,11 @@ def test_rows_do_not_depend_on_the_parts(spark, tmp_path, part):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_only_records_with_quotes_are_split_one_by_one(monkeypatch):
+    seen = []
+    monkeypatch.setattr("ledgerlake.sources.multiline.split_record", lambda text, sep: seen.append(text) or split_record(text, sep))
+    texts = ["a;b", '"x;y";1', "", ";", '"x\ny"', "é"]
+    assert split_records(pa.array(texts)).to_pylist() == [["a", "b"], ["x;y", "1"], [""], ["", ""], ["x\ny"], ["é"]]
+    assert seen == ['"x;y";1', '"x\ny"']
