@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
 
 def _as_point_decimal(text: Column | str) -> Column:
     """Statement text in point notation: every ``.`` is a thousands mark, ``,`` the decimal."""
-    return F.trim(F.translate(F.translate(_col(text), ".", ""), ",", "."))
+    return F.trim(F.translate(_col(text), ",.", "."))
 
 
 def is_plain_number(text: Column | str) -> Column:

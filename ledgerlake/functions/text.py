@@ -65,8 +65,7 @@ def is_claim(description: Column | str) -> Column:
     Matching ignores the case of ASCII letters only, so ``SINÍSTRO`` is not ``SINISTRO``;
     a NULL description is never a claim.
     """
-    up = ascii_upper(description)
-    return F.coalesce(contains_any(up, CLAIM_KEYWORDS), F.lit(False))
+    return F.coalesce(_col(description).rlike("(?i)" + "|".join(CLAIM_KEYWORDS)), F.lit(False))
 
 
 def like_contains(text: Column | str, term: str | None) -> Column:

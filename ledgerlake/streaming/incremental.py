@@ -7,9 +7,9 @@ after a stop the query resumes where it was and re-runs an unfinished batch with
 same files. Each batch writes its output under its own ``batch_id`` folder in overwrite mode,
 so a re-run replaces what the interrupted attempt wrote: no file is lost or counted twice.
 
-Per batch, the lines of the arriving files are read from the line store with the files' ids
-as a pushed-down filter (the ids of one batch are bounded by ``maxFilesPerTrigger``), so a
-batch reads the row groups of its own files rather than the whole store.
+Per batch, the lines of the arriving files are read from the line store with the files' ids,
+or their range, as a pushed-down filter, so a batch skips row groups that cannot hold lines of
+its files.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.plans.restatements import INCREMENTAL_COLUMNS, claim_lines_per_file, files_skipped_on_arrival
 from ledgerlake.sources.archives import derive_period_from_file
+from ledgerlake.sources.statements import per_file_side
 
 FILES_SCHEMA = T.StructType(
     [
@@ -35,9 +36,9 @@ FILES_SCHEMA = T.StructType(
     ]
 )
 
-# Largest number of file ids pushed into the line scan as a literal filter; the lines of bigger
-# batches are found by the join to their files alone.
-MAX_PUSHED_IDS = 10_000
+# Largest number of file ids pushed into the line scan as a literal filter. Bigger batches push the
+# range of their ids, which skips the same row groups and does not make every plan list the ids.
+MAX_PUSHED_IDS = 100
 
 
 class IncrementalConsolidation:
@@ -63,13 +64,13 @@ class IncrementalConsolidation:
         base = os.path.join(self.output, name)
         return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
 
-    def _lines_of(self, files: DataFrame) -> tuple[DataFrame, int | None]:
-        """The lines to join to the batch's files and, when the batch is small, its number of files."""
+    def _lines_of(self, files: DataFrame) -> tuple[DataFrame, int]:
+        """The lines to join to the batch's files, and its number of files."""
+        n_files, first, last = files.agg(F.count("file_id"), F.min("file_id"), F.max("file_id")).first()
+        if n_files > MAX_PUSHED_IDS:
+            return self.lines.where(F.col("file_id").between(first, last)), n_files
         ids = files.select("file_id").where(F.col("file_id").isNotNull())
-        values = [r.file_id for r in ids.limit(MAX_PUSHED_IDS + 1).collect()]
-        if len(values) <= MAX_PUSHED_IDS:
-            return self.lines.where(F.col("file_id").isin(values)), len(values)
-        return self.lines, None
+        return self.lines.where(F.col("file_id").isin([r.file_id for r in ids.collect()])), n_files
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's claim lines, skipped files and period totals."""
@@ -80,12 +81,7 @@ class IncrementalConsolidation:
             claims.write.mode("overwrite").parquet(self._path("lines", batch_id))
             files_skipped_on_arrival(files).write.mode("overwrite").parquet(self._path("skipped", batch_id))
             written = self.spark.read.parquet(self._path("lines", batch_id))
-            periods = derive_period_from_file(self.archives, files).where(F.col("year").isNotNull())
-            totals = written.join(periods, "file_id").groupBy("file_id", "year", "quarter").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.sum("amount").alias("total"),
-                F.max("landed_at").alias("landed_at"),
-            )
+            totals = totals_per_file(written, derive_period_from_file(self.archives, files), n_files)
             totals.write.mode("overwrite").parquet(self._path("file_totals", batch_id))
             batch_totals = period_totals(self.spark.read.parquet(self._path("file_totals", batch_id)))
             previous = self._state_before("periods", batch_id)
@@ -155,6 +151,17 @@ class IncrementalConsolidation:
         return periods.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def totals_per_file(claims: DataFrame, periods: DataFrame, file_rows: int | None = None) -> DataFrame:
+    """Claim lines, total and arrival of each file with a period. The files are the small side of
+    the join, whatever sizes are estimated, so that claim lines are not copied to every task."""
+    known = per_file_side(periods.where(F.col("year").isNotNull()), rows=file_rows)
+    return claims.join(known, "file_id").groupBy("file_id", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").alias("total"),
+        F.max("landed_at").alias("landed_at"),
+    )
+
+
 def merge_period_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold one batch's per-period totals into the state after the previous batch. Every
     figure is additive (counts and sums add, the latest arrival is a maximum) and each file

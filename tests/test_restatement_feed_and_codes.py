@@ -7,8 +7,10 @@ from datetime import datetime
 from decimal import Decimal
 
 from ledgerlake.plans.account_codes import fill_account_codes, fitting_codes
-from ledgerlake.plans.restatements import current_totals, restatement_candidates
+from ledgerlake.plans.restatements import claim_lines_per_file, current_totals, restatement_candidates
 from ledgerlake.session import ensure_checkpoint_dir, fresh_dir
+from ledgerlake.sources.archives import derive_period_from_file
+from ledgerlake.streaming.incremental import totals_per_file
 from ledgerlake.streaming.restatement_feed import RestatementFeed
 from ledgerlake.tables import Tables
 from tests.compare import spark_rows
@@ -36,6 +38,28 @@ def test_feed_ends_with_the_current_totals_however_files_are_grouped(spark, sf00
     assert any(isinstance(r.change, Decimal) for r in feed.restatements().collect())
 
 
+def joins_above(df, column: str) -> list[str]:
+    """The joins that rows of the file scan with ``column`` pass through, innermost first."""
+    plan = df._jdf.queryExecution().sparkPlan().toString().splitlines()
+    at = next(i for i, node in enumerate(plan) if re.match(rf"\W*FileScan.*\b{column}#", node))
+    depth, above = re.search(r"\w", plan[at]).start(), []
+    for node in reversed(plan[:at]):
+        start = re.search(r"\w", node).start()
+        if start < depth:
+            depth = start
+            above.append(node)
+    return [node for node in above if "Join" in node]
+
+
+def test_period_totals_copy_files_not_claim_lines(spark, sf0001):
+    t = Tables(spark, sf0001)
+    path = fresh_dir(spark, "claims")
+    claim_lines_per_file(t.statement_files, t.ledger_lines).write.parquet(path)
+    totals = totals_per_file(spark.read.parquet(path), derive_period_from_file(t.statement_archives, t.statement_files))
+    joins = joins_above(totals, "amount")
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
+
+
 def test_lines_without_a_code_take_the_fitting_one(spark):
     # made-up statement lines
     names = "file_id bigint, archive_id bigint, member_path string, encoding string, header array<string>, landed_at timestamp"
