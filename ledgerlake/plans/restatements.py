@@ -8,6 +8,8 @@ header, and every ledger file counts, whatever its archive.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def claim_lines_per_file(files: DataFrame, lines: DataFrame, file_rows: int | No
     return claim_lines(ledger_files(files).where(F.col("desc_pos").isNotNull()), lines, file_rows)
 
 
-def claim_lines(bound: DataFrame, lines: DataFrame, file_rows: int | None = None) -> DataFrame:
-    """Claim lines of ledger files whose roles are bound to columns (``desc_pos``, ``reg_pos``, ``amount_pos``)."""
-    j = file_lines(bound, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at"], file_rows=file_rows)
+def claim_lines(bound: DataFrame, lines: DataFrame, file_rows: int | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Claim lines of ledger files whose roles are bound to columns (``desc_pos``, ``reg_pos``, ``amount_pos``),
+    with the per-file columns ``also``."""
+    j = file_lines(bound, lines, ["desc_pos", "reg_pos", "amount_pos", "source_file", "landed_at", *also], file_rows=file_rows)
     claims = j.where(is_claim(field_at("desc_pos")))
     return claims.select(
         "file_id",
@@ -40,6 +43,7 @@ def claim_lines(bound: DataFrame, lines: DataFrame, file_rows: int | None = None
         field_at("reg_pos").alias("registration"),
         parse_br_amount(field_at("amount_pos")).alias("amount"),
         "landed_at",
+        *also,
     )
 
 
@@ -48,11 +52,14 @@ def files_skipped_on_arrival(files: DataFrame) -> DataFrame:
     return skipped_files(files)
 
 
-def restatement_candidates(archives: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def restatement_candidates(archives: DataFrame, files: DataFrame, lines: DataFrame, file_rows: int | None = None) -> DataFrame:
     """Per (operator, year, quarter) and file: that file's claim lines and total for the key,
-    over files whose names declare a period and lines with a usable registration."""
+    over files whose names declare a period and lines with a usable registration. Periods join
+    the files, not their lines, so that lines are shuffled once, as partial totals.
+    ``file_rows`` is as for ``claim_lines_per_file``."""
     periods = derive_period_from_file(archives, files).where(F.col("year").isNotNull())
-    c = claim_lines_per_file(files, lines).join(periods.select("file_id", "year", "quarter"), "file_id")
+    bound = ledger_files(files).where(F.col("desc_pos").isNotNull()).join(periods.select("file_id", "year", "quarter"), "file_id")
+    c = claim_lines(bound, lines, file_rows, also=["year", "quarter"])
     c = c.withColumn("operator_id", coerce_id("registration")).where(F.col("operator_id").isNotNull())
     return c.groupBy(*KEY, "file_id", "landed_at").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total")

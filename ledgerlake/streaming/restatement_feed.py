@@ -37,9 +37,9 @@ class RestatementFeed(IncrementalConsolidation):
         """Write one micro-batch's totals and the new state."""
         files = batch.persist()
         try:
-            lines, _ = self._lines_of(files)
+            lines, n_files = self._lines_of(files)
             previous = self._state_before("latest", batch_id)
-            follow_totals(previous, restatement_candidates(self.archives, files, lines)).write.mode("overwrite").parquet(self._path("feed", batch_id))
+            follow_totals(previous, restatement_candidates(self.archives, files, lines, n_files)).write.mode("overwrite").parquet(self._path("feed", batch_id))
             rows = self.spark.read.parquet(self._path("feed", batch_id))
             # within a batch later files come last; any of them comes after what was known
             known = rows.withColumn("_new", F.lit(True))

@@ -60,6 +60,12 @@ def test_period_totals_copy_files_not_claim_lines(spark, sf0001):
     assert len(joins) == 1 and "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
 
 
+def test_claim_totals_join_lines_to_their_files_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    joins = joins_above(restatement_candidates(t.statement_archives, t.statement_files, t.ledger_lines), "fields")
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0] and "BuildRight" in joins[0]
+
+
 def test_lines_without_a_code_take_the_fitting_one(spark):
     # made-up statement lines
     names = "file_id bigint, archive_id bigint, member_path string, encoding string, header array<string>, landed_at timestamp"
