@@ -20,7 +20,10 @@ def coerce_id(text: Column | str) -> Column:
     41307 and ``'1e3'`` gives 1000; fractions, junk, blanks and overflow give NULL."""
     s = F.trim(_col(text))
     plain = F.regexp_extract(s, WHOLE_PLAIN, 1).try_cast("bigint")
-    return F.when(s.rlike(WHOLE_PLAIN), plain).when(s.rlike(DECIMAL_NUMBER), _shifted_whole(s)).cast("bigint")
+    # the long rule for the few other numbers runs as a function of an array, as it would otherwise
+    # make the code compiled for each row too large to run fast
+    other = F.get(F.transform(F.array(s), _shifted_whole), F.lit(0))
+    return F.when(s.rlike(WHOLE_PLAIN), plain).when(s.rlike(DECIMAL_NUMBER), other).cast("bigint")
 
 
 def _shifted_whole(number: Column) -> Column:

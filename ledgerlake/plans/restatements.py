@@ -60,10 +60,11 @@ def restatement_candidates(archives: DataFrame, files: DataFrame, lines: DataFra
     periods = derive_period_from_file(archives, files).where(F.col("year").isNotNull())
     bound = ledger_files(files).where(F.col("desc_pos").isNotNull()).join(periods.select("file_id", "year", "quarter"), "file_id")
     c = claim_lines(bound, lines, file_rows, also=["year", "quarter"])
-    c = c.withColumn("operator_id", coerce_id("registration")).where(F.col("operator_id").isNotNull())
-    return c.groupBy(*KEY, "file_id", "landed_at").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total")
+    totals = c.withColumn("operator_id", coerce_id("registration")).groupBy(*KEY, "file_id", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total"), F.count("operator_id").alias("_usable")
     )
+    # told from a count, as a condition on the id itself would convert every registration twice
+    return totals.where(F.col("_usable") > 0).drop("_usable")
 
 
 def current_totals(candidates: DataFrame) -> DataFrame:
